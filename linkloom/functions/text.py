@@ -1,5 +1,7 @@
 """Expressions that cut text into tokens and turn tokens into words."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,21 @@ LINE_BREAKS = "\r\n"
 TRIMMED_CHARACTERS = "".join(map(chr, range(0x21)))
 
 
+def _class_members(characters: Iterable[str]) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters))
+
+
 def tokens(text: Column | str, delimiters: str) -> Column:
-    """The maximal runs of characters that are neither in ``delimiters`` nor line breaks."""
-    escaped = "".join(rf"\x{{{ord(char):x}}}" for char in sorted(set(delimiters + LINE_BREAKS)))
-    return F.regexp_extract_all(text, F.lit(f"[^{escaped}]+"), 0)
+    """The maximal runs of characters that are neither in ``delimiters`` nor line breaks.
+
+    A negated character class is several times slower once it has a member beyond Latin-1, so such
+    delimiters are turned into line breaks first.
+    """
+    beyond_latin = {character for character in delimiters if ord(character) > 0xFF}
+    if beyond_latin:
+        text = F.regexp_replace(text, f"[{_class_members(beyond_latin)}]", "\n")
+    others = set(delimiters + LINE_BREAKS) - beyond_latin
+    return F.regexp_extract_all(text, F.lit(f"[^{_class_members(others)}]+"), 0)
 
 
 def normalized(token: Column) -> Column:

@@ -31,14 +31,10 @@ def _short_list_pairs(links: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared_cnt"))
 
 
-def _shared_long_lists(pairs: DataFrame, long_links: DataFrame) -> DataFrame:
-    """One row with a ``shared_cnt`` of 1 for each pair and long list that holds both pages."""
-    shared = shared_groups(pairs.select(*_PAIR), *_PAIR, long_links)
-    return shared.select(*_PAIR, F.lit(1).alias("shared_cnt"))
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.sum("shared_cnt").alias("shared_cnt"))
+def _with_long_lists(pairs: DataFrame, long_links: DataFrame) -> DataFrame:
+    """The pairs that share a long list, with those lists added to their ``shared_cnt``."""
+    shared = shared_groups(pairs, *_PAIR, long_links).groupBy(*_PAIR)
+    return shared.agg((F.max("shared_cnt") + F.count("*")).alias("shared_cnt"))
 
 
 def _classes(long_links: DataFrame) -> DataFrame:
@@ -77,7 +73,8 @@ def _long_list_leaders(long_links: DataFrame, n: int) -> DataFrame:
         .agg(F.max("page_id").alias("page_id"), F.collect_list("page_id").alias("finalists"))
     )
     leader_links = split_join(long_links, finalists.select("page_id"), "page_id", "left_semi")
-    overlaps = _summed(_shared_long_lists(_class_pairs(leader_links), long_links))
+    class_pairs = _class_pairs(leader_links).withColumn("shared_cnt", F.lit(0))
+    overlaps = _with_long_lists(class_pairs, long_links)
     partners = split_join(
         overlaps.where("shared_cnt > 1"),
         finalists.selectExpr("page_id AS related_id", "finalists"),
@@ -100,9 +97,10 @@ def most_co_cited(adjacency: DataFrame, n: int = 10, long_list: int = 128) -> Da
     )
     long_links = materialize(split_join(links, long_sources, "src", "left_semi"))
     short_pairs = _short_list_pairs(split_join(links, long_sources, "src", "left_anti"))
-    totals = _summed(stack([short_pairs, _shared_long_lists(short_pairs, long_links)]))
+    totals = stack([short_pairs, _with_long_lists(short_pairs, long_links)])
     candidates = stack(
         [both_ways(totals.where("shared_cnt > 1"), *_PAIR), _long_list_leaders(long_links, n)]
     )
+    # A pair can be found in several ways, of which only one may have counted all its lists.
     complete = candidates.groupBy(*_PAIR).agg(F.max("shared_cnt").alias("shared_cnt"))
     return top_n_per_group(complete, ["page_id"], _ORDER, n)

@@ -1,6 +1,8 @@
 """How tightly pages are knit, taking a link in either direction to make two pages neighbours."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.links import neighbour_pairs, volumes, with_end_values
@@ -8,7 +10,7 @@ from linkloom.graph.messaging import Router, until_stable
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways, stack
 from linkloom.operators.skew import fan_out, split_join
-from linkloom.workspace import materialize
+from linkloom.workspace import materialize, measure
 
 
 def triangle_counts(adjacency: DataFrame) -> DataFrame:
@@ -40,48 +42,58 @@ def triangle_counts(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def _tighten(histogram: DataFrame) -> DataFrame:
-    """Lower each page's bound to the h-index of its neighbours' bounds.
+def _raise_floors(links: DataFrame, width: int, radix: int) -> DataFrame:
+    """Raise each page's ``floor`` by as many times ``width`` as its core number allows.
 
-    A row says that ``neighbours`` of the page have the bound ``level``; ``held`` marks the levels
-    that the page had before. Levels above the new bound are folded into it, so a page's highest
-    level is its own bound. That row is active if the bound fell from ``previous``.
+    ``links`` run both ways and have a ``src_floor`` and a ``dst_floor``. Each page starts out
+    claiming the top ``rung`` of a ladder of ``radix`` levels, and counts for each rung the
+    neighbours that claim at least as much. A page without enough support steps down and tells the
+    neighbours on its own ladder; those with a higher floor always support it.
     """
-    page = Window.partitionBy("page_id")
-    at_least = F.sum("neighbours").over(page.orderBy(F.desc("level")))
-    bounded = (
-        histogram.groupBy("page_id", "level")
-        .agg(F.sum("neighbours").alias("neighbours"), F.max("held").alias("held"))
-        .withColumn("supported", F.least("level", at_least))
-        .withColumns({"bound": F.max("supported").over(page), "previous": F.max("held").over(page)})
+    rungs = range(1, radix)
+    lost = "-int(rung < {0} AND {0} <= previous)"
+    merged = [
+        F.expr("max(floor) AS floor"),
+        F.expr("max(IF(is_own, rung, 0)) AS previous"),
+        *(F.expr(f"sum(IF(is_own, support_{r}, {lost.format(r)})) AS support_{r}") for r in rungs),
+    ]
+    rung = " + ".join(f"int(support_{r} >= floor + {r * width})" for r in rungs)
+
+    def step_down(pages: DataFrame) -> DataFrame:
+        return pages.selectExpr("*", f"{rung} AS rung", "rung < previous AS is_active")
+
+    supported = links.where("dst_floor >= src_floor").groupBy("src", "src_floor").count()
+    start = supported.selectExpr(
+        "src AS page_id",
+        "src_floor AS floor",
+        f"{rungs[-1]} AS previous",
+        *(f"count AS support_{r}" for r in rungs),
     )
-    return (
-        bounded.groupBy("page_id", F.least("level", "bound").alias("level"), "previous")
-        .agg(
-            F.sum("neighbours").alias("neighbours"),
-            F.expr("bool_or(level >= bound AND bound < previous)").alias("is_active"),
+    with Router(links.where("src_floor = dst_floor").select("src", "dst")) as router:
+        settled = until_stable(
+            step_down(start),
+            lambda state: step_down(router.exchange(state).groupBy("page_id").agg(*merged)),
         )
-        .where("neighbours > 0")
-    )
+    return settled.selectExpr("page_id", f"floor + rung * {width}L AS floor")
 
 
-def core_numbers(adjacency: DataFrame) -> DataFrame:
+def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
     """(page_id, core_number): the largest k such that the page is in the graph's k-core.
 
-    Every page starts with its degree as an upper bound and tightens it from its neighbours' bounds
-    until none changes. Pages keep a histogram of those bounds, so only a bound that has fallen is
-    sent again, and a hub's neighbours are counted before the shuffle.
+    A first pass settles all core numbers below ``radix`` - 1, which is most pages. Those of the
+    dense rest are found digit by digit, so the passes grow only with the logarithm of the largest
+    one. A page's state has a fixed size, and only a page that has changed sends anything.
     """
-    moves = F.expr("stack(2, previous, -1L, level, 1L) AS (level, neighbours)")
-    with Router(both_ways(neighbour_pairs(adjacency), "src", "dst")) as router:
-
-        def step(histogram: DataFrame) -> DataFrame:
-            changes = router.send(histogram.where("is_active")).select("page_id", moves)
-            return _tighten(stack([histogram.withColumn("held", F.col("level")), changes]))
-
-        degrees = router.links.groupBy("src").count().toDF("page_id", "level")
-        heard = router.send(degrees).withColumn("neighbours", F.lit(1))
-        own = degrees.selectExpr("*", "0 AS neighbours", "level AS held")
-        settled = until_stable(_tighten(stack([heard, own])), step)
-    core_number = F.coalesce(F.max("level"), F.lit(0)).alias("core_number")
-    return stack([all_pages(adjacency), settled]).groupBy("page_id").agg(core_number)
+    pairs, pair_count = measure(neighbour_pairs(adjacency), F.count("*"))
+    links = both_ways(pairs, "src", "dst")
+    floors = _raise_floors(links.selectExpr("*", "0L AS src_floor", "0L AS dst_floor"), 1, radix)
+    dense = floors.where(F.col("floor") == radix - 1)
+    if not dense.isEmpty():
+        widths = [1]
+        # A k-core has at least k * (k + 1) / 2 pairs.
+        while widths[0] * radix + radix - 1 <= math.isqrt(2 * pair_count):
+            widths.insert(0, widths[0] * radix)
+        for width in widths:
+            dense = _raise_floors(with_end_values(links, dense), width, radix)
+    core_number = F.coalesce(F.max("floor"), F.lit(0)).alias("core_number")
+    return stack([all_pages(adjacency), floors, dense]).groupBy("page_id").agg(core_number)

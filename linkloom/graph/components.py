@@ -58,28 +58,32 @@ def _spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     A seed's label is the hash of its id, which no other BIGINT shares. Both directions travel in
     the same iterations.
     """
-    sides = {"upstream": F.col("is_forward"), "downstream": ~F.col("is_forward")}
     routes = stack(
         [
-            links.withColumn("is_forward", F.lit(True)),
+            links.selectExpr("src", "dst", "true AS is_forward"),
             links.selectExpr("dst AS src", "src AS dst", "false AS is_forward"),
         ]
     )
-    offers = [F.when(heard, F.col(side)).alias(f"new_{side}") for side, heard in sides.items()]
-    lowest = {side: F.least(F.min(side), F.min(f"new_{side}")) for side in sides}
-    up_changed, down_changed = (~low.eqNullSafe(F.min(side)) for side, low in lowest.items())
-    merged = [low.alias(side) for side, low in lowest.items()]
-    merged.append((up_changed | down_changed).alias("is_active"))
-
+    upstream = F.expr("min(IF(is_own OR is_forward, upstream, NULL))")
+    downstream = F.expr("min(IF(is_own OR NOT is_forward, downstream, NULL))")
+    keeps_upstream = upstream.eqNullSafe(F.expr("min(IF(is_own, upstream, NULL))"))
+    keeps_downstream = downstream.eqNullSafe(F.expr("min(IF(is_own, downstream, NULL))"))
+    merged = [
+        upstream.alias("upstream"),
+        downstream.alias("downstream"),
+        (~(keeps_upstream & keeps_downstream)).alias("is_active"),
+    ]
+    start = seeds.selectExpr(
+        "page_id",
+        "xxhash64(page_id) AS upstream",
+        "xxhash64(page_id) AS downstream",
+        "true AS is_active",
+    )
     with Router(routes) as router:
-
-        def step(state: DataFrame) -> DataFrame:
-            news = router.send(state.where("is_active")).select("page_id", *offers)
-            return stack([state, news]).groupBy("page_id").agg(*merged)
-
-        own_labels = (F.xxhash64("page_id").alias(side) for side in sides)
-        start = seeds.select("page_id", *own_labels, F.lit(True).alias("is_active"))
-        return until_stable(start, step).drop("is_active")
+        labels = until_stable(
+            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
+        )
+    return labels.drop("is_active")
 
 
 def _is_settled(prefix: str = "") -> Column:

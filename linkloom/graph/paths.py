@@ -7,7 +7,6 @@ from linkloom.functions.sketches import distinct_estimate
 from linkloom.graph.messaging import Router, until_stable
 from linkloom.operators.degrees import all_pages, count_in_links, distinct_links, link_edges
 from linkloom.operators.leagues import restrict_to_league
-from linkloom.operators.reshaping import stack
 from linkloom.workspace import materialize
 
 
@@ -21,19 +20,17 @@ def distances_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
         "page_id", "0L AS distance", "page_id AS nearest_member", "true AS is_active"
     )
     merged = [
-        F.coalesce(F.max("distance"), F.max("offered_distance")).alias("distance"),
-        F.coalesce(F.max("nearest_member"), F.max("offered_member")).alias("nearest_member"),
-        F.max("distance").isNull().alias("is_active"),
+        F.expr("min(distance + IF(is_own, 0, 1)) AS distance"),
+        F.expr(
+            "coalesce(max(IF(is_own, nearest_member, NULL)), max(nearest_member)) AS nearest_member"
+        ),
+        F.expr("NOT bool_or(is_own) AS is_active"),
     ]
     with Router(distinct_links(adjacency)) as router:
-
-        def step(reached: DataFrame) -> DataFrame:
-            offers = reached.where("is_active").selectExpr(
-                "page_id", "distance + 1 AS offered_distance", "nearest_member AS offered_member"
-            )
-            return stack([reached, router.send(offers)]).groupBy("page_id").agg(*merged)
-
-        return pages.join(until_stable(start, step).drop("is_active"), "page_id", "left")
+        reached = until_stable(
+            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
+        )
+    return pages.join(reached.drop("is_active"), "page_id", "left")
 
 
 def peel_orphans(adjacency: DataFrame) -> DataFrame:
@@ -42,22 +39,20 @@ def peel_orphans(adjacency: DataFrame) -> DataFrame:
     Pages on a cycle, or reachable from one, are never deleted and have no row.
     """
     start = count_in_links(adjacency).selectExpr(
-        "page_id", "in_degree", "IF(in_degree = 0, 1L, NULL) AS round_no", "in_degree = 0 AS is_active"
+        "*", "IF(in_degree = 0, 1L, NULL) AS round_no", "in_degree = 0 AS is_active"
     )
-    is_orphan = F.sum("in_degree") == 0
+    remaining = F.expr("sum(IF(is_own, in_degree, -copies))")
     merged = [
-        F.sum("in_degree").alias("in_degree"),
-        F.when(is_orphan, F.max("round_no")).alias("round_no"),
-        (is_orphan & (F.min("in_degree") < 0)).alias("is_active"),
+        remaining.alias("in_degree"),
+        F.when(remaining == 0, F.expr("max(round_no + IF(is_own, 0, 1))")).alias("round_no"),
+        ((remaining == 0) & ~F.bool_and("is_own")).alias("is_active"),
     ]
-    losses = link_edges(adjacency).groupBy("src", "dst").agg((-F.count("*")).alias("in_degree"))
-    with Router(losses) as router:
-
-        def step(pages: DataFrame) -> DataFrame:
-            deleted = pages.where("is_active").selectExpr("page_id", "round_no + 1 AS round_no")
-            return stack([pages, router.send(deleted)]).groupBy("page_id").agg(*merged)
-
-        return until_stable(start, step).where("in_degree = 0").select("page_id", "round_no")
+    links = link_edges(adjacency).groupBy("src", "dst").agg(F.count("*").alias("copies"))
+    with Router(links) as router:
+        peeled = until_stable(
+            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
+        )
+    return peeled.where("in_degree = 0").select("page_id", "round_no")
 
 
 def estimate_reach(adjacency: DataFrame, hops: int = 3, lg_registers: int = 9) -> DataFrame:
@@ -74,6 +69,6 @@ def estimate_reach(adjacency: DataFrame, hops: int = 3, lg_registers: int = 9) -
         sketches = router.links.groupBy(F.col("dst").alias("page_id")).agg(linkers)
         for _ in range(hops - 1):
             merged = F.hll_union_agg("sketch").alias("sketch")
-            sketches = router.send(materialize(sketches)).groupBy("page_id").agg(merged)
+            sketches = router.send(sketches).groupBy("page_id").agg(merged)
         estimate = distinct_estimate(F.col("sketch")).alias("est_reach")
         return materialize(sketches.select("page_id", estimate))

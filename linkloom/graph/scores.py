@@ -1,12 +1,26 @@
 """Popularity scores that flow along the distinct links between different pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Router
+from linkloom.graph.messaging import STEPS_PER_SAVE, Router
 from linkloom.operators.degrees import all_pages, distinct_links
 from linkloom.operators.reshaping import stack
-from linkloom.workspace import discard, measure
+from linkloom.workspace import measure
+
+
+def _restart_weights(masses: Sequence[float]) -> list[float]:
+    """What each home page gets in each iteration: all the score that is not under way.
+
+    ``masses[k]`` is what is left after k steps if every home page starts with 1.
+    """
+    weights: list[float] = []
+    for now in range(len(masses)):
+        under_way = sum(weight * masses[now - then] for then, weight in enumerate(weights))
+        weights.append((1 - under_way) / masses[0])
+    return weights
 
 
 def page_rank_scores(
@@ -19,68 +33,71 @@ def page_rank_scores(
 
     The walk starts at those home pages, and returns to them with chance 1 - ``damping`` or when it
     reaches a page without links. A league without members gives no rows.
+
+    Every return starts the same walk anew. So only one walk is followed, and the score is the sum
+    of its steps, each weighted by how much returned that long ago. No iteration then has to wait
+    for a total over all pages.
     """
-    pages = all_pages(adjacency).withColumn("is_home", F.lit(True))
+    pages = all_pages(adjacency)
+    homes = pages if league is None else league.select("page_id").distinct()
+    start = homes.withColumn("walk_0", F.lit(1.0))
     if league is not None:
-        members = league.select("page_id", F.lit(True).alias("is_home")).distinct()
-        pages = pages.drop("is_home").join(members, "page_id", "left")
+        start = pages.join(start, "page_id", "left").fillna({"walk_0": 0.0})
 
     with Router(distinct_links(adjacency)) as router:
-        out_degrees = router.links.groupBy("src").count().toDF("page_id", "out_degree")
-        start = pages.join(out_degrees, "page_id", "left").withColumn("received", F.lit(0.0))
-        state, homes = measure(start, F.count_if("is_home"))
-        if not homes:
-            return state.select("page_id", F.col("received").alias("score")).limit(0)
-
-        # Scores sum to 1, so whatever did not travel along a link is what returns home. The write
-        # of each iteration measures it in passing.
-        def scored(pages: DataFrame, travelled: float) -> DataFrame:
-            home_share = F.when(F.col("is_home"), (1 - travelled) / homes).otherwise(0.0)
-            return pages.withColumn("score", F.col("received") + home_share)
-
-        share = (F.col("score") * damping / F.col("out_degree")).alias("received")
-        merged = [
-            F.coalesce(F.sum("received"), F.lit(0.0)).alias("received"),
-            F.max("is_home").alias("is_home"),
-            F.max("out_degree").alias("out_degree"),
-        ]
-        travelled = 0.0
-        for _ in range(iterations):
-            shares = router.send(scored(state, travelled).select("page_id", share))
-            following = stack([state.drop("received"), shares]).groupBy("page_id").agg(*merged)
-            previous = state
-            state, travelled = measure(following, F.sum("received"))
-            discard(previous)
-    return scored(state, travelled).select("page_id", "score")
+        shares = router.links.groupBy("src").agg((damping / F.count("*")).alias("share"))
+        start = start.join(shares.toDF("page_id", "share"), "page_id", "left")
+        state, home_count = measure(start, F.sum("walk_0"))
+        if not home_count:
+            return state.select("page_id", F.col("walk_0").alias("score")).limit(0)
 
+        # walk_0 is where the walk is now, walk_1 where it was a step ago, and so on.
+        stretches, masses = [(state, ["walk_0"])], [home_count]
+        for done in range(0, iterations, STEPS_PER_SAVE):
+            steps = range(min(STEPS_PER_SAVE, iterations - done))
+            for step in steps:
+                merged = [
+                    "max(IF(is_own, share, NULL)) AS share",
+                    "sum(IF(is_own, 0, walk_0 * share)) AS walk_0",
+                    *(f"sum(IF(is_own, walk_{age}, 0)) AS walk_{age + 1}" for age in range(step)),
+                ]
+                heard = router.exchange(state.selectExpr("*", "walk_0 > 0 AS is_active"))
+                state = heard.groupBy("page_id").agg(*map(F.expr, merged))
+            walks = [f"walk_{age}" for age in reversed(steps)]
+            state, *totals = measure(state, *map(F.sum, walks))
+            stretches.append((state, walks))
+            masses += totals
 
-def hub_and_authority_scores(adjacency: DataFrame, iterations: int = 10) -> DataFrame:
-    """HITS as (page_id, hub, authority). Each column sums to 1, or is all 0 without links."""
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
+    weights = reversed(_restart_weights(masses))
+    parts = [
+        stored.select("page_id", sum(F.col(walk) * next(weights) for walk in walks).alias("score"))
+        for stored, walks in stretches
+    ]
+    return stack(parts).groupBy("page_id").agg(F.sum("score").alias("score"))
 
-    def gathered(router: Router, scores: DataFrame) -> DataFrame:
-        return router.send(scores).groupBy("page_id").agg(F.sum("score").alias("score"))
 
-    def scaled(scores: DataFrame, total: float | None, name: str = "score") -> DataFrame:
-        return scores.select("page_id", (F.col("score") / F.lit(total)).alias(name))
+def hub_and_authority_scores(adjacency: DataFrame, iterations: int = 10) -> DataFrame:
+    """HITS as (page_id, hub, authority). Each column sums to 1, or is all 0 without links.
 
+    Scaling commutes with the sums, so scores are only scaled when they are stored.
+    """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     pages = all_pages(adjacency)
-    hubs, hub_total = pages.withColumn("score", F.lit(1.0)), 1.0
+    scores, saved = pages.withColumn("score", F.lit(1.0)), []
     with (
         Router(distinct_links(adjacency)) as forward,
         Router(forward.links.toDF("dst", "src")) as backward,
     ):
-        for remaining in reversed(range(iterations)):
-            # The scale of the authorities cancels in the hubs, so only the last ones are stored.
-            authorities = gathered(forward, scaled(hubs, hub_total))
-            if not remaining:
-                authorities, authority_total = measure(authorities, F.sum("score"))
-            previous = hubs
-            hubs, hub_total = measure(gathered(backward, authorities), F.sum("score"))
-            discard(previous)
+        for step, router in enumerate([forward, backward] * iterations, 1):
+            scores = router.send(scores).groupBy("page_id").agg(F.sum("score").alias("score"))
+            if step % STEPS_PER_SAVE == 0 or step >= 2 * iterations - 1:
+                stored, total = measure(scores, F.sum("score"))
+                scores = stored.withColumn("score", F.col("score") / F.lit(total))
+                saved.append(scores)
+    *_, authorities, hubs = saved
     return (
-        pages.join(scaled(hubs, hub_total, "hub"), "page_id", "left")
-        .join(scaled(authorities, authority_total, "authority"), "page_id", "left")
+        pages.join(hubs.toDF("page_id", "hub"), "page_id", "left")
+        .join(authorities.toDF("page_id", "authority"), "page_id", "left")
         .fillna(0.0, ["hub", "authority"])
     )

@@ -7,7 +7,7 @@ from linkloom.graph.links import neighbour_pairs, normalized_links
 from linkloom.graph.messaging import Router
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.skew import split_join
-from linkloom.workspace import discard, materialize
+from linkloom.workspace import materialize
 
 
 def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> DataFrame:
@@ -23,14 +23,13 @@ def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> D
     with Router(to_unlabelled) as router:
         for _ in range(hops):
             heard = router.send(seeds.unionByName(inferred)).groupBy("page_id", "topic")
-            previous = inferred
-            inferred = materialize(heard.agg(F.expr("sum(score * weight) AS score")))
-            discard(previous)
-    best = F.max_by("topic", F.struct("score", "topic")).alias("inferred_topic")
+            inferred = heard.agg(F.expr("sum(score * weight) AS score"))
+        best = F.max_by("topic", F.struct("score", "topic")).alias("inferred_topic")
+        decided = materialize(inferred.groupBy("page_id").agg(best))
     return (
         all_pages(adjacency)
         .join(seeds, "page_id", "left")
-        .join(inferred.groupBy("page_id").agg(best), "page_id", "left")
+        .join(decided, "page_id", "left")
         .select(
             "page_id",
             F.col("topic").isNotNull().alias("is_training"),

@@ -79,17 +79,17 @@ class Salt:
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Assign each row of a hot key to one of the key's parts, by the hash of column ``by``."""
-        return self._salted(rows, F.pmod(F.xxhash64(by), F.col("parts")))
+        return self._salted(rows, f"pmod(xxhash64({by}), parts)")
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key for all of the key's parts."""
-        return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    def replicate(self, rows: DataFrame, unless: str = "false") -> DataFrame:
+        """Repeat each row of a hot key for all of the key's parts, ``unless`` a condition holds."""
+        return self._salted(rows, f"explode(sequence(0, IF({unless}, 0, parts - 1)))")
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         if self.hot is None:
             return rows
         with_parts = rows.join(F.broadcast(self.hot), self.key, "left").fillna({"parts": 1})
-        return with_parts.withColumn("_salt", salt).drop("parts")
+        return with_parts.withColumn("_salt", F.expr(salt)).drop("parts")
 
 
 def fan_out(rows: DataFrame, *by: Column | str) -> DataFrame:

@@ -15,7 +15,7 @@ from linkloom.operators.reshaping import unnest
 from linkloom.operators.skew import split_join
 
 # A stop list up to this length becomes a set inside the plan; a longer one is joined.
-MAX_INLINE_STOP_WORDS = 5_000
+MAX_INLINE_STOP_WORDS = 2_000
 
 StopWords = DataFrame | Iterable[str]
 
