@@ -27,6 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="a text file, a folder or a glob")
     run.add_argument("output", help="a folder that does not exist yet")
     run.add_argument("options", nargs="*", metavar="name=value", help="options of the job")
+    run.add_argument(
+        "-D", action="append", default=[], metavar="name=value", help="an option, in Hadoop's style"
+    )
     run.set_defaults(command=_run)
 
     series = commands.add_parser("series", help="run several jobs, keeping those already complete")
@@ -71,7 +74,8 @@ def _report(outcomes: Iterable[JobOutcome]) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> int:
-    (request,) = _requests([[arguments.job, arguments.input, arguments.output, *arguments.options]])
+    options = [*arguments.D, *arguments.options]
+    (request,) = _requests([[arguments.job, arguments.input, arguments.output, *options]])
     with _session() as spark:
         return _report([run_job(spark, request)])
 

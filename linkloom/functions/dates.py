@@ -1,6 +1,7 @@
 """UTC days, months and time slots. None of them looks at the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +32,9 @@ def utc_day(instant: Column | str) -> Column:
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month of ``instant``."""
     return F.trunc(utc_day(instant), "month")
+
+
+def is_among(day_col: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``. Unlike ``isin``, it is quick to build."""
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    return F.expr(f"{day_col} IN ({literals})" if literals else "false")

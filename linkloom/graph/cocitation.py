@@ -60,8 +60,9 @@ def _class_pairs(leader_links: DataFrame) -> DataFrame:
     kept = sized.join(most_crowded, ["page_id", "src"], "left_anti")
     kept = materialize(kept.withColumn("tiles", F.ceil(F.col("crowd") / _TILE_ROWS)))
     left = kept.selectExpr("src", "page_id", "pmod(xxhash64(page_id), tiles) AS tile")
-    right = kept.selectExpr("src", "page_id AS related_id", "explode(sequence(0, tiles - 1)) AS tile")
-    return left.join(right, ["src", "tile"]).select(*_PAIR).distinct()
+    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
+    right = kept.selectExpr("src", "page_id AS related_id", every_tile)
+    return fan_out(left, "src", "tile").join(right, ["src", "tile"]).select(*_PAIR).distinct()
 
 
 def _long_list_leaders(long_links: DataFrame, n: int) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import neighbour_pairs, volumes, with_end_values
+from linkloom.graph.links import neighbour_counts, neighbour_pairs, with_end_values
 from linkloom.graph.messaging import Router, until_stable
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways, stack
@@ -21,8 +21,8 @@ def triangle_counts(adjacency: DataFrame) -> DataFrame:
     intersecting the lists of its two lesser corners.
     """
     pairs = materialize(neighbour_pairs(adjacency))
-    degrees = materialize(volumes(pairs.withColumn("weight", F.lit(1))))
-    upward = F.expr("src_volume <= dst_volume")
+    degrees = materialize(neighbour_counts(pairs))
+    upward = F.expr("src_degree <= dst_degree")
     lists = materialize(
         with_end_values(pairs, degrees)
         .groupBy(F.when(upward, F.col("src")).otherwise(F.col("dst")).alias("low"))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import name_groups, neighbour_pairs, undirected, volumes, with_end_values
+from linkloom.graph.links import (
+    name_groups,
+    neighbour_counts,
+    neighbour_pairs,
+    undirected,
+    with_end_values,
+)
 from linkloom.graph.messaging import Router
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways, stack
@@ -59,7 +65,9 @@ def find_communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 4) ->
     the same graph always gets the same division.
     """
     pairs = materialize(neighbour_pairs(adjacency).withColumn("weight", F.lit(1)))
-    nodes, total_volume = measure(volumes(pairs), F.sum("volume"))
+    nodes, total_volume = measure(
+        neighbour_counts(pairs).toDF("page_id", "volume"), F.sum("volume")
+    )
     moved = _local_moves(pairs, nodes, total_volume, sweeps)
     labels = moved.select("page_id", "label")
     for _ in range(levels - 1):
@@ -68,6 +76,6 @@ def find_communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 4) ->
         pairs = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         nodes = materialize(moved.groupBy("label").sum("volume").toDF("page_id", "volume"))
         moved = _local_moves(pairs, nodes, total_volume, sweeps)
-        merged = split_join(labels, moved.selectExpr("page_id AS label", "label AS parent"), "label")
-        labels = merged.selectExpr("page_id", "parent AS label")
+        parents = moved.selectExpr("page_id AS label", "label AS parent")
+        labels = split_join(labels, parents, "label").selectExpr("page_id", "parent AS label")
     return name_groups(all_pages(adjacency), labels, "community").drop("community_size")

@@ -12,26 +12,26 @@ from linkloom.operators.skew import split_join
 from linkloom.workspace import discard, materialize, measure
 
 
-def _draw_leaders(pairs: DataFrame, draw: int) -> DataFrame:
-    """Label each page with whichever of itself and its neighbours draws the lowest hash."""
+def _choose_leaders(pairs: DataFrame) -> DataFrame:
+    """Label each page with whichever of itself and its neighbours has the lowest hash."""
     options = both_ways(pairs, "src", "dst").select(
         F.col("src").alias("page_id"), F.explode(F.array("src", "dst")).alias("option")
     )
-    leader = F.min_by("option", F.xxhash64(F.lit(draw), "option"))
+    leader = F.min_by("option", F.xxhash64("option"))
     return options.groupBy("page_id").agg(leader.alias("label"))
 
 
 def weak_components(adjacency: DataFrame) -> DataFrame:
     """(page_id, component_id, component_size), with links taken in both directions.
 
-    This is randomised contraction: every page merges into a randomly drawn neighbour, which
-    shrinks the graph by a constant factor. The number of passes is therefore logarithmic even for
-    long chains, and each is cheaper than the one before.
+    This is randomised contraction: every page merges into its neighbour with the lowest hash.
+    Unlike ids, hashes do not run in order along a chain, so the number of passes is logarithmic
+    however long the chains are, and each pass is cheaper than the one before.
     """
     pairs, pair_count = measure(neighbour_pairs(adjacency), F.count("*"))
     contractions = []
     while pair_count or not contractions:
-        leaders = materialize(_draw_leaders(pairs, len(contractions)))
+        leaders = materialize(_choose_leaders(pairs))
         contractions.append(leaders)
         between = with_end_values(pairs, leaders).selectExpr("src_label AS src", "dst_label AS dst")
         previous = pairs

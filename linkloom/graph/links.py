@@ -31,23 +31,21 @@ def with_end_values(links: DataFrame, values: DataFrame) -> DataFrame:
     return links
 
 
-def volumes(pairs: DataFrame) -> DataFrame:
-    """(page_id, volume): the total ``weight`` of the undirected pairs that a page is in."""
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("page_id"), "weight")
-    return ends.groupBy("page_id").agg(F.sum("weight").alias("volume"))
+def neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """(page_id, degree) for the pages in ``neighbour_pairs``."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("page_id"))
+    return ends.groupBy("page_id").agg(F.count("*").alias("degree"))
 
 
-def normalized_links(pairs: DataFrame) -> DataFrame:
-    """Both directions of weighted pairs, each divided by the geometric mean of its ends' volumes.
+def normalized_links(adjacency: DataFrame) -> DataFrame:
+    """Links both ways between neighbours, with a ``weight`` that falls with their degrees.
 
     That keeps hubs from drowning out what the other neighbours have to say.
     """
-    pairs = materialize(pairs)
-    scale = F.sqrt(F.col("src_volume").cast("double") * F.col("dst_volume"))
-    scaled = with_end_values(pairs, materialize(volumes(pairs))).select(
-        "src", "dst", (F.col("weight") / scale).alias("weight")
-    )
-    return both_ways(scaled, "src", "dst")
+    pairs = materialize(neighbour_pairs(adjacency))
+    sized = with_end_values(pairs, materialize(neighbour_counts(pairs)))
+    weighted = sized.selectExpr("src", "dst", "1 / sqrt(src_degree) / sqrt(dst_degree) AS weight")
+    return both_ways(weighted, "src", "dst")
 
 
 def name_groups(pages: DataFrame, labels: DataFrame, name: str) -> DataFrame:

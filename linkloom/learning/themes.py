@@ -1,19 +1,21 @@
-"""Themes discovered in the titles by latent Dirichlet allocation."""
+"""Themes discovered in the titles, as clusters of word vectors.
+
+Titles are too short for a topic model that works from one text at a time, such as LDA. Word
+vectors pool a word's company over all titles first, which gives much cleaner themes.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import fan_out
-from linkloom.operators.words import Tokenizer
-from linkloom.workspace import measure
-
-# Each update of the online optimizer looks at about this many titles, however many there are.
-_TITLES_PER_UPDATE = 10_000
+from linkloom.learning.similarity import word_vectors
+from linkloom.operators.ranking import top_n_per_group
+from linkloom.operators.skew import split_join
+from linkloom.operators.words import Tokenizer, count_words
+from linkloom.workspace import materialize, measure
 
 
 @dataclass(frozen=True)
@@ -24,46 +26,41 @@ class Themes:
     mixes: DataFrame
 
     def described_mixes(self) -> DataFrame:
-        """Each page's share of each theme, beside the theme's leading words."""
+        """Each page's share of each of its themes, beside the theme's leading words."""
         described = self.mixes.join(F.broadcast(self.words), "theme")
         return described.select("page_id", "theme", "share", "leading_words")
 
 
+def _cluster_words(titles: DataFrame, tokenizer: Tokenizer, themes: int) -> DataFrame:
+    """(word, cnt, theme) by k-means, in which a word weighs as much as it occurs."""
+    counts = count_words(tokenizer.occurrences(titles))
+    vectors = word_vectors(titles, tokenizer).toDF("word", "vector")
+    words, vector_count = measure(counts.join(vectors, "word", "left"), F.count("vector"))
+    loners = words.where("vector IS NULL").selectExpr("word", "cnt", "0L AS theme")
+    if not vector_count:
+        return loners
+    points = words.where("vector IS NOT NULL").withColumn("features", array_to_vector("vector"))
+    k_means = KMeans(k=themes, weightCol="cnt", maxIter=15, seed=0)
+    clustered = k_means.fit(points).transform(points).withColumn("theme", F.expr("prediction + 1L"))
+    return materialize(clustered.select(*loners.columns).unionByName(loners))
+
+
 def discover_themes(
-    titles: DataFrame,
-    tokenizer: Tokenizer,
-    themes: int = 8,
-    leading_words: int = 8,
-    vocabulary_size: int = 2**16,
-    updates: int = 20,
+    titles: DataFrame, tokenizer: Tokenizer, themes: int = 32, leading_words: int = 8
 ) -> Themes:
-    """Learn themes from the titles that have words. Each such page's shares sum to 1.
+    """Find at most ``themes`` themes, each led by its most frequent words.
 
-    The model knows the ``vocabulary_size`` commonest words, which bounds its size.
+    A page's mix is the share of its words in each theme, and sums to 1. Themes are numbered from 1.
+    Words that only ever stand alone say nothing about their theme, and are gathered in theme 0.
     """
-    worded = tokenizer.with_words(titles).select("page_id", "words").where("size(words) > 0")
-    worded, count = measure(fan_out(worded, "page_id"), F.count("*"))
-    if not count:
-        nothing = worded.selectExpr("page_id", "0L AS theme", "0D AS share", "words AS leading_words")
-        return Themes(nothing.select("theme", "leading_words"), nothing.drop("leading_words"))
-
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-    counter = counter.fit(worded)
-    counted = counter.transform(worded)
-    model = LDA(
-        k=themes,
-        maxIter=updates,
-        subsamplingRate=min(1.0, _TITLES_PER_UPDATE / count),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(counted)
-
-    vocabulary = counter.vocabulary
-    described = [
-        (topic.topic + 1, [vocabulary[index] for index in topic.termIndices])
-        for topic in model.describeTopics(leading_words).collect()
-    ]
-    words = titles.sparkSession.createDataFrame(described, "theme long, leading_words array<string>")
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    mixes = model.transform(counted).select("page_id", shares)
-    return Themes(words, mixes.selectExpr("page_id", "topic + 1L AS theme", "share"))
+    clustered = _cluster_words(titles, tokenizer, themes)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    leaders = top_n_per_group(clustered, ["theme"], ["cnt", "word"], leading_words)
+    hits = split_join(tokenizer.occurrences(titles, "page_id"), clustered, "word")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("page_id"))
+    # Partitioned by page, the count and the share need one shuffle between them.
+    per_theme = hits.repartition("page_id").groupBy("page_id", "theme").count()
+    return Themes(
+        words=leaders.groupBy("theme").agg(in_order.alias("leading_words")),
+        mixes=per_theme.select("page_id", "theme", share.alias("share")),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import neighbour_pairs, normalized_links
+from linkloom.graph.links import normalized_links
 from linkloom.graph.messaging import Router
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.skew import split_join
@@ -17,7 +17,7 @@ def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> D
     neighbours, and stays undecided (null) if no labelled page is within ``hops`` links.
     """
     seeds = labelled.select("page_id", "topic", F.lit(1.0).alias("score"))
-    links = normalized_links(neighbour_pairs(adjacency).withColumn("weight", F.lit(1)))
+    links = normalized_links(adjacency)
     to_unlabelled = split_join(links, seeds.selectExpr("page_id AS dst"), "dst", "left_anti")
     inferred = seeds.limit(0)
     with Router(to_unlabelled) as router:

@@ -39,8 +39,9 @@ def compare_degrees(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _status(degree: str) -> Column:
-    return F.when(F.col(degree) > 0, "linked").when(F.col(degree) == 0, "orphan").otherwise("absent")
+def _status(degree_col: str) -> Column:
+    degree = F.col(degree_col)
+    return F.when(degree > 0, "linked").when(degree == 0, "orphan").otherwise("absent")
 
 
 def orphan_status_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import or_empty
 from linkloom.functions.integers import sum_where
-from linkloom.operators.ordered import sorted_blocks
+from linkloom.operators.ordered import OrderedGroups
 from linkloom.operators.reshaping import unnest
 
 
@@ -162,8 +162,8 @@ def backlink_blocks(adjacency: DataFrame, block_size: int = 1_000) -> DataFrame:
 
     Blocks keep the rows of a hub page small. A page without in-links has one empty block.
     """
-    links = link_edges(adjacency).withColumnRenamed("dst", "page_id")
+    blocks = OrderedGroups.of(link_edges(adjacency), ["dst"], ["src"]).blocks("sources", block_size)
     empty_blocks = zero_in_degree(link_weights(adjacency)).withColumns(
         {"block_no": F.lit(1).cast("long"), "sources": F.array().cast("array<long>")}
     )
-    return sorted_blocks(links, "page_id", "src", "sources", block_size).unionByName(empty_blocks)
+    return blocks.withColumnRenamed("dst", "page_id").unionByName(empty_blocks)

@@ -34,7 +34,7 @@ def restrict_to_league(rows: DataFrame, league: DataFrame, page_col: str = "page
     Apply it on top of an aggregate by page. Spark moves a league that is small enough to
     broadcast down to the scan, and joins a larger one after hub pages have shrunk to one row.
     """
-    listed = league.select(F.col("page_id").alias("_listed"))
+    listed = league.select(F.col("page_id").alias("_listed")).distinct()
     return rows.join(listed, F.col(page_col) == F.col("_listed"), "left_semi")
 
 
@@ -110,9 +110,10 @@ def daily_ranks(events: DataFrame, league: DataFrame) -> DataFrame:
     gain = F.when(F.col("op") == "add", 1).otherwise(-1)
     as_target = F.struct(F.col("dst").alias("page_id"), "event_id", gain.alias("gain"))
     as_source = F.struct(F.col("src").alias("page_id"), "event_id", F.lit(0).alias("gain"))
-    mentions = events.select("event_day", F.inline(F.array(as_target, as_source))).distinct()
+    mentions = events.select("event_day", F.inline(F.array(as_target, as_source)))
     gains = (
-        split_join(mentions, league.select("page_id"), "page_id", "left_semi")
+        split_join(mentions, league.select("page_id").distinct(), "page_id", "left_semi")
+        .distinct()
         .groupBy("page_id", "event_day")
         .agg(F.sum("gain").alias("gain"))
     )

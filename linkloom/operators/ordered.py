@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkloom.functions.integers import quotient
-from linkloom.operators.skew import hot_keys, shuffle_partitions, split_join
+from linkloom.operators.skew import Expansion, hot_keys, shuffle_partitions, split_join, unchanged
 from linkloom.workspace import discard, materialize
 
 _SLICE = "_slice"
@@ -32,13 +32,18 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        descending: bool = False,
+        expand: Expansion = unchanged,
     ) -> "OrderedGroups":
-        """Look for hot groups and slice them. Without keys, the whole table is one group."""
+        """Group ``expand(rows)`` and slice the hot groups. Without keys, all rows are one group."""
         if not keys:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        groups = cls(rows, keys, order, descending)
-        hot = hot_keys(rows, keys)
+        groups = cls(expand(rows), keys, order, descending)
+        hot = hot_keys(rows, keys, expand)
         return groups if hot is None else groups._sliced(F.broadcast(hot.select(*keys)))
 
     @property
@@ -73,6 +78,13 @@ class OrderedGroups:
             frame = frame.withColumn(name, F.coalesce(name, _CARRY))
         return replace(self, frame=frame.drop(_CARRY))
 
+    def blocks(self, name: str, block_size: int) -> DataFrame:
+        """Cut each group's single order column into arrays: (keys, block_no, name)."""
+        (value,) = self.order
+        block_no = (quotient(F.col("_place") - 1, block_size) + 1).alias("block_no")
+        values = F.sort_array(F.collect_list(value), asc=not self.descending).alias(name)
+        return self.with_row_number("_place").rows.groupBy(*self.keys, block_no).agg(values)
+
     def _sort_order(self) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in self.order]
 
@@ -110,10 +122,3 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, however large the group is."""
     return OrderedGroups.of(rows, keys, order, descending).with_row_number(name).rows
-
-
-def sorted_blocks(rows: DataFrame, key: str, value: str, name: str, block_size: int) -> DataFrame:
-    """Cut each key's ascending values into arrays of ``block_size``: (key, block_no, name)."""
-    numbered = number_rows(rows.select(key, value), [key], [value], "_place")
-    block_no = (quotient(F.col("_place") - 1, block_size) + 1).alias("block_no")
-    return numbered.groupBy(key, block_no).agg(F.sort_array(F.collect_list(value)).alias(name))

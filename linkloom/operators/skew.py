@@ -4,20 +4,25 @@ Sums and counts need none of them, because Spark combines those before the shuff
 joins and for generated rows; ``linkloom.operators.ordered`` does the same for windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.workspace import discard, measure
-
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 DEFAULT_HOT_ROWS = 1_000_000
 # How often a key right at the threshold is expected to show in the probe for hot keys.
 _PROBE_HITS = 200
 _RANGE_CHUNK = 10_000
 
+Expansion = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The expansion that leaves rows as they are."""
+    return rows
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -29,24 +34,26 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], expand: Expansion = unchanged
+) -> DataFrame | None:
     """Find the hot keys and the number of ``parts`` to split each into; None if there are none.
 
     Key sizes are estimated from a random probe. They only steer how work is divided, so no result
     depends on them. The answer has at most one row per shuffle partition, which makes it safe to
-    broadcast; a key that misses that cut is smaller than an average partition.
+    collect and broadcast; a key that misses that cut is smaller than an average partition.
+
+    If the keyed rows are costly to make, pass their input and the row-wise ``expand``, which then
+    runs only on the probe.
     """
     threshold, partitions = hot_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _PROBE_HITS / threshold)
     load = F.count("*") / (fraction * threshold)
-    loads = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(load.alias("load"))
+    loads = expand(rows.sample(fraction, seed=0)).groupBy(*keys).agg(load.alias("load"))
     hottest = loads.where("load > 1").orderBy(F.desc("load")).limit(partitions)
     parts = F.least(F.ceil("load"), F.lit(partitions)).alias("parts")
-    hot, count = measure(hottest.select(*keys, parts), F.count("*"))
-    if count:
-        return hot
-    discard(hot)
-    return None
+    hot = hottest.select(*keys, parts).toArrow()
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def split_join(
@@ -106,9 +113,3 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     chunks = rows.where(first <= last).withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(F.col("_start") + (_RANGE_CHUNK - 1), last))
     return fan_out(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")
-
-
-def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table with few row groups. A large table is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows

@@ -4,7 +4,7 @@
 it. It has one row per page, as the titles do, so their join has no hot key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import utc_month
@@ -92,6 +92,14 @@ def _contenders(postings: DataFrame, members: DataFrame, degrees: DataFrame, n:
     return top_n_per_group(held, ["held"], ["in_degree", "page_id"], n + 1).drop("place")
 
 
+def _without_commonest(postings: DataFrame, frequencies: DataFrame, title_key: str) -> DataFrame:
+    """Drop the row of each title's commonest word. The window holds the words of one title."""
+    commonest_first = Window.partitionBy(title_key).orderBy(F.desc("cnt"), F.desc("word"))
+    counted = split_join(postings, frequencies, "word")
+    numbered = counted.withColumn("place", F.row_number().over(commonest_first))
+    return numbered.where("place > 1").select(*postings.columns)
+
+
 def similar_titles(
     titles: DataFrame, tokenizer: Tokenizer, degrees: DataFrame, league: DataFrame, n: int = 10
 ) -> DataFrame:
@@ -99,7 +107,7 @@ def similar_titles(
 
     The result is exact, yet a member is not paired with all pages of a common word. A page that
     shares one word can only place if it is among that word's best. A page that shares more also
-    shares a word other than the member's commonest, and is found through that one.
+    shares a word that is the commonest of neither title, and is found through that one.
     """
     members = materialize(
         tokenizer.with_words(restrict_to_league(titles, league)).select(
@@ -108,21 +116,15 @@ def similar_titles(
     )
     postings = tokenizer.distinct_words(titles, "page_id")
     pages = unnest(materialize(_contenders(postings, members, degrees, n)), "held", "word", "*")
-    probes = unnest(members, "words", "word", "*")
+    probes, frequencies = unnest(members, "words", "word", "*"), count_words(pages)
     word_leaders = top_n_per_group(pages, ["word"], ["in_degree", "page_id"], n + 1).drop("place")
-    by_frequency = F.sort_array(F.collect_list(F.struct("cnt", "word")))["word"]
-    rarer_probes = (
-        split_join(probes, count_words(pages), "word")
-        .groupBy("member_id")
-        .agg(by_frequency.alias("words"))
-        .withColumn("word", F.explode(F.slice("words", 1, F.size("words") - 1)))
-    )
-    candidates = split_join(probes, word_leaders, "word").unionByName(
-        split_join(pages.where(F.size("held") > 1), rarer_probes, "word")
+    by_one_word = split_join(probes, word_leaders, "word")
+    by_more_words = split_join(
+        _without_commonest(pages, frequencies, "page_id"),
+        _without_commonest(probes, frequencies, "member_id"),
+        "word",
     )
     shared = F.size(F.array_intersect("words", "held")).cast("long").alias("shared_words")
-    scored = candidates.where("member_id != page_id").select(
-        "member_id", "page_id", shared, "in_degree"
-    )
-    order = ["shared_words", "in_degree", "page_id"]
-    return top_n_per_group(scored.distinct(), ["member_id"], order, n)
+    candidates = by_one_word.unionByName(by_more_words).where("member_id != page_id")
+    scored = candidates.select("member_id", "page_id", shared, "in_degree").distinct()
+    return top_n_per_group(scored, ["member_id"], ["shared_words", "in_degree", "page_id"], n)

@@ -7,7 +7,7 @@ from linkloom.functions.arrays import or_empty
 from linkloom.functions.dates import utc_day, utc_month
 from linkloom.functions.integers import sum_where
 from linkloom.functions.text import tokens
-from linkloom.operators.ordered import OrderedGroups, sorted_blocks
+from linkloom.operators.ordered import OrderedGroups
 from linkloom.operators.ranking import top_n_per_group
 from linkloom.operators.skew import explode_range, split_join
 from linkloom.operators.words import Tokenizer, count_words
@@ -122,8 +122,10 @@ def growth_by_day(daily_counts: DataFrame) -> DataFrame:
 
 def inverted_index(titles: DataFrame, tokenizer: Tokenizer, block_size: int = 1_000) -> DataFrame:
     """The pages of each word, ascending, in blocks: (word, block_no, page_ids)."""
-    postings = tokenizer.distinct_words(titles, "page_id")
-    return sorted_blocks(postings, "word", "page_id", "page_ids", block_size)
+    postings = OrderedGroups.of(
+        titles, ["word"], ["page_id"], expand=lambda rows: tokenizer.distinct_words(rows, "page_id")
+    )
+    return postings.blocks("page_ids", block_size)
 
 
 def rarity_weights(titles: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -34,7 +34,7 @@ def normalize_tokens(rows: DataFrame) -> DataFrame:
 
 def remove_stopwords(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` is in the stop list, which may be of any size."""
-    return split_join(rows, stopwords.select("word"), "word", "left_anti")
+    return split_join(rows, stopwords.select("word").distinct(), "word", "left_anti")
 
 
 def flag_stopwords(rows: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ WANTED_PAGES_SQL = statement(
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that are linked to but were never crawled, with the demand for them."""
     data = Collection(spark, data_dir)
-    return degrees.uncrawled_targets(data.stored_crawl(), data.titles())
+    return degrees.uncrawled_targets(data.stored_crawl(), data.table("titles"))
 
 
 DEAD_END_PAGES_SQL = statement(

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import reports
 from linkloom.jobs.merges import WordCountStore
-from linkloom.operators.parsing import parse_counts
+from linkloom.operators.parsing import KeyType, parse_counts
 from linkloom.operators.ranking import top_report_per_group
 from linkloom.operators.statistics import top_statistics_per_group
-from linkloom.plans.sql import SAVED_WORDS, WORDS, statement
+from linkloom.plans.sql import SAVED_LINKS, SAVED_WORDS, WORDS, statement
 from linkloom.sources.collection import Collection
 from linkloom.sources.readers import read_count_runs, read_counts
 from linkloom.workspace import scratch_path
 
+
+def _leaders_of_runs(data: Collection, table: str, key_type: KeyType) -> DataFrame:
+    quarantine = scratch_path(data.spark, "quarantine")
+    entries = read_count_runs(data.spark, data.export_runs(table), key_type, quarantine)
+    return top_report_per_group(entries, ["run_name"], ["cnt", "key"])
+
+
 _KEPT = """
     kept AS (
         SELECT * FROM saved_words
@@ -25,9 +32,7 @@ SAVED_TOP_WORDS_SQL = statement(
 
 def saved_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each saved run's ten top words, without reading any title again."""
-    folders = Collection(spark, data_dir).export_runs("saved_word_lines")
-    entries = read_count_runs(spark, folders, "string", scratch_path(spark, "quarantine"))
-    leaders = top_report_per_group(entries, ["run_name"], ["cnt", "key"])
+    leaders = _leaders_of_runs(Collection(spark, data_dir), "saved_word_lines", "string")
     return leaders.selectExpr("run_name", "pos", "key AS word", "cnt")
 
 
@@ -70,12 +75,26 @@ def word_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.counts.read()
 
 
-LINK_COUNTS_MERGE_SQL = r"""
-    SELECT page_id, sum(cnt)::BIGINT AS in_degree
-    FROM (SELECT DISTINCT run_name, try_cast(split_part(line, chr(9), 1) AS BIGINT) AS page_id,
-                 try_cast(split_part(line, chr(9), 2) AS BIGINT) AS cnt
-          FROM saved_link_lines WHERE regexp_full_match(line, '[+-]?[0-9]+\t[+-]?[0-9]+'))
-    WHERE page_id IS NOT NULL AND cnt IS NOT NULL GROUP BY page_id"""
+SAVED_TOP_LINKS_SQL = statement(
+    SAVED_LINKS,
+    """
+    SELECT run_name, row_number() OVER (PARTITION BY run_name ORDER BY cnt, page_id) AS pos,
+           page_id, cnt AS in_degree
+    FROM (SELECT * FROM saved_links
+          QUALIFY row_number() OVER (
+              PARTITION BY run_name ORDER BY cnt DESC, page_id DESC) <= 10)""",
+)
+
+
+def saved_top_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each saved run's ten most linked pages, without reading any crawl again."""
+    leaders = _leaders_of_runs(Collection(spark, data_dir), "saved_link_lines", "long")
+    return leaders.selectExpr("run_name", "pos", "key AS page_id", "cnt AS in_degree")
+
+
+LINK_COUNTS_MERGE_SQL = statement(
+    SAVED_LINKS, "SELECT page_id, sum(cnt)::BIGINT AS in_degree FROM saved_links GROUP BY page_id"
+)
 
 
 def link_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:

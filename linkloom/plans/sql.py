@@ -81,6 +81,14 @@ saved_words AS (
            try_cast(regexp_extract(line, '\t([+-]?[0-9]+)$', 1) AS BIGINT) AS cnt
     FROM saved_word_lines WHERE cnt IS NOT NULL)"""
 
+SAVED_LINKS = r"""
+saved_links AS (
+    SELECT DISTINCT run_name, try_cast(split_part(line, chr(9), 1) AS BIGINT) AS page_id,
+           try_cast(split_part(line, chr(9), 2) AS BIGINT) AS cnt
+    FROM saved_link_lines
+    WHERE regexp_full_match(line, '[+-]?[0-9]+\t[+-]?[0-9]+')
+      AND page_id IS NOT NULL AND cnt IS NOT NULL)"""
+
 
 def statement(*parts: str) -> str:
     """Put common table expressions ahead of the last part, a SELECT."""

@@ -54,7 +54,9 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_lookup(spark, path, "league")
 
 
-WRITE_KEY_VALUES_SQL = statement(GRAPH, "SELECT page_id || chr(9) || in_degree AS text FROM degrees")
+WRITE_KEY_VALUES_SQL = statement(
+    GRAPH, "SELECT page_id || chr(9) || in_degree AS text FROM degrees"
+)
 
 
 def write_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def write_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_lines(spark, path)
 
 
-WRITE_KEYS_SQL = statement(GRAPH, "SELECT page_id::VARCHAR AS text FROM degrees WHERE in_degree = 0")
+WRITE_KEYS_SQL = statement(
+    GRAPH, "SELECT page_id::VARCHAR AS text FROM degrees WHERE in_degree = 0"
+)
 
 
 def write_keys(spark: SparkSession, data_dir: str) -> DataFrame:

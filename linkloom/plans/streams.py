@@ -19,7 +19,7 @@ from linkloom.workspace import scratch_path
 
 
 def _titles(data: Collection) -> Backlog:
-    return Backlog(data.titles(), title_stream)
+    return Backlog(data.table("titles"), title_stream)
 
 
 def _crawl(data: Collection) -> Backlog:

@@ -20,7 +20,8 @@ TOP_PAGES_PER_EDITION_SQL = statement(
 def top_pages_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten most linked pages of every edition."""
     data = Collection(spark, data_dir)
-    return titled_pages.most_linked_per_edition(data.titles(), count_in_links(data.stored_crawl()))
+    degrees = count_in_links(data.stored_crawl())
+    return titled_pages.most_linked_per_edition(data.table("titles"), degrees)
 
 
 ORPHAN_RATE_BY_COHORT_SQL = statement(
@@ -38,7 +39,7 @@ ORPHAN_RATE_BY_COHORT_SQL = statement(
 def orphan_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of orphans by edition and month of creation, with subtotals."""
     data = Collection(spark, data_dir)
-    return titled_pages.orphan_rates(data.titles(), count_in_links(data.stored_crawl()))
+    return titled_pages.orphan_rates(data.table("titles"), count_in_links(data.stored_crawl()))
 
 
 LINK_WEIGHTED_WORDS_SQL = statement(
@@ -113,7 +114,8 @@ ORPHAN_LINK_SUGGESTIONS_SQL = statement(
         WHERE in_degree = 0 GROUP BY page_id)""",
     """
     SELECT orphan_id, host_id, word, in_degree FROM chosen JOIN hosts USING (word)
-    QUALIFY row_number() OVER (PARTITION BY orphan_id ORDER BY in_degree DESC, host_id DESC) <= 3""",
+    QUALIFY row_number() OVER (
+        PARTITION BY orphan_id ORDER BY in_degree DESC, host_id DESC) <= 3""",
 )
 
 

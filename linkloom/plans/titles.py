@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import phrases, vocabulary, words
 from linkloom.operators.ranking import top_report_per_group
-from linkloom.operators.skew import spread_small_scan
 from linkloom.plans.sql import WORDS, statement
 from linkloom.sources.collection import Collection
 from linkloom.sources.writers import write_table
@@ -36,7 +35,7 @@ DOCUMENT_WORD_COUNT_SQL = rf"""
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of long, multi-line texts, and the documents that hold each."""
-    documents = spread_small_scan(Collection(spark, data_dir).table("documents"), "doc_id")
+    documents = Collection(spark, data_dir).texts("documents")
     tokenizer = words.Tokenizer(PROSE_DELIMITERS, PROSE_STOP_WORDS, text_col="text")
     return words.document_word_counts(documents, tokenizer)
 
@@ -63,7 +62,8 @@ TITLE_CORPUS_PROFILE_SQL = statement(
         SELECT titles.edition, count(word) FILTER (NOT is_stop) AS kept,
                count(word) FILTER (is_stop) AS dropped
         FROM titles LEFT JOIN pieces USING (page_id) GROUP BY titles.edition, page_id),
-    per_word AS (SELECT edition AS of_edition, count(*) AS cnt FROM words GROUP BY edition, word)""",
+    per_word AS (
+        SELECT edition AS of_edition, count(*) AS cnt FROM words GROUP BY edition, word)""",
     """
     SELECT edition, count(*) AS title_cnt, count(*) FILTER (kept = 0) AS wordless_cnt,
            sum(kept)::BIGINT AS word_cnt, sum(dropped)::BIGINT AS stop_cnt,

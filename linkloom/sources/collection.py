@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.folders import file_size
 from linkloom.operators.leagues import listed_pages
 from linkloom.operators.parsing import parse_adjacency
 from linkloom.operators.words import Tokenizer, delimiter_set
 from linkloom.sources.writers import write_keys
-from linkloom.workspace import scratch_path
+from linkloom.workspace import materialize, scratch_path
 
 MAIN_LEAGUE = "main"
+_SMALLEST_SPLIT_MEGABYTES = 4
 
 SCHEMAS = {
     "titles": "page_id long, title string, edition string, created_at timestamp, topic string",
@@ -39,12 +41,23 @@ class Collection:
 
     def table(self, name: str) -> DataFrame:
         """Read one table with its declared schema."""
-        path = posixpath.join(self.folder, f"{name}.parquet")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def texts(self, name: str) -> DataFrame:
+        """Read a table that is about to be tokenized, which costs far more than reading it.
+
+        If it is too small for Spark to give every core a split, it is spread over the cores.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) < cores:
+            megabytes = file_size(self.spark, self._path(name)) / 2**20
+            if 1 < megabytes < cores * _SMALLEST_SPLIT_MEGABYTES:
+                return rows.repartition(cores, rows.columns[0])
+        return rows
 
     def titles(self) -> DataFrame:
-        """One row per listed page."""
-        return self.table("titles")
+        """One row per listed page, ready to be tokenized."""
+        return self.texts("titles")
 
     def stored_crawl(self) -> DataFrame:
         """The earlier, typed crawl: (page_id, links), possibly with several rows for a page."""
@@ -67,12 +80,16 @@ class Collection:
         return listed_pages(self.table("league_lines"))
 
     def league(self, name: str = MAIN_LEAGUE) -> DataFrame:
-        """The ``page_id`` of every entry of one league that names a page."""
-        return self.leagues().where(F.col("league") == name).select("page_id")
+        """The ``page_id`` of every entry of one league that names a page.
+
+        It is stored on its own, or Spark would take it to be as large as all leagues together and
+        shuffle whatever it is joined with.
+        """
+        return materialize(self.leagues().where(F.col("league") == name).select("page_id"))
 
     def export_titles(self) -> str:
         """Write the titles as text and return the folder."""
-        return self._export(self.titles().select("title").dropna())
+        return self._export(self.table("titles").select("title").dropna())
 
     def export_word_rules(self) -> dict[str, str]:
         """Write the stop list and the delimiters as text; return them as job options."""
@@ -96,6 +113,9 @@ class Collection:
         self.table(table).write.partitionBy("run_name").text(path)
         return path
 
+    def _path(self, name: str) -> str:
+        return posixpath.join(self.folder, f"{name}.parquet")
+
     def _export(self, lines: DataFrame) -> str:
         path = scratch_path(self.spark, "export")
         write_keys(lines, path)

@@ -53,25 +53,30 @@ class StoredTable:
 
     def has(self, delivery: str) -> bool:
         """Tell whether the delivery has been applied."""
-        return any(commit.delivery == delivery for commit in self._commits())
+        return bool(self._commits_of(delivery))
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that one delivery wrote, so that a restarted job can go on from them."""
-        return self._combine([commit for commit in self._commits() if commit.delivery == delivery])
+        return self._combine(self._commits_of(delivery))
 
-    def _commits(self) -> list[_Commit]:
-        pattern = posixpath.join(self.path, "commit=*", folders.SUCCESS_MARKER)
-        commits = []
-        for folder in map(posixpath.dirname, folders.matching(self.spark, pattern)):
+    def _attempts(self) -> list[_Commit]:
+        """All folders by their names alone, those of failed writes included, newest first."""
+        attempts = []
+        for folder in folders.matching(self.spark, posixpath.join(self.path, "commit=*")):
             last, first, delivery = _COMMIT_NAME.fullmatch(posixpath.basename(folder)).groups()
-            commits.append(_Commit(folder, int(first), int(last), delivery))
-        return commits
+            attempts.append(_Commit(folder, int(first), int(last), delivery))
+        return sorted(attempts, key=lambda commit: (-commit.last, commit.first))
+
+    def _commits_of(self, delivery: str) -> list[_Commit]:
+        named = (commit for commit in self._attempts() if commit.delivery == delivery)
+        return [commit for commit in named if folders.is_complete(self.spark, commit.path)]
 
     def _live_commits(self) -> list[_Commit]:
-        """The folders that no later folder stands for, newest first."""
+        """The complete folders that no later one stands for, newest first."""
         live: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
+        for commit in self._attempts():
+            is_covered = bool(live) and commit.last >= live[-1].first
+            if not is_covered and folders.is_complete(self.spark, commit.path):
                 live.append(commit)
         return live
 
@@ -97,10 +102,9 @@ class StoredTable:
     def _apply(self, rows: DataFrame, delivery: str, replaces_all: bool = False) -> bool:
         if not re.fullmatch(_DELIVERY_NAME, delivery):
             raise ValueError(f"a delivery name must match {_DELIVERY_NAME}: {delivery!r}")
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
+        if self.has(delivery):
             return False
-        number = max((commit.last for commit in commits), default=0) + 1
+        number = max((commit.last for commit in self._live_commits()), default=0) + 1
         self._write(rows, 1 if replaces_all else number, number, delivery)
         if not replaces_all:
             self._merge_runs_ending_at(number)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linkloom.functions.dates import utc_day
+from linkloom.functions.dates import is_among, utc_day
 from linkloom.operators.events import days_of
 from linkloom.sources.collection import SCHEMAS
 from linkloom.sources.readers import with_file_names
@@ -120,7 +120,7 @@ class MonthlyTable(AppendTable):
     def on(self, days: list[date]) -> DataFrame:
         """The rows of the given days."""
         months = sorted({day.replace(day=1) for day in days})
-        wanted = F.col("month").isin(months) & F.col("created_day").isin(days)
+        wanted = is_among("month", months) & is_among("created_day", days)
         return self.read().where(wanted).drop("month")
 
 
@@ -135,16 +135,18 @@ class EventLog(AppendTable):
         self._time_col = time_col
         self._day_col = day_col
 
-    def land(self, events: DataFrame, delivery: str) -> DataFrame:
-        """Add the events that are not stored yet, and return those.
+    def land(self, events: DataFrame, delivery: str) -> list[date]:
+        """Add the events that are not stored yet, and return the days that the events are from.
 
-        A copy has the same time as its original, so only the events' own days are searched.
+        A copy has the same time as its original, so only those days are searched.
         """
-        seen = self.on(days_of(events, self._time_col)).select("event_id")
-        fresh = events.distinct().join(seen, "event_id", "left_anti")
-        self.append(fresh.withColumn(self._day_col, utc_day(self._time_col)), delivery)
-        return self.delivered(delivery)
+        days = days_of(events, self._time_col)
+        seen = self.on(days).select("event_id")
+        fresh = events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+        if days:
+            self.append(fresh.withColumn(self._day_col, utc_day(self._time_col)), delivery)
+        return days
 
     def on(self, days: list[date]) -> DataFrame:
         """The events of the given days."""
-        return self.read().where(F.col(self._day_col).isin(days))
+        return self.read().where(is_among(self._day_col, days))

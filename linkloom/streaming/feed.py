@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.dates import micros, micros_between, utc_day
+from linkloom.functions.dates import is_among, micros, micros_between, utc_day
 from linkloom.operators.events import (
     activity_spans,
-    days_of,
     early_links,
     invalid_events,
     label_bursts,
@@ -42,8 +41,9 @@ class FeedIngestStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        landed = self.events.land(valid_events(batch), delivery)
-        rejected = self.quarantine.land(invalid_events(batch), delivery)
+        self.events.land(valid_events(batch), delivery)
+        self.quarantine.land(invalid_events(batch), delivery)
+        landed, rejected = self.events.delivered(delivery), self.quarantine.delivered(delivery)
         is_late = micros_between("event_at", "arrived_at") > micros(self.late_after)
         marks = [
             batch.select("arrived_at", F.lit(True).alias("is_row")),
@@ -86,10 +86,10 @@ class TrendingStream(StreamJob):
         return valid_adds(stream)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        fresh = self.adds.land(batch, delivery)
-        start_days = shifted(days_of(fresh, "event_at"), -1, 0)
+        start_days = shifted(self.adds.land(batch, delivery), -1, 0)
         counts = window_adds(self.adds.on(shifted(start_days, 0, 1)), timedelta(days=1), self.slide)
-        touched = counts.where(utc_day("window_start").isin(start_days))
+        dated = counts.withColumn("start_day", utc_day("window_start"))
+        touched = dated.where(is_among("start_day", start_days))
         lists = top_n_per_group(touched, ["window_start"], ["add_cnt", "page_id"], self.n)
         self.leaders.upsert(lists, delivery)
 
@@ -120,7 +120,8 @@ class BurstStream(StreamJob):
         return valid_events(stream)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        fresh = self.events.land(batch, delivery)
+        self.events.land(batch, delivery)
+        fresh = self.events.delivered(delivery)
         (earliest,) = fresh.agg(F.unix_micros(F.min("event_at"))).first()
         if earliest is None:
             return
@@ -210,7 +211,7 @@ class AdoptionStream(StreamJob):
     def apply(self, batch: DataFrame, delivery: str) -> None:
         pages = batch.where("page_id IS NOT NULL").withColumn("created_day", utc_day("created_at"))
         page_days = self.pages.land(pages, delivery)
-        add_days = days_of(self.adds.land(batch.where("page_id IS NULL"), delivery), "event_at")
+        add_days = self.adds.land(batch.where("page_id IS NULL"), delivery)
         days = sorted({*page_days, *shifted(add_days, -1, 0)})
         adds = self.adds.on(shifted(days, 0, 1))
         self.matches.upsert(early_links(self.pages.on(days), adds, timedelta(days=1)), delivery)

@@ -24,8 +24,8 @@ def awkward_graph(seed: int = 0, pages: int = 40) -> Adjacency:
     """A random body with a hub and index pages, beside rings, a chain and all kinds of odd rows."""
     draw = random.Random(seed)
     body = [
-        (page, [draw.choice([HUB, *draw.sample(range(pages), 2)]) for _ in range(draw.randrange(5))])
-        for page in range(pages)
+        (src, [draw.choice([HUB, *draw.sample(range(pages), 2)]) for _ in range(draw.randrange(5))])
+        for src in range(pages)
     ]
     indexes = [(index, draw.sample(range(pages), pages * 3 // 4)) for index in (2, 3, 100)]
     odd = [

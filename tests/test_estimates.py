@@ -28,7 +28,9 @@ def test_vocabulary_sizes(spark, data_dir):
         GROUP BY ROLLUP (edition, month_start)"""
     exact = tuples(query_duckdb(data_dir, statement(WORDS, select)))
     estimated = tuples(estimates.approx_vocabulary_size(spark, data_dir))
-    assert_within_five_percent(*({row[:-1]: row[-1] for row in rows} for rows in (estimated, exact)))
+    assert_within_five_percent(
+        {row[:-1]: row[-1] for row in estimated}, {row[:-1]: row[-1] for row in exact}
+    )
 
 
 def test_dominant_words(spark, data_dir):

@@ -184,7 +184,7 @@ def test_communities_of_the_sample_collection_are_modular_and_repeatable(spark,
 def test_co_citation_does_not_depend_on_which_lists_are_long(spark, long_list):
     draw = random.Random(long_list)
     twins = [(source, list(range(500, 530))) for source in (900, 901, 902)]
-    mixed = [(source, draw.sample(range(500, 540), draw.randrange(9))) for source in range(700, 730)]
+    mixed = [(src, draw.sample(range(500, 540), draw.randrange(9))) for src in range(700, 730)]
     rows = AWKWARD + twins + mixed
     shared = Counter(
         pair for targets in Graph(rows).targets.values() for pair in permutations(targets, 2)

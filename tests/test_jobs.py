@@ -99,6 +99,9 @@ def test_a_series_keeps_complete_folders_and_redoes_the_others(spark, home):
 def test_command_line(home, data_root, capsys):
     assert main(["run", *words_for(home, "orphan_pages")]) == 0
     assert main(["run", *words_for(home, "orphan_pages")]) == 1
+    paths = [str(home / "links.txt"), str(home / "top")]
+    assert main(["run", "top_popular_links", "-D", "N=1", *paths]) == 0
+    assert folder_text(home / "top") == "3\t4\n"
 
     plan = home / "plan.txt"
     lines = [" ".join(words_for(home, job)) for job in ("orphan_pages", "link_count")]

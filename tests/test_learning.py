@@ -49,15 +49,23 @@ def test_topics_beat_the_commonest_guess_on_held_out_pages(spark, data_dir, mode
     assert accuracy >= fmean(topics[page] == commonest for page in held_out) + 0.15
 
 
-def test_a_stored_topic_model_answers_for_unknown_and_missing_words(spark, tmp_path):
-    examples = [(["oak"], "nature"), (["elm"], "nature"), ([], "nature"), (["goal"], "sport")]
+@pytest.mark.parametrize("last_topic", ["sport", "nature"], ids=["two topics", "one topic"])
+def test_a_stored_topic_model_answers_for_unknown_and_missing_words(spark, tmp_path, last_topic):
+    rows = [(["oak"], "nature"), (["elm"], "nature"), ([], "nature"), (["goal"], last_topic)]
     path = str(tmp_path / "model")
-    title_models.train_topic_model(frame(spark, examples, "words array<string>, topic string"), path)
+    title_models.train_topic_model(frame(spark, rows, "words array<string>, topic string"), path)
     titles = frame(spark, [(["goal"],), (["unheard"],), ([],)], "words array<string>")
-    expected = {("goal",): "sport", ("unheard",): "nature", (): "nature"}
+    expected = {("goal",): last_topic, ("unheard",): "nature", (): "nature"}
     assert by_key(title_models.predict(titles, path)) == expected
 
 
+def test_a_popularity_model_of_one_wordless_title_predicts_its_count(spark, tmp_path):
+    example = frame(spark, [([], 3)], "words array<string>, in_degree long")
+    title_models.train_popularity_model(example, str(tmp_path / "model"))
+    predicted = title_models.predict(example, str(tmp_path / "model"))
+    assert tuples(predicted) == [((), 3, pytest.approx(math.log(4)))]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_topics_spread_only_along_links(spark):
     adjacency = [(1, [2, 2, None]), (3, [2, 3]), (4, [1]), (5, [6]), (7, None), (8, [])]

@@ -58,8 +58,10 @@ def test_an_orphan_is_withdrawn_when_a_link_arrives(spark, tmp_path):
     inbox.mkdir()
     job = OrphanStream(spark, str(tmp_path / "job"))
     queries = job.start(crawl_stream(spark, str(inbox)), interval="100 milliseconds")
+    # The malformed line is made up for the test.
+    deliveries = [("1: 2\n3:\n", [1, 3]), ("2: 1\noops\n4:\n", [3, 4])]
     try:
-        for no, (text, orphans) in enumerate([("1: 2\n3:\n", [1, 3]), ("2: 1\noops\n4:\n", [3, 4])]):
+        for no, (text, orphans) in enumerate(deliveries):
             (tmp_path / "arriving").write_text(text)
             (tmp_path / "arriving").rename(inbox / f"{no}.txt")
             for query in queries:
