@@ -23,12 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file, or in all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Tell whether the job that wrote the folder got to its end."""
     return exists(spark, posixpath.join(path, SUCCESS_MARKER))

@@ -86,8 +86,8 @@ def _spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return labels.drop("is_active")
 
 
-def _is_settled(prefix: str = "") -> Column:
-    return F.coalesce(F.col(f"{prefix}upstream") == F.col(f"{prefix}downstream"), F.lit(False))
+def _is_settled() -> Column:
+    return F.expr("coalesce(upstream = downstream, false)")
 
 
 def _undecided_links(links: DataFrame, through: DataFrame, reach: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from linkloom.sources.readers import (
     read_delimiters,
     read_lines,
     read_lookup,
+    spread_small_input,
 )
 from linkloom.sources.writers import write_key_values, write_keys
 
@@ -27,7 +28,7 @@ def _title_inputs(
     spark: SparkSession, source: str, stopwords: str, delimiters: str
 ) -> tuple[DataFrame, str, DataFrame, str]:
     return (
-        read_lines(spark, source),
+        spread_small_input(read_lines(spark, source)),
         "text",
         read_lookup(spark, stopwords, "stopwords"),
         read_delimiters(spark, delimiters),

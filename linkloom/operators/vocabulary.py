@@ -138,6 +138,6 @@ def rarity_weights(titles: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         .agg(F.count("*").alias("title_cnt"), F.count_if(F.col("pos") == 0).alias("opens"))
     )
     usage, worded_titles = measure(usage, F.sum("opens"))
-    counts = count_words(tokenizer.occurrences(titles, "page_id"), "page_id")
+    counts = tokenizer.counted_words(titles, "page_id")
     weight = F.col("cnt") * F.log(F.lit(worded_titles) / F.col("title_cnt"))
     return split_join(counts, usage.drop("opens"), "word").withColumn("weight", weight)

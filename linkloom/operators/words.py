@@ -70,7 +70,7 @@ class Tokenizer:
             if len(head) > MAX_INLINE_STOP_WORDS:
                 self._long_stop_list, head = stopwords, []
             stopwords = [row.word for row in head]
-        self._inline_stop_words = sorted(set(stopwords))
+        self._inline_stop_words = [F.lit(word) for word in sorted(set(stopwords))]
 
     def pieces(self) -> Column:
         """The text's words in order, stop words included; empty for a null text."""
@@ -85,32 +85,43 @@ class Tokenizer:
 
     def occurrences(self, rows: DataFrame, *carried: Column | str) -> DataFrame:
         """One row per occurrence of a ``word``, beside the ``carried`` columns."""
-        return unnest(self.with_words(rows), "words", "word", *carried)
+        return self._without_stop_words(unnest(rows, self.pieces(), "word", *carried))
 
     def distinct_words(self, rows: DataFrame, *carried: Column | str) -> DataFrame:
         """One row per text and different ``word`` in it, beside the ``carried`` columns."""
-        return unnest(self.with_words(rows), F.array_distinct("words"), "word", *carried)
+        distinct = F.array_distinct(self.pieces())
+        return self._without_stop_words(unnest(rows, distinct, "word", *carried))
+
+    def counted_words(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Like ``distinct_words``, with each ``cnt`` in the text, read off its sorted words."""
+        run_ends = "transform(sorted, (word, at) -> IF(word <=> get(sorted, at + 1), -1, at))"
+        runs = (
+            rows.select(*carried, F.sort_array(self.pieces()).alias("sorted"))
+            .selectExpr("*", f"array_remove({run_ends}, -1) AS ends")
+            .selectExpr("*", "posexplode_outer(ends) AS (run, end)")
+            .where("end IS NOT NULL")
+        )
+        length = "bigint(end - coalesce(get(ends, run - 1), -1)) AS cnt"
+        return self._without_stop_words(runs.selectExpr(*carried, "sorted[end] AS word", length))
+
+    def _without_stop_words(self, words: DataFrame) -> DataFrame:
+        if self._long_stop_list is not None:
+            return remove_stopwords(words, self._long_stop_list)
+        return words.where(~F.col("word").isin(self._inline_stop_words))
 
     def _with_words_by_join(self, rows: DataFrame) -> DataFrame:
         texts = rows.select(self.text_col).distinct()
         pieces = texts.select("*", F.posexplode(self.pieces()).alias("pos", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-        kept = remove_stopwords(pieces, self._long_stop_list)
+        kept = self._without_stop_words(pieces)
         words = kept.groupBy(self.text_col).agg(in_order.alias("words"))
         return split_join(rows, words, self.text_col, "left").withColumn("words", or_empty("words"))
 
 
 def document_word_counts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Count each word's occurrences and the texts that hold it: (word, cnt, doc_cnt).
-
-    Every text emits all its words and then its distinct words, so one shuffle of partial counts
-    serves both columns, and no (text, word) pair is ever shuffled.
-    """
-    lists = F.posexplode(F.array("words", F.array_distinct("words"))).alias("is_distinct", "listed")
-    words = unnest(tokenizer.with_words(documents).select(lists), "listed", "word", "is_distinct")
-    return words.groupBy("word").agg(
-        F.sum(1 - F.col("is_distinct")).alias("cnt"), F.sum("is_distinct").alias("doc_cnt")
-    )
+    """Count each word's occurrences and the texts that hold it: (word, cnt, doc_cnt)."""
+    by_word = tokenizer.counted_words(documents).groupBy("word")
+    return by_word.agg(F.sum("cnt").alias("cnt"), F.count("*").alias("doc_cnt"))
 
 
 def audit_stop_list(titles: DataFrame, stopwords: DataFrame, delimiters: str) -> DataFrame:

@@ -35,7 +35,7 @@ DOCUMENT_WORD_COUNT_SQL = rf"""
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of long, multi-line texts, and the documents that hold each."""
-    documents = Collection(spark, data_dir).texts("documents")
+    documents = Collection(spark, data_dir).documents()
     tokenizer = words.Tokenizer(PROSE_DELIMITERS, PROSE_STOP_WORDS, text_col="text")
     return words.document_word_counts(documents, tokenizer)
 

@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.folders import file_size
 from linkloom.operators.leagues import listed_pages
 from linkloom.operators.parsing import parse_adjacency
 from linkloom.operators.words import Tokenizer, delimiter_set
+from linkloom.sources.readers import spread_small_input
 from linkloom.sources.writers import write_keys
 from linkloom.workspace import materialize, scratch_path
 
 MAIN_LEAGUE = "main"
-_SMALLEST_SPLIT_MEGABYTES = 4
 
 SCHEMAS = {
     "titles": "page_id long, title string, edition string, created_at timestamp, topic string",
@@ -41,23 +40,16 @@ class Collection:
 
     def table(self, name: str) -> DataFrame:
         """Read one table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def texts(self, name: str) -> DataFrame:
-        """Read a table that is about to be tokenized, which costs far more than reading it.
-
-        If it is too small for Spark to give every core a split, it is spread over the cores.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores:
-            megabytes = file_size(self.spark, self._path(name)) / 2**20
-            if 1 < megabytes < cores * _SMALLEST_SPLIT_MEGABYTES:
-                return rows.repartition(cores, rows.columns[0])
-        return rows
+        path = posixpath.join(self.folder, f"{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def titles(self) -> DataFrame:
         """One row per listed page, ready to be tokenized."""
-        return self.texts("titles")
+        return spread_small_input(self.table("titles"))
+
+    def documents(self) -> DataFrame:
+        """Long texts of several lines, ready to be tokenized."""
+        return spread_small_input(self.table("documents"))
 
     def stored_crawl(self) -> DataFrame:
         """The earlier, typed crawl: (page_id, links), possibly with several rows for a page."""
@@ -113,9 +105,6 @@ class Collection:
         self.table(table).write.partitionBy("run_name").text(path)
         return path
 
-    def _path(self, name: str) -> str:
-        return posixpath.join(self.folder, f"{name}.parquet")
-
     def _export(self, lines: DataFrame) -> str:
         path = scratch_path(self.spark, "export")
         write_keys(lines, path)

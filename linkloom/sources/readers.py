@@ -15,12 +15,27 @@ from pyspark.sql import functions as F
 from linkloom.operators.leagues import listed_pages
 from linkloom.operators.parsing import KeyType, ParsedLines, parse_adjacency, parse_counts
 from linkloom.operators.words import delimiter_set
+from linkloom.workspace import materialize
 
+# Spark makes no split under 4 MB, so below this at least half of the cores would be idle.
+_MEGABYTES_PER_CORE = 2
 # How Spark names the folders of a table that it divides by run, and that of an empty run name.
 _RUN_FOLDER_PREFIX = "run_name="
 _UNNAMED_RUN_FOLDER = f"{_RUN_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
 
 
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Give all cores a share of files that are too small for Spark to split that finely.
+
+    That pays off ahead of tokenizing, which costs far more than the shuffle. Larger input, and
+    input too tiny to matter, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    megabytes = scan.stats().sizeInBytes() / 2**20
+    return rows.repartition(cores) if 1 < megabytes < cores * _MEGABYTES_PER_CORE else rows
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (text) per line. Lines end at LF, CR or CRLF."""
     return spark.read.text(path).select(F.col("value").alias("text"))
@@ -40,10 +55,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     added up into the number that each split starts at.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        *(f"_metadata.{name}" for name in split),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    # Stored, because a second scan might be split differently if executors come or go.
+    lines = materialize(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")

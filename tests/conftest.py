@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from linkloom import build_session, workspace
-from linkloom.operators.skew import HOT_ROWS_SETTING
 from tests import made_up
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +45,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: keys are hot and nothing is broadcast."""
-    with settings(spark, {HOT_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.operators.skew import HOT_ROWS_SETTING
 from linkloom.plans import analyses
 from linkloom.sources.collection import SCHEMAS
 
+# Small inputs then take the paths of large ones: keys are hot and nothing is broadcast.
+AS_IF_LARGE = {HOT_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 ANALYSES = analyses()
 STATEMENTS = {
     name: statement

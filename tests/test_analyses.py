@@ -1,30 +1,54 @@
 """Every analysis against its DuckDB statement, on sample, awkward and empty collections."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import ANALYSES, STATEMENTS, assert_same_table, query_duckdb
+from tests.support import (
+    ANALYSES,
+    AS_IF_LARGE,
+    STATEMENTS,
+    assert_same_table,
+    query_duckdb,
+    settings,
+)
 
+SESSION_SETTINGS = {
+    "sample": {"spark.sql.ansi.enabled": False},
+    "awkward": AS_IF_LARGE,
+    "empty": {},
+}
 
-def check(spark, name, data_dir):
-    result = ANALYSES[name](spark, data_dir).toArrow()
-    assert_same_table(result, query_duckdb(data_dir, STATEMENTS[name]))
-    return result
 
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_collection(spark, data_root, name):
-    assert check(spark, name, str(data_root / "sf0.001")).num_rows
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected cases several at a time, since one alone leaves most cores idle."""
+
+    def run(collection, name):
+        session = spark.newSession()
+        with settings(session, SESSION_SETTINGS[collection]):
+            return ANALYSES[name](session, folders[collection]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["collection"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir).num_rows
+@pytest.mark.parametrize("collection", SESSION_SETTINGS)
+def test_result_equals_that_of_the_statement(results, folders, collection, name):
+    result = results[collection, name].result()
+    assert_same_table(result, query_duckdb(folders[collection], STATEMENTS[name]))
+    assert result.num_rows or collection == "empty"
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_dir)
-    else:
-        assert ANALYSES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in ANALYSES if name not in STATEMENTS])
+@pytest.mark.parametrize("collection", ["empty"])
+def test_no_input_gives_no_rows(results, collection, name):
+    assert results[collection, name].result().num_rows == 0

@@ -119,7 +119,9 @@ def test_a_page_that_links_to_nearly_all_gets_all_the_rest(spark):
 
 def test_themes_are_the_planted_ones(themed_titles):
     themes = discover_themes(themed_titles, Tokenizer(" "), themes=2, leading_words=5)
-    letters = {theme: {word[0] for word in words} for theme, words in tuples(themes.words)}
+    leading_words = by_key(themes.words)
+    assert leading_words.pop(0) == ("echo", "alone")
+    letters = {theme: {word[0] for word in words} for theme, words in leading_words.items()}
     assert sorted(map(sorted, letters.values())) == [["a"], ["b"]]
     mixes = defaultdict(dict)
     for page, theme, share, _ in tuples(themes.described_mixes()):

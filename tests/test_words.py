@@ -72,9 +72,13 @@ def test_tokens_keep_their_row_and_position(spark):
     assert tuples(tokenize(titles, "text", ",")) == [(1, 1, "A"), (1, 2, "b")]
 
 
-def test_a_stop_list_too_long_to_inline_gives_the_same_words(spark, corpus, monkeypatch):
+@pytest.mark.parametrize(
+    "view", [Tokenizer.with_words, Tokenizer.occurrences, Tokenizer.counted_words]
+)
+def test_a_stop_list_too_long_to_inline_gives_the_same_words(spark, corpus, monkeypatch, view):
     titles = corpus[0].union(corpus[0])
     stop_list = frame(spark, [(word,) for word in [*STOP_WORDS, "zebra", "a", None]], "stop_words")
-    inlined = bag(Tokenizer(DELIMITERS, stop_list, "text").with_words(titles))
+    inlined = Tokenizer(DELIMITERS, stop_list, "text")
     monkeypatch.setattr(words, "MAX_INLINE_STOP_WORDS", 2)
-    assert bag(Tokenizer(DELIMITERS, stop_list, "text").with_words(titles)) == inlined
+    joined = Tokenizer(DELIMITERS, stop_list, "text")
+    assert bag(view(joined, titles)) == bag(view(inlined, titles))
