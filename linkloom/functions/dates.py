@@ -1,7 +1,7 @@
 """UTC days, months and time slots. None of them looks at the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def within_days(time_col: str, first: date, last: date) -> Column:
+    """Whether an instant is on a UTC day from ``first`` to ``last``, as a filter for the scan."""
+    start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(days=1)))
+    return (F.col(time_col) >= start) & (F.col(time_col) < end)
+
+
 def is_among(day_col: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of ``days``. Unlike ``isin``, it is quick to build."""
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import or_empty
-from linkloom.functions.dates import utc_day
+from linkloom.functions.dates import within_days
 from linkloom.functions.integers import wide_sum
 from linkloom.operators.crawls import newest_lists
 from linkloom.operators.events import days_of, invalid_events, last_edits, stored_as_edits, to_edits
@@ -141,7 +141,7 @@ class LinkStore:
         step = max(1, math.ceil(len(days) / merges))
         for start in range(0, len(days), step):
             first, last = days[start], days[: start + step][-1]
-            self.apply(events.where(utc_day("arrived_at").between(first, last)), f"{first}_{last}")
+            self.apply(events.where(within_days("arrived_at", first, last)), f"{first}_{last}")
 
     def links(self) -> DataFrame:
         """The present links (src, dst, added_at); ``added_at`` is null for one never edited."""
