@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.links import neighbour_counts, neighbour_pairs, with_end_values
-from linkloom.graph.messaging import Router, until_stable
+from linkloom.graph.messaging import settle
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways, stack
 from linkloom.operators.skew import fan_out, split_join
@@ -69,11 +69,8 @@ def _raise_floors(links: DataFrame, width: int, radix: int) -> DataFrame:
         f"{rungs[-1]} AS previous",
         *(f"count AS support_{r}" for r in rungs),
     )
-    with Router(links.where("src_floor = dst_floor").select("src", "dst")) as router:
-        settled = until_stable(
-            step_down(start),
-            lambda state: step_down(router.exchange(state).groupBy("page_id").agg(*merged)),
-        )
+    same_ladder = links.where("src_floor = dst_floor").select("src", "dst")
+    settled = settle(same_ladder, step_down(start), lambda rows: step_down(rows.agg(*merged)))
     return settled.selectExpr("page_id", f"floor + rung * {width}L AS floor")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.links import name_groups, neighbour_pairs, undirected, with_end_values
-from linkloom.graph.messaging import Router, until_stable
+from linkloom.graph.messaging import settle
 from linkloom.operators.degrees import all_pages, distinct_links
 from linkloom.operators.ranking import top_n
 from linkloom.operators.reshaping import both_ways, stack
@@ -52,7 +52,7 @@ def _through_pages(links: DataFrame) -> DataFrame:
     return ends.groupBy("page_id").agg(routes.alias("routes")).where("routes > 0")
 
 
-def _spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def _spread_labels(links: DataFrame, seeds: DataFrame, is_final: str = "false") -> DataFrame:
     """For each page, the lowest label of a seed ``upstream`` of it and of one ``downstream``.
 
     A seed's label is the hash of its id, which no other BIGINT shares. Both directions travel in
@@ -79,11 +79,12 @@ def _spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
         "xxhash64(page_id) AS downstream",
         "true AS is_active",
     )
-    with Router(routes) as router:
-        labels = until_stable(
-            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
-        )
-    return labels.drop("is_active")
+    return settle(routes, start, lambda rows: rows.agg(*merged), is_final)
+
+
+def _search_both_ways(links: DataFrame, seed: DataFrame) -> DataFrame:
+    """Spread a single label. No lower one can come, so a page that has it on both sides is done."""
+    return _spread_labels(links, seed, is_final="upstream = downstream")
 
 
 def _is_settled() -> Column:
@@ -108,7 +109,7 @@ def strong_components_and_bow_tie(adjacency: DataFrame) -> DataFrame:
     """
     links = materialize(distinct_links(adjacency))
     through = materialize(_through_pages(links))
-    first_reach = reach = _spread_labels(links, top_n(through, "routes", "page_id", 1))
+    first_reach = reach = _search_both_ways(links, top_n(through, "routes", "page_id", 1))
     remaining, found = links, []
     while True:
         found.append(reach.where(_is_settled()).select("page_id", F.col("upstream").alias("label")))
@@ -124,7 +125,7 @@ def strong_components_and_bow_tie(adjacency: DataFrame) -> DataFrame:
     )
     is_core_page = F.col("page_id") == F.lit(core_id)
     if found[0].where(is_core_page).isEmpty():
-        first_reach = _spread_labels(links, components.where(is_core_page))
+        first_reach = _search_both_ways(links, components.where(is_core_page))
     bow_tie = (
         F.when(_is_settled(), "core")
         .when(F.col("downstream").isNotNull(), "in")

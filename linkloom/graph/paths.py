@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.sketches import distinct_estimate
-from linkloom.graph.messaging import Router, until_stable
+from linkloom.graph.messaging import Router, settle
 from linkloom.operators.degrees import all_pages, count_in_links, distinct_links, link_edges
 from linkloom.operators.leagues import restrict_to_league
 from linkloom.workspace import materialize
@@ -26,11 +26,9 @@ def distances_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
         ),
         F.expr("NOT bool_or(is_own) AS is_active"),
     ]
-    with Router(distinct_links(adjacency)) as router:
-        reached = until_stable(
-            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
-        )
-    return pages.join(reached.drop("is_active"), "page_id", "left")
+    links = distinct_links(adjacency)
+    reached = settle(links, start, lambda rows: rows.agg(*merged), is_final="distance IS NOT NULL")
+    return pages.join(reached, "page_id", "left")
 
 
 def peel_orphans(adjacency: DataFrame) -> DataFrame:
@@ -48,10 +46,7 @@ def peel_orphans(adjacency: DataFrame) -> DataFrame:
         ((remaining == 0) & ~F.bool_and("is_own")).alias("is_active"),
     ]
     links = link_edges(adjacency).groupBy("src", "dst").agg(F.count("*").alias("copies"))
-    with Router(links) as router:
-        peeled = until_stable(
-            start, lambda state: router.exchange(state).groupBy("page_id").agg(*merged)
-        )
+    peeled = settle(links, start, lambda rows: rows.agg(*merged))
     return peeled.where("in_degree = 0").select("page_id", "round_no")
 
 

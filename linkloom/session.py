@@ -13,7 +13,10 @@ RECOMMENDED_SETTINGS = {
     # Splitting the partition of a hub page is worth an extra exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of each expression triples the time to build a plan.
+    # Iterations and stream batches repeat their plans, and can then reuse the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,6 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from linkloom.graph import messaging
 from linkloom.graph.betweenness import estimate_betweenness
 from linkloom.graph.cocitation import most_co_cited
 from linkloom.graph.cohesion import core_numbers
@@ -102,6 +103,14 @@ def test_distances(small, league):
     assert by_key(distances_from(adjacency, league)) == graph.nearest_members(LEAGUE)
 
 
+def test_searches_go_on_along_a_chain_once_the_body_is_set_aside(spark, league, monkeypatch):
+    monkeypatch.setattr(messaging, "MIN_SAVES_PER_LAYOUT", 1)
+    detour = [(5, [400]), *((page, [page + 1]) for page in range(400, 410)), (410, [5])]
+    adjacency, graph = frame(spark, AWKWARD + detour, "page_links"), Graph(AWKWARD + detour)
+    assert by_key(distances_from(adjacency, league)) == graph.nearest_members(LEAGUE)
+    assert by_key(strong_components_and_bow_tie(adjacency)) == graph.strong_components()
+
+
 def test_orphan_cascade(small):
     adjacency, graph = small
     assert by_key(peel_orphans(adjacency)) == graph.orphan_waves()
