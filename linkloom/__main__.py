@@ -95,10 +95,13 @@ def _analyze(arguments: argparse.Namespace) -> int:
 
 
 def _list(arguments: argparse.Namespace) -> int:
+    lines = []
     for heading, functions in (("Jobs", JOBS), ("Analyses", analyses())):
-        print(f"{heading}:")
+        lines.append(f"{heading}:\n")
         for name, function in functions.items():
-            print(f"  {name:<26}{inspect.getdoc(function).splitlines()[0]}")
+            purpose = inspect.getdoc(function).splitlines()[0].replace("``", "")
+            lines.append(f"  {name:<26}{purpose}\n")
+    sys.stdout.write("".join(lines))
     return 0
 
 

@@ -91,6 +91,6 @@ def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
         while widths[0] * radix + radix - 1 <= math.isqrt(2 * pair_count):
             widths.insert(0, widths[0] * radix)
         for width in widths:
-            dense = _raise_floors(with_end_values(links, dense), width, radix)
+            dense = _raise_floors(materialize(with_end_values(links, dense)), width, radix)
     core_number = F.coalesce(F.max("floor"), F.lit(0)).alias("core_number")
     return stack([all_pages(adjacency), floors, dense]).groupBy("page_id").agg(core_number)

@@ -50,7 +50,7 @@ def _local_moves(
     """Start with each node (page_id, volume) alone, and add its ``label`` after the sweeps."""
     links = split_join(both_ways(pairs, "src", "dst"), nodes.toDF("dst", "volume"), "dst")
     state = nodes.withColumn("label", F.col("page_id"))
-    with Router(links) as router:
+    with Router(materialize(links)) as router:
         for draw in range(sweeps):
             previous, state = state, materialize(_sweep(router, state, total_volume, draw))
             discard(previous)

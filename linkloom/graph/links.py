@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import link_edges
-from linkloom.operators.reshaping import both_ways
 from linkloom.operators.skew import split_join
 from linkloom.workspace import materialize
 
@@ -37,15 +36,14 @@ def neighbour_counts(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("page_id").agg(F.count("*").alias("degree"))
 
 
-def normalized_links(adjacency: DataFrame) -> DataFrame:
-    """Links both ways between neighbours, with a ``weight`` that falls with their degrees.
+def weighted_pairs(adjacency: DataFrame) -> DataFrame:
+    """The ``neighbour_pairs``, each with a ``weight`` that falls with the degrees of its pages.
 
     That keeps hubs from drowning out what the other neighbours have to say.
     """
     pairs = materialize(neighbour_pairs(adjacency))
     sized = with_end_values(pairs, materialize(neighbour_counts(pairs)))
-    weighted = sized.selectExpr("src", "dst", "1 / sqrt(src_degree) / sqrt(dst_degree) AS weight")
-    return both_ways(weighted, "src", "dst")
+    return sized.selectExpr("src", "dst", "1 / sqrt(src_degree) / sqrt(dst_degree) AS weight")
 
 
 def name_groups(pages: DataFrame, labels: DataFrame, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def distances_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
         ),
         F.expr("NOT bool_or(is_own) AS is_active"),
     ]
-    links = distinct_links(adjacency)
+    links = materialize(distinct_links(adjacency))
     reached = settle(links, start, lambda rows: rows.agg(*merged), is_final="distance IS NOT NULL")
     return pages.join(reached, "page_id", "left")
 
@@ -46,7 +46,7 @@ def peel_orphans(adjacency: DataFrame) -> DataFrame:
         ((remaining == 0) & ~F.bool_and("is_own")).alias("is_active"),
     ]
     links = link_edges(adjacency).groupBy("src", "dst").agg(F.count("*").alias("copies"))
-    peeled = settle(links, start, lambda rows: rows.agg(*merged))
+    peeled = settle(materialize(links), start, lambda rows: rows.agg(*merged))
     return peeled.where("in_degree = 0").select("page_id", "round_no")
 
 
@@ -59,7 +59,7 @@ def estimate_reach(adjacency: DataFrame, hops: int = 3, lg_registers: int = 9) -
     if hops < 1:
         raise ValueError("hops must be at least 1")
     loops = all_pages(adjacency).selectExpr("page_id AS src", "page_id AS dst")
-    with Router(distinct_links(adjacency).unionByName(loops)) as router:
+    with Router(materialize(distinct_links(adjacency).unionByName(loops))) as router:
         linkers = F.hll_sketch_agg("src", lg_registers).alias("sketch")
         sketches = router.links.groupBy(F.col("dst").alias("page_id")).agg(linkers)
         for _ in range(hops - 1):

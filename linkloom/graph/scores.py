@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.graph.messaging import STEPS_PER_SAVE, Router
 from linkloom.operators.degrees import all_pages, distinct_links
 from linkloom.operators.reshaping import stack
-from linkloom.workspace import measure
+from linkloom.workspace import materialize, measure
 
 
 def _restart_weights(masses: Sequence[float]) -> list[float]:
@@ -44,7 +44,7 @@ def page_rank_scores(
     if league is not None:
         start = pages.join(start, "page_id", "left").fillna({"walk_0": 0.0})
 
-    with Router(distinct_links(adjacency)) as router:
+    with Router(materialize(distinct_links(adjacency))) as router:
         shares = router.links.groupBy("src").agg((damping / F.count("*")).alias("share"))
         start = start.join(shares.toDF("page_id", "share"), "page_id", "left")
         state, home_count = measure(start, F.sum("walk_0"))
@@ -86,7 +86,7 @@ def hub_and_authority_scores(adjacency: DataFrame, iterations: int = 10) -> Data
     pages = all_pages(adjacency)
     scores, saved = pages.withColumn("score", F.lit(1.0)), []
     with (
-        Router(distinct_links(adjacency)) as forward,
+        Router(materialize(distinct_links(adjacency))) as forward,
         Router(forward.links.toDF("dst", "src")) as backward,
     ):
         for step, router in enumerate([forward, backward] * iterations, 1):

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import normalized_links
+from linkloom.graph.links import weighted_pairs
 from linkloom.graph.messaging import Router
 from linkloom.operators.degrees import all_pages
+from linkloom.operators.reshaping import both_ways
 from linkloom.operators.skew import split_join
 from linkloom.workspace import materialize
 
@@ -17,10 +18,10 @@ def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> D
     neighbours, and stays undecided (null) if no labelled page is within ``hops`` links.
     """
     seeds = labelled.select("page_id", "topic", F.lit(1.0).alias("score"))
-    links = normalized_links(adjacency)
+    links = both_ways(weighted_pairs(adjacency), "src", "dst")
     to_unlabelled = split_join(links, seeds.selectExpr("page_id AS dst"), "dst", "left_anti")
     inferred = seeds.limit(0)
-    with Router(to_unlabelled) as router:
+    with Router(materialize(to_unlabelled)) as router:
         for _ in range(hops):
             heard = router.send(seeds.unionByName(inferred)).groupBy("page_id", "topic")
             inferred = heard.agg(F.expr("sum(score * weight) AS score"))

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -92,6 +93,12 @@ def test_the_graph_can_be_read_as_of_any_time(spark):
     assert states == [[(1, 2)], [], [(1, 3)]]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_only_they_are_freed(spark, tmp_path):
     stored, total = workspace.measure(spark.range(5), F.sum("id"))
     files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
