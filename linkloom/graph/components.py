@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import name_groups, neighbour_pairs, undirected, with_end_values
+from linkloom.graph.links import name_groups, undirected, with_end_values
 from linkloom.graph.messaging import settle
-from linkloom.operators.degrees import all_pages, distinct_links
+from linkloom.operators.degrees import all_pages, distinct_links, link_edges
 from linkloom.operators.ranking import top_n
 from linkloom.operators.reshaping import both_ways, stack
 from linkloom.operators.skew import split_join
@@ -21,14 +21,15 @@ def _choose_leaders(pairs: DataFrame) -> DataFrame:
     return options.groupBy("page_id").agg(leader.alias("label"))
 
 
-def weak_components(adjacency: DataFrame) -> DataFrame:
-    """(page_id, component_id, component_size), with links taken in both directions.
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table (page_id, label) for the ends of ``links``; connected pages share a label.
 
     This is randomised contraction: every page merges into its neighbour with the lowest hash.
     Unlike ids, hashes do not run in order along a chain, so the number of passes is logarithmic
-    however long the chains are, and each pass is cheaper than the one before.
+    however long the chains are, and each pass is cheaper than the one before. A label is the id
+    of some page of the component.
     """
-    pairs, pair_count = measure(neighbour_pairs(adjacency), F.count("*"))
+    pairs, pair_count = measure(undirected(links).distinct(), F.count("*"))
     contractions = []
     while pair_count or not contractions:
         leaders = materialize(_choose_leaders(pairs))
@@ -38,11 +39,18 @@ def weak_components(adjacency: DataFrame) -> DataFrame:
         pairs, pair_count = measure(undirected(between).distinct(), F.count("*"))
         discard(previous)
 
-    labels = contractions.pop()
-    for leaders in reversed(contractions):
+    labels = contractions[-1]
+    for leaders in reversed(contractions[:-1]):
         joined = split_join(leaders, labels.toDF("label", "final"), "label", "left")
         labels = joined.select("page_id", F.coalesce("final", "label").alias("label"))
-    return name_groups(all_pages(adjacency), materialize(labels), "component")
+    labels = materialize(labels)
+    discard(pairs, *contractions)
+    return labels
+
+
+def weak_components(adjacency: DataFrame) -> DataFrame:
+    """(page_id, component_id, component_size), with links taken in both directions."""
+    return name_groups(all_pages(adjacency), component_labels(link_edges(adjacency)), "component")
 
 
 def _through_pages(links: DataFrame) -> DataFrame:

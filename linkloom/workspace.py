@@ -44,23 +44,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return a DataFrame that reads the stored result."""
     spark = rows.sparkSession
     folder = _new_folder(spark, "table")
     # Without dictionaries the write is faster and file sizes stay close to sizes in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    writer = rows.write.option("parquet.enable.dictionary", "false")
+    writer.parquet(folder.path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _table_folders[stored] = folder
     return stored
 
 
-def measure(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+def measure(
+    rows: DataFrame, *aggregates: Column, compression: str | None = None
+) -> tuple[Any, ...]:
     """Materialize ``rows``; return them followed by aggregates taken in the same pass."""
     observation = Observation()
     named = {f"total_{index}": aggregate for index, aggregate in enumerate(aggregates)}
     observed = rows.observe(observation, *(total.alias(name) for name, total in named.items()))
-    stored = materialize(observed)
+    stored = materialize(observed, compression)
     totals = observation.get
     return stored, *(totals[name] for name in named)
 
