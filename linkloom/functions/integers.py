@@ -42,9 +42,15 @@ def floor_quotient(dividend: Column, divisor: Column | int) -> Column:
     return quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
 
 
+def checked_bigint(value: Column) -> Column:
+    """A whole decimal as BIGINT. One that does not fit fails the job instead of wrapping around."""
+    failure = F.raise_error(F.format_string("%s does not fit BIGINT", value.cast("string")))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("long"), failure))
+
+
 def wide_sum(value: Column) -> Column:
     """A BIGINT sum whose partial sums cannot overflow, whatever order the rows come in."""
-    return F.sum(value.cast("decimal(19,0)")).cast("long")
+    return checked_bigint(F.sum(value.cast("decimal(19,0)")))
 
 
 def sum_where(condition: Column, value: Column | str) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.integers import floor_quotient, quotient, wide_sum
+from linkloom.functions.integers import checked_bigint, floor_quotient, quotient, wide_sum
 from linkloom.operators.ranking import top_n_per_group
 
 # The labels of a statistics report, in the order of its lines.
@@ -46,27 +46,30 @@ def _summarize(kept: DataFrame, groups: Sequence[str], count_col: str, n: Column
     )
 
 
-def _as_integers(summary: DataFrame, *groups: str) -> DataFrame:
-    return summary.select(*groups, *(F.col(label).cast("long") for label in STATISTICS))
-
-
 def _largest(counts: DataFrame, count_col: str, n: int) -> DataFrame:
     return counts.select(count_col).orderBy(F.desc(count_col)).limit(max(n, 0))
 
 
 def top_n_statistics(counts: DataFrame, n: int = 10, count_col: str = "cnt") -> DataFrame:
-    """One row (Mean, Sum, Min, Max, Var); none without counts or with ``n`` below 1."""
+    """One row (Mean, Sum, Min, Max, Var); none without counts or with ``n`` below 1.
+
+    ``Var`` is a 38-digit decimal, since it outgrows BIGINT once counts are in the billions.
+    """
     kept = _largest(counts, count_col, n)
-    return _as_integers(_summarize(kept, [], count_col, F.lit(max(n, 1)).cast("long")))
+    return _summarize(kept, [], count_col, F.lit(max(n, 1)).cast("long")).select(*STATISTICS)
 
 
 def top_statistics_by_size(counts: DataFrame, sizes: Sequence[int], count_col: str) -> DataFrame:
-    """One row (n, Mean, Sum, Min, Max, Var) for each size, all from a single top list."""
+    """One row (n, Mean, Sum, Min, Max, Var) for each size, all from a single top list.
+
+    All are BIGINT, and a variance that does not fit fails the job.
+    """
     place = F.row_number().over(Window.orderBy(F.desc(count_col)))
     size = F.explode(F.lit(sorted(set(sizes))).cast("array<long>"))
     longest = _largest(counts, count_col, max(sizes)).withColumn("place", place)
     kept = longest.withColumn("n", size).where("place <= n")
-    return _as_integers(_summarize(kept, ["n"], count_col, F.col("n")), "n")
+    summary = _summarize(kept, ["n"], count_col, F.col("n")).select("n", *STATISTICS)
+    return summary.withColumn("Var", checked_bigint(F.col("Var")))
 
 
 def top_statistics_per_group(
