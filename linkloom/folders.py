@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -40,6 +41,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def fixed_depth(spark: SparkSession, pattern: str) -> int:
+    """The number of names that lead from the root to a path, or to a glob's first wildcard."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", pattern)
+    file_system, location = _resolve(spark, fixed or ".")
+    return file_system.makeQualified(location).depth()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, if they are missing."""
     file_system, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -93,14 +94,15 @@ def run_series(spark: SparkSession, requests: Sequence[JobRequest]) -> Iterator[
     """Run the jobs whose folders are not complete yet, yielding each outcome as it is known.
 
     A failed job does not hold up the rest. An unfinished folder that is in the way is kept under
-    another name.
+    a hidden name, which readers of the parent folder skip.
     """
     for request in requests:
         if folders.is_complete(spark, request.output):
             yield JobOutcome(request.name, "kept")
             continue
         if folders.exists(spark, request.output):
-            aside = f"{request.output.rstrip('/')}.unfinished-{uuid.uuid4().hex[:8]}"
+            parent, name = posixpath.split(request.output.rstrip("/"))
+            aside = posixpath.join(parent, f"_{name}.unfinished-{uuid.uuid4().hex[:8]}")
             logger.warning("keeping the unfinished folder %s as %s", request.output, aside)
             folders.move(spark, request.output, aside)
         yield run_job(spark, request)

@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.folders import fixed_depth
 from linkloom.operators.leagues import listed_pages
 from linkloom.operators.parsing import KeyType, ParsedLines, parse_adjacency, parse_counts
 from linkloom.operators.words import delimiter_set
@@ -22,6 +23,8 @@ _MEGABYTES_PER_CORE = 2
 # How Spark names the folders of a table that it divides by run, and that of an empty run name.
 _RUN_FOLDER_PREFIX = "run_name="
 _UNNAMED_RUN_FOLDER = f"{_RUN_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
+# What stopped jobs leave behind: drafts, and unfinished folders that were set aside.
+_LEFTOVER = r"(/_draft-[^/]*-[0-9a-f]{32}|\.unfinished-[0-9a-f]+)/"
 
 
 def spread_small_input(rows: DataFrame) -> DataFrame:
@@ -105,14 +108,18 @@ def read_count_runs(
 ) -> DataFrame:
     """Read the count folders below ``path`` as distinct entries (run_name, key, cnt).
 
-    A run's folder is called either ``<name>`` or ``run_name=<name>``.
+    A run is named by its folder's path below ``path``, such as ``jan/out``, without any leading
+    ``run_name=``. Files right in ``path`` are the run ``.``. Leftovers of stopped jobs are skipped.
     """
     lines = with_file_names(spark.read.option("recursiveFileLookup", "true").text(path))
-    entries = accept(parse_counts(lines, key_type), quarantine)
-    folder = _percent_decoded(F.substring_index(F.substring_index("file", "/", -2), "/", 1))
+    above = rf"\A[^/]*+(?://[^/]*)?+(?:/[^/]*+){{{fixed_depth(spark, path)}}}"
+    finished = lines.where(~F.col("file").rlike(f"{above}.*{_LEFTOVER}"))
+    entries = accept(parse_counts(finished, key_type), quarantine)
+    folder = _percent_decoded(F.regexp_extract("file", f"{above}/(.*)/", 1))
     escaped_name = F.substr(folder, F.lit(len(_RUN_FOLDER_PREFIX) + 1))
     run_name = (
-        F.when(folder == _UNNAMED_RUN_FOLDER, "")
+        F.when(folder == "", ".")
+        .when(folder == _UNNAMED_RUN_FOLDER, "")
         .when(folder.startswith(_RUN_FOLDER_PREFIX), _percent_decoded(escaped_name))
         .otherwise(folder)
     )
