@@ -52,9 +52,9 @@ class WordCountStore:
 
     def load_saved(self, saved_lines: DataFrame, delivery: str = INITIAL_LOAD) -> None:
         """Take in rows (run_name, line). Equal entries of a run count once; words stay verbatim."""
-        parsed = parse_counts(saved_lines)
-        self.quarantine.append(parsed.rejects(), delivery)
-        entries = parsed.valid().distinct().groupBy(F.col("key").alias("word"))
+        valid, rejects = parse_counts(saved_lines).sorted_out()
+        self.quarantine.append(rejects, delivery)
+        entries = valid.distinct().groupBy(F.col("key").alias("word"))
         self._increase("saved_cnt", entries.agg(wide_sum(F.col("cnt"))), delivery)
 
     def add_titles(self, titles: DataFrame, tokenizer: Tokenizer, delivery: str) -> None:
@@ -89,9 +89,9 @@ class GraphStore:
 
     def merge_crawl(self, link_lines: DataFrame, delivery: str) -> None:
         """Give each fetched page the list of its newest valid line, even if that is empty."""
-        parsed = parse_adjacency(link_lines)
-        self.quarantine.append(parsed.rejects(), delivery)
-        stored, crawl = self.graph.read(), parsed.valid()
+        crawl, rejects = parse_adjacency(link_lines).sorted_out()
+        self.quarantine.append(rejects, delivery)
+        stored = self.graph.read()
         known = stored.select("page_id", F.lit("replaced").alias("outcome")).distinct()
         fetched = newest_lists(crawl).join(known, "page_id", "left").fillna({"outcome": "inserted"})
         unfetched = split_join(stored, crawl.select("page_id").distinct(), "page_id", "left_anti")

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import or_empty
 from linkloom.operators.degrees import link_weights
-from linkloom.operators.reshaping import unnest
 from linkloom.operators.skew import split_join
+from linkloom.workspace import materialize
 
 
 def newest_lists(crawl: DataFrame) -> DataFrame:
@@ -23,11 +24,17 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The links ``added`` or ``removed`` by the pages that the new crawl fetched."""
-    links = unnest(_side_by_side(old, new), "links", "dst", F.col("page_id").alias("src"), "is_new")
+    # A null target marks a page as fetched, so that one pass over each crawl is enough.
+    listed = F.array_compact(or_empty("links"))
+    targets = F.when(F.col("is_new"), F.array_append(listed, F.lit(None).cast("long")))
+    links = _side_by_side(old, new).select(
+        F.col("page_id").alias("src"), F.explode(targets.otherwise(listed)).alias("dst"), "is_new"
+    )
     kind = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "removed")
-    changed = links.groupBy("src", "dst").agg(kind.alias("change_kind")).dropna()
-    fetched = new.select(F.col("page_id").alias("src")).distinct()
-    return split_join(changed, fetched, "src", "left_semi")
+    compared = links.groupBy("src", "dst").agg(kind.alias("change_kind"))
+    changed = materialize(compared.dropna(subset="change_kind"))
+    fetched = changed.where("dst IS NULL").select("src")
+    return split_join(changed.dropna(), fetched, "src", "left_semi")
 
 
 def compare_degrees(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.integers import BIGINT_PATTERN, strict_integer
+from linkloom.workspace import materialize
 
 KeyType = Literal["string", "long"]
 
@@ -49,6 +50,17 @@ class ParsedLines:
         """The malformed lines as they came, each with its ``reason``."""
         return self.lines.where(~self.is_valid).withColumn("reason", self.reason)
 
+    def sorted_out(self) -> tuple[DataFrame, DataFrame]:
+        """``valid`` and ``rejects`` from a single pass over the lines, whose outcome is stored."""
+        is_valid = F.col("_is_valid")
+        fields = {name: F.when(is_valid, field) for name, field in self.fields.items()}
+        raw = {self.text_col: F.col(self.text_col), "reason": self.reason}
+        faults = {name: F.when(~is_valid, value) for name, value in raw.items()}
+        checked = self.lines.withColumn("_is_valid", self.is_valid)
+        stored = materialize(checked.withColumns(fields | faults).drop("_is_valid"))
+        valid = stored.where("reason IS NULL").drop(*faults)
+        return valid, stored.where("reason IS NOT NULL").drop(*fields)
+
     def _fields_where(self, condition: Column) -> DataFrame:
         return self.lines.where(condition).withColumns(dict(self.fields)).drop(self.text_col)
 

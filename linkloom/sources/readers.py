@@ -81,8 +81,9 @@ def accept(parsed: ParsedLines, quarantine: str | None) -> DataFrame:
     if quarantine is None:
         return parsed.strict()
     attempt = f"attempt={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    parsed.rejects().write.parquet(posixpath.join(quarantine, attempt))
-    return parsed.valid()
+    valid, rejects = parsed.sorted_out()
+    rejects.write.parquet(posixpath.join(quarantine, attempt))
+    return valid
 
 
 def read_adjacency(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
