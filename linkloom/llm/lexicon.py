@@ -49,11 +49,13 @@ def strengths(lexicon: Lexicon, terms: np.ndarray) -> np.ndarray:
     return np.where(listed[places] == terms, values[places], 0.0)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _terms_of_distinct_words(texts: pa.Array) -> pa.Array:
+    """Each word of a text counts once, and so a stem counts once for each of its forms."""
     words = Words.of(texts)
     terms = word_and_stem_terms(words.bare_vocabulary())[:, words.codes]
-    sets = [np.unique(own) for own in np.split(terms, np.cumsum(words.lengths)[:-1], axis=1)]
-    return to_lists(np.concatenate(sets), np.array([len(own) for own in sets]))
+    by_text = np.split(terms, np.cumsum(words.lengths)[:-1], axis=1)
+    lists = [own[:, np.unique(own[0], return_index=True)[1]].ravel() for own in by_text]
+    return to_lists(np.concatenate(lists), np.array([len(own) for own in lists]))
 
 
 def _strength(toxic: Column, seen: Column, base_rate: float) -> Column:
@@ -71,8 +73,9 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     of a text that has many near copies, and bounds a lexicon by the size of the sample.
     """
     versions = range(folds + 1)
+    terms = map_texts(_terms_of_distinct_words, "text", "array<long>")
     rows, base_rate = measure(
-        sample.withColumn("terms", map_texts(_distinct_terms, "text", "array<long>")).drop("text"),
+        sample.withColumn("terms", terms).drop("text"),
         (F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2),
     )
     mentions = rows.withColumn("term", F.explode("terms")).drop("terms")
@@ -86,7 +89,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     suspects = materialize(by_version.where(F.col("strength") >= _MIN_STRENGTH))
     found = split_join(mentions.where("label = 1"), suspects, "term").where("fold != version")
     nominated = top_n_per_group(
-        found.withColumn("is_stem", F.expr("term & 1")),
+        found.distinct().withColumn("is_stem", F.expr("term & 1")),
         ["key", "version", "is_stem"],
         ["strength", "term"],
         _NOMINATIONS_PER_TEXT,

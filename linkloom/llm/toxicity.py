@@ -55,7 +55,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     by_word, by_stem = strengths(lexicon, word_and_stem_terms(bare))[:, words.codes]
     either = np.maximum(by_word, by_stem)
     is_second_person = spread(pc.is_in(pc.utf8_lower(bare), pa.array(_SECOND_PERSON, bare.type)))
-    marks = pc.subtract(pc.utf8_length(words.vocabulary), pc.utf8_length(bare))
+    letters = pc.utf8_length(bare)
+    marks = pc.subtract(pc.utf8_length(words.vocabulary), letters)
     return {
         "word_count": words.lengths,
         "word_density": rate(by_word**2),
@@ -66,7 +67,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         "evidence": words.totals(either**2) / np.sqrt(words.lengths + 100),
         "second_person_rate": rate(is_second_person),
         "aimed_density": rate(either * _near(words, is_second_person)),
-        "capitals_rate": rate(spread(pc.utf8_is_upper(bare))),
+        "capitals_rate": rate(spread(pc.and_(pc.utf8_is_upper(bare), pc.greater(letters, 1)))),
         "punctuation_rate": rate(spread(marks)),
         "exclamation_rate": rate(spread(pc.ends_with(words.vocabulary, "!"))),
         "obfuscation_rate": rate(spread(disguised(bare))),
