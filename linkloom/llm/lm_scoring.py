@@ -33,7 +33,9 @@ from linkloom.workspace import measure
 
 # An n-gram's key is its ids side by side. No id is 0, so keys of different orders differ.
 _ID_BITS = 21
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# Unknown words are told apart by the punctuation marks around them: none, one, or more.
+_UNKNOWN_KINDS = 3
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 2 + _UNKNOWN_KINDS
 _MODELS = ("target", "background")
 _CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary"
 _COUNTS = "chunk long, shard long, target array<long>, background array<long>"
@@ -45,9 +47,9 @@ class NgramSettings:
     """Models of n-grams up to ``order``, which is 1, 2 or 3.
 
     The vocabulary is the ``vocabulary_size`` commonest words that the target has ``min_count``
-    times; all others are one unknown word, which is counted and scored like any. Each order is
-    smoothed with ``smoothing`` pseudo-counts from the order below. ``chunk_bytes`` sizes the tasks
-    and never changes the result.
+    times; all others become one of three unknown words, which are counted and scored like any. Each
+    order is smoothed with ``smoothing`` pseudo-counts from the order below. ``chunk_bytes`` sizes
+    the tasks and never changes the result.
     """
 
     order: int = 2
@@ -58,7 +60,7 @@ class NgramSettings:
 
     def __post_init__(self) -> None:
         if not (1 <= self.order <= 3 and self.vocabulary_size + _FIRST_WORD <= 1 << _ID_BITS):
-            raise ValueError("order must be 1, 2 or 3, and the vocabulary under 2**21 - 2 words")
+            raise ValueError("order must be 1, 2 or 3, and the vocabulary under 2**21 - 4 words")
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -82,6 +84,13 @@ def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray
     return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
+def _word_ids(words: Words, known: pa.Array) -> np.ndarray:
+    places = pc.index_in(_word_hashes(words), known).fill_null(-1).to_numpy()
+    marks = np.subtract(*map(pc.utf8_length, (words.vocabulary, words.bare_vocabulary())))
+    unknown = _UNKNOWN + marks.clip(max=_UNKNOWN_KINDS - 1)
+    return np.where(places < 0, unknown, _FIRST_WORD + places).astype(np.int32)[words.codes]
+
+
 def _encode(rows: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFrame:
     """One row per chunk. A document's tokens are its word ids and then a boundary."""
 
@@ -91,9 +100,7 @@ def _encode(rows: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFra
             for run in bounded_slices(batch["text"], chunk_bytes):
                 docs = batch[run]
                 words = Words.of(docs["text"])
-                places = pc.index_in(_word_hashes(words), known).fill_null(_UNKNOWN - _FIRST_WORD)
-                ids = (places.to_numpy() + _FIRST_WORD).astype(np.int32)[words.codes]
-                tokens = np.insert(ids, np.cumsum(words.lengths), _BOUNDARY)
+                tokens = np.insert(_word_ids(words, known), np.cumsum(words.lengths), _BOUNDARY)
                 lists = (docs["doc_id"], docs["is_target"], words.lengths + 1)
                 columns = [to_lists(values, np.array([len(docs)])) for values in lists]
                 packed = pa.array([pa.compress(tokens, "zstd", asbytes=True)])
