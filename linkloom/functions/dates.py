@@ -1,7 +1,10 @@
-"""UTC days, months and time slots. None of them looks at the session's time zone."""
+"""UTC days, months and time slots. None of them looks at the session's time zone.
+
+In Python a day is its number since 1970, since a ``date`` cannot step beyond the years 1 to 9999.
+"""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ def time_slot(instant: Column | str, span: timedelta) -> Column:
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of ``instant``."""
-    return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:
@@ -34,13 +37,29 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
-def within_days(time_col: str, first: date, last: date) -> Column:
+def day_number(instant: Column | str) -> Column:
+    """The number of the UTC day of ``instant``."""
+    return time_slot(instant, timedelta(days=1))
+
+
+def within_days(time_col: str, first: int, last: int) -> Column:
     """Whether an instant is on a UTC day from ``first`` to ``last``, as a filter for the scan."""
-    start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(days=1)))
+    length = micros(timedelta(days=1))
+    start, end = (F.timestamp_micros(F.lit(day * length)) for day in (first, last + 1))
     return (F.col(time_col) >= start) & (F.col(time_col) < end)
 
 
-def is_among(day_col: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of ``days``. Unlike ``isin``, it is quick to build."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"{day_col} IN ({literals})" if literals else "false")
+def _is_in(column: str, template: str, days: Iterable[int]) -> Column:
+    """Unlike ``isin``, this is quick to build. Its constants are folded ahead of the scan."""
+    constants = ", ".join(map(template.format, days))
+    return F.expr(f"{column} IN ({constants})" if constants else "false")
+
+
+def is_among(day_col: str, days: Iterable[int]) -> Column:
+    """Whether a date column holds one of ``days``."""
+    return _is_in(day_col, "date_from_unix_date({})", days)
+
+
+def is_month_of(month_col: str, days: Iterable[int]) -> Column:
+    """Whether a date column holds the first of a month in which one of ``days`` lies."""
+    return _is_in(month_col, "trunc(date_from_unix_date({}), 'month')", days)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import or_empty
-from linkloom.functions.dates import within_days
+from linkloom.functions.dates import day_number, within_days
 from linkloom.functions.integers import wide_sum
 from linkloom.operators.crawls import newest_lists
-from linkloom.operators.events import days_of, invalid_events, last_edits, stored_as_edits, to_edits
+from linkloom.operators.events import invalid_events, last_edits, stored_as_edits, to_edits
 from linkloom.operators.parsing import parse_adjacency, parse_counts
 from linkloom.operators.skew import split_join
 from linkloom.operators.words import Tokenizer, count_words
@@ -122,8 +122,8 @@ class LinkStore:
             keys=["src", "dst"],
             precedence=["event_at", "event_id"],
         )
-        self.quarantine = AppendTable(
-            spark, posixpath.join(path, "quarantine"), SCHEMAS["link_events"]
+        self.quarantine = KeyedTable(
+            spark, posixpath.join(path, "quarantine"), SCHEMAS["link_events"], keys=["event_id"]
         )
 
     def load(self, adjacency: DataFrame) -> None:
@@ -132,16 +132,24 @@ class LinkStore:
 
     def apply(self, events: DataFrame, delivery: str) -> None:
         """Insert, update and delete links by one delivery of events."""
-        self.quarantine.append(invalid_events(events).distinct(), delivery)
+        self.quarantine.upsert(invalid_events(events).distinct(), delivery)
         self._merge(to_edits(events), delivery)
 
     def catch_up(self, events: DataFrame, merges: int) -> None:
-        """Work off a backlog of whole arrival days, oldest first, in at most ``merges`` steps."""
-        days = days_of(events, "arrived_at")
-        step = max(1, math.ceil(len(days) / merges))
-        for start in range(0, len(days), step):
-            first, last = days[start], days[: start + step][-1]
-            self.apply(events.where(within_days("arrived_at", first, last)), f"{first}_{last}")
+        """Work off a backlog of whole arrival days, oldest first, in at most ``merges`` steps.
+
+        A step is named by the events in it, so it is skipped only if just those were applied.
+        """
+        days = events.groupBy(day_number("arrived_at").alias("day")).agg(
+            F.count("*"), F.sum(F.xxhash64("event_id").cast("decimal(20,0)"))
+        )
+        summaries = sorted(days.collect())
+        step = max(1, math.ceil(len(summaries) / merges))
+        for start in range(0, len(summaries), step):
+            numbers, counts, checksums = zip(*summaries[start : start + step], strict=True)
+            first, last, checksum = numbers[0], numbers[-1], sum(map(int, checksums)) % 2**64
+            delivery = f"days_{first}_{last}_rows_{sum(counts)}_{checksum:016x}"
+            self.apply(events.where(within_days("arrived_at", first, last)), delivery)
 
     def links(self) -> DataFrame:
         """The present links (src, dst, added_at); ``added_at`` is null for one never edited."""

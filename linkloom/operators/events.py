@@ -4,12 +4,13 @@ Delivery is at least once, and the copies of an event are equal in all columns.
 by event_at, then event_id; when they arrived plays no part in any result.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.dates import micros, micros_between, time_slot, utc_day
+from linkloom.functions.dates import day_number, micros, micros_between, time_slot
+from linkloom.functions.integers import quotient
 from linkloom.operators.degrees import link_edges
 from linkloom.operators.ordered import OrderedGroups
 from linkloom.operators.skew import split_join
@@ -37,9 +38,10 @@ def valid_adds(events: DataFrame) -> DataFrame:
     return valid_events(events).where("op = 'add'")
 
 
-def days_of(rows: DataFrame, time_col: str) -> list[date]:
+def days_of(rows: DataFrame, time_col: str) -> list[int]:
     """The UTC days that occur in a column, ascending. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(utc_day(time_col)).distinct().collect() if day)
+    days = rows.select(day_number(time_col).alias("day")).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
 
 
 def to_edits(events: DataFrame) -> DataFrame:
@@ -85,11 +87,35 @@ def link_periods(adjacency: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def periods_at(periods: DataFrame, instant: datetime) -> DataFrame:
+    """The periods that were open once all edits up to ``instant`` had happened."""
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
+    goes_on = F.col("valid_to").isNull() | (F.col("valid_to") > instant)
+    return periods.where(has_begun & goes_on)
+
+
 def links_as_of(periods: DataFrame, instant: datetime) -> DataFrame:
-    """The links (src, dst) that were present once all edits up to ``instant`` had happened."""
-    has_begun = F.coalesce(F.col("valid_from") <= instant, F.lit(True))
-    has_ended = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
-    return periods.where(has_begun & ~has_ended).select("src", "dst")
+    """The links (src, dst) that were present at ``instant``."""
+    return periods_at(periods, instant).select("src", "dst")
+
+
+def survival_curve(periods: DataFrame, events: DataFrame) -> DataFrame:
+    """(age_hours, at_risk, removed_cnt, open_cnt, survival): the Kaplan-Meier curve of added links.
+
+    A period that is still open counts up to the feed's last valid event, and one without a start
+    is left out. The windows see one row for each hour of age.
+    """
+    (feed_end,) = valid_events(events).agg(F.unix_micros(F.max("event_at"))).first()
+    end = F.coalesce(F.unix_micros("valid_to"), F.lit(feed_end))
+    age = quotient(end - F.unix_micros("valid_from"), micros(timedelta(hours=1)))
+    ages = periods.dropna(subset="valid_from").groupBy(age.alias("age_hours"))
+    counts = ages.agg(F.count("*").alias("periods"), F.count("valid_to").alias("removed_cnt"))
+    at_risk = F.sum("periods").over(Window.orderBy(F.desc("age_hours")))
+    survival = F.product(F.expr("1 - removed_cnt / at_risk")).over(Window.orderBy("age_hours"))
+    open_cnt = F.expr("periods - removed_cnt AS open_cnt")
+    return counts.withColumn("at_risk", at_risk).select(
+        "age_hours", "at_risk", "removed_cnt", open_cnt, survival.alias("survival")
+    )
 
 
 def window_adds(adds: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:

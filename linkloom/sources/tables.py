@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom import folders
+from linkloom.operators.skew import split_join
 
 DELETED = "is_deleted"
 # Each run of this many folders is merged into one, so reads open logarithmically many.
@@ -157,6 +158,11 @@ class KeyedTable(StoredTable):
         """The winning row of every key that is not deleted."""
         return super().read().where(~F.col(DELETED)).drop(DELETED)
 
+    def read_among(self, keys: DataFrame) -> DataFrame:
+        """Like ``read``, for the rows that match ``keys`` in some or all of the key columns."""
+        versions = split_join(self._scan(self._live_commits()), keys, keys.columns, "left_semi")
+        return self._winners(versions).where(~F.col(DELETED)).drop(DELETED)
+
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Apply one row per key; a true ``is_deleted`` column deletes the key.
 
@@ -167,11 +173,12 @@ class KeyedTable(StoredTable):
         return self._apply(rows, delivery)
 
     def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        if len(commits) < 2:
-            return super()._combine(commits)
+        return super()._combine(commits) if len(commits) < 2 else self._winners(self._scan(commits))
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
         age = F.substring_index("commit", "-", 1).cast("long")
         order = F.struct(*self._precedence, age) if self._precedence else age
         values = [name for name in self._schema.names if name not in self._keys]
         winners = (F.max_by(name, "_order").alias(name) for name in values)
-        rows = self._scan(commits).withColumn("_order", order)
+        rows = versions.withColumn("_order", order)
         return rows.groupBy(*self._keys).agg(*winners).select(*self._schema.names)

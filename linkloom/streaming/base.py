@@ -10,18 +10,21 @@ tables that already have it skip it, and so every row takes effect exactly once.
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from datetime import date, timedelta
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linkloom.functions.dates import is_among, utc_day
+from linkloom.functions.dates import is_among, is_month_of, utc_day
 from linkloom.operators.events import days_of
 from linkloom.sources.collection import SCHEMAS
 from linkloom.sources.readers import with_file_names
 from linkloom.sources.tables import AppendTable, KeyedTable
+from linkloom.workspace import discard, materialize
+
+_MAX_BROADCAST_KEYS = 5_000_000
 
 
 def title_stream(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
@@ -100,9 +103,23 @@ def upsert_totals(table: KeyedTable, updates: DataFrame, delivery: str) -> None:
         updates.write.format("noop").mode("append").save()
 
 
-def shifted(days: Iterable[date], *offsets: int) -> list[date]:
+@contextmanager
+def touched_rows(table: KeyedTable, keys: DataFrame) -> Iterator[DataFrame]:
+    """The table's rows that match a batch's ``keys``, for the length of a ``with`` block.
+
+    Keys that are counted to be few are broadcast, so the table's other rows are never shuffled.
+    """
+    stored = materialize(keys.distinct())
+    try:
+        is_small = stored.count() <= _MAX_BROADCAST_KEYS
+        yield table.read_among(F.broadcast(stored) if is_small else stored)
+    finally:
+        discard(stored)
+
+
+def shifted(days: Iterable[int], *offsets: int) -> list[int]:
     """The days that lie any of ``offsets`` days from one of ``days``."""
-    return sorted({day + timedelta(days=offset) for day in days for offset in offsets})
+    return sorted({day + offset for day in days for offset in offsets})
 
 
 class MonthlyTable(AppendTable):
@@ -111,16 +128,15 @@ class MonthlyTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, month date", partition_by=["month"])
 
-    def land(self, rows: DataFrame, delivery: str) -> list[date]:
+    def land(self, rows: DataFrame, delivery: str) -> list[int]:
         """Add the rows and return the days that they are from."""
         self.append(rows.withColumn("month", F.trunc("created_day", "month")), delivery)
-        days = self.delivered(delivery).select("created_day").distinct().collect()
+        days = self.delivered(delivery).select(F.unix_date("created_day")).distinct().collect()
         return sorted(day for (day,) in days)
 
-    def on(self, days: list[date]) -> DataFrame:
+    def on(self, days: list[int]) -> DataFrame:
         """The rows of the given days."""
-        months = sorted({day.replace(day=1) for day in days})
-        wanted = is_among("month", months) & is_among("created_day", days)
+        wanted = is_month_of("month", days) & is_among("created_day", days)
         return self.read().where(wanted).drop("month")
 
 
@@ -135,7 +151,7 @@ class EventLog(AppendTable):
         self._time_col = time_col
         self._day_col = day_col
 
-    def land(self, events: DataFrame, delivery: str) -> list[date]:
+    def land(self, events: DataFrame, delivery: str) -> list[int]:
         """Add the events that are not stored yet, and return the days that the events are from.
 
         A copy has the same time as its original, so only those days are searched.
@@ -147,6 +163,6 @@ class EventLog(AppendTable):
             self.append(fresh.withColumn(self._day_col, utc_day(self._time_col)), delivery)
         return days
 
-    def on(self, days: list[date]) -> DataFrame:
+    def on(self, days: list[int]) -> DataFrame:
         """The events of the given days."""
         return self.read().where(is_among(self._day_col, days))

@@ -61,7 +61,12 @@ def test_merging_a_crawl_again_leaves_every_list_unchanged(spark, tmp_path):
     crawl = frame(spark, [*lines, (5, "2: x", at())], "link_lines")
     for delivery in ("crawl", "crawl", "same_crawl"):
         store.merge_crawl(crawl, delivery)
-        assert by_key(store.lists().drop("outcome")) == {1: (7, 8), 2: (3, 9, 9), 3: (), 4: (1,)}
+        assert by_key(store.lists()) == {
+            1: ((7, 8), "replaced"),
+            2: ((3, 9, 9), "kept"),
+            3: ((), "replaced"),
+            4: ((1,), "inserted" if delivery == "crawl" else "replaced"),
+        }
     assert tuples(store.quarantine.delivered("crawl").select("line_id")) == [(5,)]
 
 
@@ -109,3 +114,13 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_only_they_are_freed(sp
     theirs = spark.read.parquet(str(tmp_path / "theirs"))
     workspace.discard(stored, theirs)
     assert theirs.count() == 5 and not any(file.exists() for file in files)
+
+
+def test_a_backlog_is_not_mistaken_for_one_with_the_same_first_and_last_day(spark, tmp_path):
+    store = LinkStore(spark, str(tmp_path))
+    adds = [(no, 1, no, "add", at(), at(days=day)) for no, day in enumerate([1, 3, 2, 2])]
+    for count in (2, 3, 4, 4):
+        backlog = [*adds[:count], (9, None, 1, "add", at(), at(days=1))]
+        store.catch_up(frame(spark, backlog, "link_events"), merges=1)
+        assert sorted(tuples(store.links().select("dst"))) == [(no,) for no in range(count)]
+    assert len(list(tmp_path.glob("links/commit=*"))) == 3 and store.quarantine.read().count() == 1
