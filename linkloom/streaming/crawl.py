@@ -56,10 +56,8 @@ class OrphanStream(_CrawlStream):
         self.orphans = KeyedTable(spark, self.folder("orphans"), "page_id long", ["page_id"])
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        listed = self.orphans.read().withColumn("is_listed", F.lit(True))
-        pages = batch.join(listed, "page_id", "left").withColumn(DELETED, F.col("in_degree") > 0)
-        changes = pages.where(F.col(DELETED) == F.col("is_listed").isNotNull())
-        upsert_totals(self.orphans, changes, delivery)
+        # Deleting a page that is not listed does no harm, so the table need not be read.
+        upsert_totals(self.orphans, batch.withColumn(DELETED, F.col("in_degree") > 0), delivery)
 
     def result(self) -> DataFrame:
         return self.orphans.read()

@@ -22,7 +22,7 @@ from linkloom.operators.ranking import popularity_rank, top_n_per_group
 from linkloom.operators.reshaping import stack
 from linkloom.operators.skew import split_join
 from linkloom.sources.tables import DELETED, AppendTable, KeyedTable, SnapshotTable
-from linkloom.streaming.base import EventLog, MonthlyTable, StreamJob, shifted
+from linkloom.streaming.base import EventLog, MonthlyTable, StreamJob, shifted, touched_rows
 
 
 class FeedIngestStream(StreamJob):
@@ -126,7 +126,14 @@ class BurstStream(StreamJob):
         if earliest is None:
             return
         in_reach = F.col("last_at") >= F.timestamp_micros(F.lit(earliest - micros(self.gap)))
-        stored = self.bursts.read().where(in_reach).withColumn("stored_end", F.col("last_at"))
+        with touched_rows(self.bursts, fresh.select("src")) as stored:
+            self.bursts.upsert(self._changes(stored.where(in_reach), fresh), delivery)
+
+    def result(self) -> DataFrame:
+        return self.bursts.read()
+
+    def _changes(self, bursts: DataFrame, fresh: DataFrame) -> DataFrame:
+        stored = bursts.withColumn("stored_end", F.col("last_at"))
         spans = label_bursts(stack([stored, activity_spans(fresh, self.gap)]), self.gap)
         merged = spans.groupBy("src", F.col("burst_at").alias("first_at")).agg(
             F.max("last_at").alias("end"),
@@ -137,17 +144,15 @@ class BurstStream(StreamJob):
         )
         ends = F.explode(F.array_union("stored_ends", F.array("end")))
         changes = merged.where("is_changed").withColumn("last_at", ends)
-        self.bursts.upsert(changes.withColumn(DELETED, F.col("last_at") != F.col("end")), delivery)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read()
+        return changes.withColumn(DELETED, F.col("last_at") != F.col("end"))
 
 
 class LeagueStream(StreamJob):
     """A league's ranking by distinct in-links, from a stored crawl and the edits since.
 
     Only what concerns a listed page is kept: the last edit of each link to it, and a row without
-    a source as the record that the page has been seen.
+    a source as the record that the page has been seen. A batch looks up the links that it touches,
+    and adds what changed to the degrees of the stored ranking.
     """
 
     def __init__(self, spark: SparkSession, path: str, league: DataFrame):
@@ -179,10 +184,17 @@ class LeagueStream(StreamJob):
 
     def _merge(self, edits: DataFrame, sources: DataFrame, delivery: str) -> None:
         relevant = split_join(stack([edits, sources.toDF("dst")]), self.listed, "dst", "left_semi")
+        with touched_rows(self.links, relevant.select("src", "dst")) as before:
+            after = last_edits(stack([before, relevant]))
+            counts = [
+                self.ranking.read(),
+                after.selectExpr("dst AS page_id", "IF(is_add, 1, 0) AS in_degree"),
+                before.selectExpr("dst AS page_id", "IF(is_add, -1, 0) AS in_degree"),
+            ]
+            degrees = stack(counts).groupBy("page_id").agg(F.sum("in_degree").alias("in_degree"))
+            # The ranking goes first: if it is redone after a stop, the links are still as before.
+            self.ranking.replace(popularity_rank(degrees), delivery)
         self.links.upsert(last_edits(relevant), delivery)
-        members = self.links.read().groupBy(F.col("dst").alias("page_id"))
-        degrees = members.agg(F.count_if("is_add").alias("in_degree"))
-        self.ranking.replace(popularity_rank(degrees), delivery)
 
 
 class AdoptionStream(StreamJob):

@@ -18,6 +18,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Keeps the task metrics current, for the tests that measure shuffles.
+            "spark.ui.liveUpdate.period": "0",
             # Far from UTC, so that any result that depends on the session's zone is caught.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -1,20 +1,31 @@
 """Streaming jobs survive a crash at the worst moment, and late rows correct their results."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from linkloom.sources.tables import StoredTable
 from linkloom.streaming.base import StreamJob, crawl_stream, event_stream, title_stream
 from linkloom.streaming.crawl import OrphanStream
-from linkloom.streaming.feed import AdoptionStream, BurstStream, FeedIngestStream
+from linkloom.streaming.feed import (
+    AdoptionStream,
+    BurstStream,
+    FeedIngestStream,
+    LeagueStream,
+    TrendingStream,
+)
 from tests.made_up import at
 from tests.support import (
     ANALYSES,
     STATEMENTS,
     arrow_table,
     assert_same_table,
+    frame,
     query_duckdb,
+    shuffled_bytes,
     tuples,
 )
 
@@ -107,3 +118,39 @@ def test_a_page_is_matched_even_if_its_links_arrive_first(spark, tmp_path):
     titles.deliver([(5, "New", "aa", at(hours=12), None)])
     job.catch_up(*streams)
     assert tuples(job.result()) == [(5, at(hours=12), at(hours=12), 2)]
+
+
+def test_the_first_and_the_last_day_of_the_calendar_count(spark, tmp_path):
+    titles, events = Inbox(tmp_path, "titles"), Inbox(tmp_path, "link_events")
+    ends = {1: datetime(1, 1, 1, tzinfo=UTC), 2: datetime(9999, 12, 31, 23, tzinfo=UTC)}
+    titles.deliver([(page, "Odd", "aa", when, None) for page, when in ends.items()])
+    events.deliver([(page, 9, page, "add", when, when) for page, when in ends.items()])
+    streams = title_stream(spark, str(titles.folder)), event_stream(spark, str(events.folder))
+
+    trending = TrendingStream(spark, str(tmp_path / "trending"))
+    trending.catch_up(streams[1])
+    starts = trending.result().select("page_id", F.unix_seconds("window_start") / 21_600, "add_cnt")
+    assert sorted(tuples(starts)) == [
+        (page, when.timestamp() // 21_600 - back, 1)
+        for page, when in ends.items()
+        for back in (3, 2, 1, 0)
+    ]
+    adoption = AdoptionStream(spark, str(tmp_path / "adoption"))
+    adoption.catch_up(*streams)
+    assert sorted(tuples(adoption.result())) == [(page, when, when, 1) for page, when in ends.items()]
+
+
+@pytest.mark.parametrize("kind", [OrphanStream, BurstStream, LeagueStream])
+def test_a_batch_of_one_row_does_not_shuffle_the_stored_table(spark, tmp_path, kind):
+    league = [frame(spark, [(1,)], "page_id long")] if kind is LeagueStream else []
+    job = kind(spark, str(tmp_path), *league)
+
+    def deliver(name, pages):
+        events = frame(spark, [(no, no, 1, "add", at(), at()) for no in pages], "link_events")
+        job.apply(job.prepare(events.withColumn("line", F.expr("src || ':'"))), name)
+
+    deliver("first", range(2_000))
+    deliver("second", range(2_000, 4_000))
+    assert 0 < shuffled_bytes(spark, lambda: deliver("third", [4_000])) < 4_000
+    size = F.sum("in_degree") if kind is LeagueStream else F.count("*")
+    assert tuples(job.result().agg(size)) == [(4_001,)]
