@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.graph.components import component_labels
 from linkloom.graph.links import neighbour_counts, neighbour_pairs, with_end_values
 from linkloom.graph.messaging import settle
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways, stack
 from linkloom.operators.skew import fan_out, split_join
-from linkloom.workspace import materialize, measure
+from linkloom.workspace import discard, materialize
 
 
 def triangle_counts(adjacency: DataFrame) -> DataFrame:
@@ -74,14 +75,34 @@ def _raise_floors(links: DataFrame, width: int, radix: int) -> DataFrame:
     return settled.selectExpr("page_id", f"floor + rung * {width}L AS floor")
 
 
+def _shorten_chains(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace each run of pages with two neighbours by a link between its first and last page.
+
+    All pages of a run have the same core number, and its length matters to no other page. Returns
+    the stored pairs that remain, and (page_id, first) for the runs; ``first`` is null in a ring.
+    """
+    pairs = materialize(pairs)
+    narrow = materialize(neighbour_counts(pairs).where("degree = 2").select("page_id"))
+    inner = materialize(with_end_values(pairs, narrow))
+    members = component_labels(inner).join(neighbour_counts(inner), "page_id")
+    end = F.when(F.col("degree") == 1, F.col("page_id"))
+    runs = members.groupBy("label").agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    outer = pairs.join(inner, ["src", "dst"], "left_anti")
+    shortened = materialize(outer.union(runs.select("first", "last").dropna()))
+    discard(pairs, narrow)
+    return shortened, split_join(members, runs, "label").select("page_id", "first")
+
+
 def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
     """(page_id, core_number): the largest k such that the page is in the graph's k-core.
 
     A first pass settles all core numbers below ``radix`` - 1, which is most pages. Those of the
     dense rest are found digit by digit, so the passes grow only with the logarithm of the largest
-    one. A page's state has a fixed size, and only a page that has changed sends anything.
+    one. A page's state has a fixed size, and only a page that has changed sends anything. Chains
+    are shortened beforehand, since they would otherwise come apart one link per step.
     """
-    pairs, pair_count = measure(neighbour_pairs(adjacency), F.count("*"))
+    pairs, runs = _shorten_chains(neighbour_pairs(adjacency))
+    pair_count = pairs.count()
     links = both_ways(pairs, "src", "dst")
     floors = _raise_floors(links.selectExpr("*", "0L AS src_floor", "0L AS dst_floor"), 1, radix)
     dense = floors.where(F.col("floor") == radix - 1)
@@ -92,5 +113,6 @@ def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
             widths.insert(0, widths[0] * radix)
         for width in widths:
             dense = _raise_floors(materialize(with_end_values(links, dense)), width, radix)
+    along = split_join(runs, floors.toDF("first", "floor"), "first", "left").fillna({"floor": 2})
     core_number = F.coalesce(F.max("floor"), F.lit(0)).alias("core_number")
-    return stack([all_pages(adjacency), floors, dense]).groupBy("page_id").agg(core_number)
+    return stack([all_pages(adjacency), floors, dense, along]).groupBy("page_id").agg(core_number)

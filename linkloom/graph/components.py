@@ -53,6 +53,32 @@ def weak_components(adjacency: DataFrame) -> DataFrame:
     return name_groups(all_pages(adjacency), component_labels(link_edges(adjacency)), "component")
 
 
+def with_shortcuts(links: DataFrame) -> DataFrame:
+    """Store ``links`` with more that skip along chains, yet let no page reach anything new.
+
+    Where a page has a single linker, or a single target, jumps of 2, 4, 8, ... such steps are
+    added. Pages that are joined by mutual links all get mutual links with one of their number. A
+    search then crosses a chain or a ring in logarithmically many steps.
+    """
+    steps = both_ways(links.withColumn("source", F.col("src")), "src", "dst")
+    by_page = steps.groupBy("src", (F.col("src") == F.col("source")).alias("is_forward"))
+    only = by_page.agg(F.when(F.count("*") == 1, F.max("dst")).alias("dst")).dropna()
+    jumps, count = measure(only, F.count("*"))
+    levels = [jumps]
+    # Chains run out of jumps. A ring never does, but it has no more pages than there are jumps.
+    while count > 2 ** len(levels):
+        further = jumps.selectExpr("src AS dst", "is_forward", "dst AS end")
+        doubled = split_join(jumps, further, ["dst", "is_forward"])
+        jumps, count = measure(doubled.selectExpr("src", "is_forward", "end AS dst"), F.count("*"))
+        levels.append(jumps)
+    skips = stack(levels).selectExpr("IF(is_forward, src, dst)", "IF(is_forward, dst, src)")
+    stars = component_labels(undirected(links).groupBy("src", "dst").count().where("count = 2"))
+    every = links.union(skips).union(both_ways(stars, "page_id", "label"))
+    result = materialize(every.where("src != dst").distinct())
+    discard(stars, *levels)
+    return result
+
+
 def _through_pages(links: DataFrame) -> DataFrame:
     """The pages with links both in and out, and ``routes``: the product of those two counts."""
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_target", "page_id"))
@@ -115,13 +141,17 @@ def strong_components_and_bow_tie(adjacency: DataFrame) -> DataFrame:
     is left. ``bow_tie`` tells whether a page is in the largest component (core), reaches it (in),
     is reached by it (out) or neither (other).
     """
-    links = materialize(distinct_links(adjacency))
-    through = materialize(_through_pages(links))
+    plain = materialize(distinct_links(adjacency))
+    links, through = with_shortcuts(plain), materialize(_through_pages(plain))
+    discard(plain)
     first_reach = reach = _search_both_ways(links, top_n(through, "routes", "page_id", 1))
     remaining, found = links, []
     while True:
         found.append(reach.where(_is_settled()).select("page_id", F.col("upstream").alias("label")))
+        previous = remaining
         remaining, link_count = measure(_undecided_links(remaining, through, reach), F.count("*"))
+        if previous is not links:
+            discard(previous)
         if not link_count:
             break
         through = _through_pages(remaining)

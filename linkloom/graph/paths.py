@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.sketches import distinct_estimate
+from linkloom.graph.links import undirected
 from linkloom.graph.messaging import Router, settle
-from linkloom.operators.degrees import all_pages, count_in_links, distinct_links, link_edges
+from linkloom.operators.degrees import all_pages, distinct_links, link_edges
 from linkloom.operators.leagues import restrict_to_league
-from linkloom.workspace import materialize
+from linkloom.operators.reshaping import stack
+from linkloom.operators.skew import split_join
+from linkloom.workspace import discard, materialize, measure
+
+# Stands for an endless wait. Two of them still add up within BIGINT.
+_NEVER = 2**61
 
 
 def distances_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
@@ -31,23 +37,59 @@ def distances_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
     return pages.join(reached, "page_id", "left")
 
 
+def _waits(adjacency: DataFrame) -> DataFrame:
+    """Rows (page_id, linker, delay): a page goes no sooner than ``delay`` deletions after a linker.
+
+    Without a linker, the delay counts from the start. Of two pages that link to each other, one
+    also waits for itself, which shows early that neither will ever go.
+    """
+    links = link_edges(adjacency).distinct()
+    mutual = undirected(links).groupBy("src", "dst").count().where("count = 2")
+    waits = links.union(mutual.select("src", "src")).toDF("linker", "page_id")
+    return stack([waits, all_pages(adjacency)]).selectExpr("page_id", "linker", "1L AS delay")
+
+
+def _pass_over(waits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Replace each wait for one of ``pages`` by what that page itself waits for."""
+    inherited = """inline(CASE
+        WHEN round_no IS NULL THEN array((linker AS next, 0L AS extra))
+        WHEN onward IS NULL THEN array((NULL AS next, round_no AS extra))
+        ELSE array((NULL AS next, round_no AS extra), (onward AS next, onward_delay AS extra))
+    END)"""
+    joined = split_join(waits, pages.withColumnRenamed("page_id", "linker"), "linker", "left")
+    delay = f"least(delay + extra, {_NEVER}) AS delay"
+    return joined.selectExpr("*", inherited).selectExpr("page_id", "next AS linker", delay)
+
+
 def peel_orphans(adjacency: DataFrame) -> DataFrame:
     """Delete all orphans again and again; ``round_no`` tells which deletion took each page.
 
-    Pages on a cycle, or reachable from one, are never deleted and have no row.
+    Pages on a cycle, or reachable from one, are never deleted and have no row. Each pass drops the
+    pages whose fate is known, either way. A page that waits for just one linker hands that linker
+    on to its own targets, so the passes along a chain grow with the logarithm of its length.
     """
-    start = count_in_links(adjacency).selectExpr(
-        "*", "IF(in_degree = 0, 1L, NULL) AS round_no", "in_degree = 0 AS is_active"
-    )
-    remaining = F.expr("sum(IF(is_own, in_degree, -copies))")
-    merged = [
-        remaining.alias("in_degree"),
-        F.when(remaining == 0, F.expr("max(round_no + IF(is_own, 0, 1))")).alias("round_no"),
-        ((remaining == 0) & ~F.bool_and("is_own")).alias("is_active"),
+    earliest = F.expr(f"max(IF(linker IS NULL OR delay = {_NEVER}, delay, 0))")
+    round_no = F.when(F.bool_or(F.col("linker") == F.col("page_id")), _NEVER).otherwise(earliest)
+    summary = [
+        round_no.alias("round_no"),
+        F.when(round_no < _NEVER, F.max("linker")).alias("onward"),
+        F.max(F.when(F.col("linker").isNotNull(), F.col("delay"))).alias("onward_delay"),
+        F.count("linker").alias("linkers"),
     ]
-    links = link_edges(adjacency).groupBy("src", "dst").agg(F.count("*").alias("copies"))
-    peeled = settle(materialize(links), start, lambda rows: rows.agg(*merged))
-    return peeled.where("in_degree = 0").select("page_id", "round_no")
+    is_deleted = F.col("onward").isNull() & (F.col("round_no") < _NEVER)
+    waits, deleted = materialize(_waits(adjacency)), []
+    while True:
+        simple = waits.groupBy("page_id").agg(*summary).where(f"linkers < 2 OR round_no = {_NEVER}")
+        simple, newly_deleted = measure(simple, F.count_if(is_deleted))
+        deleted.append(simple.where(is_deleted).select("page_id", "round_no"))
+        if not newly_deleted:
+            discard(waits)
+            return stack(deleted)
+        decided = simple.where("onward IS NULL")
+        rest = split_join(waits, decided.select("page_id"), "page_id", "left_anti")
+        merged = _pass_over(_pass_over(rest, simple), decided).groupBy("page_id", "linker")
+        previous, waits = waits, materialize(merged.agg(F.max("delay").alias("delay")))
+        discard(previous)
 
 
 def estimate_reach(adjacency: DataFrame, hops: int = 3, lg_registers: int = 9) -> DataFrame:
