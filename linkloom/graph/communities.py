@@ -1,5 +1,8 @@
 """Communities by the Louvain method, in a parallel and repeatable form."""
 
+import itertools
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +21,18 @@ from linkloom.workspace import discard, materialize, measure
 
 # If all pages moved at once, neighbours would keep swapping places instead of meeting.
 _MOVING_PERCENT = 70
+# Moves made at the same time can undo each other, so one fruitless sweep does not end a level.
+_PATIENCE = 2
+
 
+def _sweep(router: Router, state: DataFrame, total_volume: int, draw: tuple[int, int]) -> DataFrame:
+    """Move a hashed share of the pages to the adjacent community that adds most modularity.
 
-def _sweep(router: Router, state: DataFrame, total_volume: int | None, draw: int) -> DataFrame:
-    """Move a hashed share of the pages to the adjacent community that adds most modularity."""
+    Beside its new ``label``, each page has the ``current`` one, the weight of its links ``inside``
+    that community, the community's ``whole_volume``, and whether any move would gain.
+    """
     totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-    placed = split_join(state, totals, "label")
+    placed = split_join(state.select("page_id", "volume", "label"), totals, "label")
     offers = router.send(placed.drop("volume"))
     staying = placed.selectExpr(
         "page_id", "volume", "label", "label AS current", "label_volume - volume AS label_volume"
@@ -38,44 +47,71 @@ def _sweep(router: Router, state: DataFrame, total_volume: int | None, draw: int
         )
     )
     gain = F.col("weight") - F.col("volume") / F.lit(total_volume) * F.col("label_volume")
-    best = F.max_by("label", F.struct(gain, F.xxhash64("label")))
-    moves = F.pmod(F.xxhash64(F.lit(draw), "page_id"), F.lit(100)) < _MOVING_PERCENT
-    label = F.when(moves, best).otherwise(F.max("current")).alias("label")
-    return options.groupBy("page_id", "volume").agg(label)
+    stays, current = F.col("current").isNotNull(), F.max("current")
+    best = F.max_by("label", F.struct(gain, stays, F.xxhash64("label")))
+    moves = F.pmod(F.xxhash64(*map(F.lit, draw), "page_id"), F.lit(100)) < _MOVING_PERCENT
+    return options.groupBy("page_id", "volume").agg(
+        F.when(moves, best).otherwise(current).alias("label"),
+        current.alias("current"),
+        F.max(F.when(stays, F.col("weight"))).alias("inside"),
+        F.max(F.when(stays, F.col("label_volume") + F.col("volume"))).alias("whole_volume"),
+        (best != current).alias("could_gain"),
+    )
 
 
 def _local_moves(
-    pairs: DataFrame, nodes: DataFrame, total_volume: int | None, sweeps: int
-) -> DataFrame:
-    """Start with each node (page_id, volume) alone, and add its ``label`` after the sweeps."""
+    pairs: DataFrame, nodes: DataFrame, total_volume: int, level: int, tolerance: float
+) -> tuple[DataFrame, Fraction]:
+    """Start with each node (page_id, volume) alone, and sweep while modularity keeps rising.
+
+    Returns the best (page_id, volume, label) that was seen, and the modularity that it gained.
+    """
     links = split_join(both_ways(pairs, "src", "dst"), nodes.toDF("dst", "volume"), "dst")
-    state = nodes.withColumn("label", F.col("page_id"))
+    tallies = [
+        F.sum("inside"),
+        F.sum(F.col("volume").cast("decimal(19,0)") * F.col("whole_volume")),
+        F.bool_or("could_gain"),
+    ]
+    state = best = nodes.withColumn("label", F.col("page_id"))
+    records: list[Fraction] = []
     with Router(materialize(links)) as router:
-        for draw in range(sweeps):
-            previous, state = state, materialize(_sweep(router, state, total_volume, draw))
-            discard(previous)
-    return state
+        for sweep in itertools.count():
+            superseded = [state, best]
+            swept = _sweep(router, state, total_volume, (level, sweep))
+            state, inside, squares, could_gain = measure(swept, *tallies)
+            modularity = Fraction(inside * total_volume - int(squares), total_volume**2)
+            records.append(max([modularity, *records[-1:]]))
+            best = state if modularity == records[-1] else best
+            discard(*(table for table in superseded if table is not best))
+            has_stalled = sweep > _PATIENCE and records[-1] - records[-1 - _PATIENCE] < tolerance
+            if has_stalled or not could_gain:
+                break
+    discard(router.links)
+    return best.selectExpr("page_id", "volume", "current AS label"), records[-1] - records[0]
 
 
-def find_communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame:
+def find_communities(adjacency: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """(page_id, community_id) for groups of pages that link mostly among themselves.
 
     Each level moves nodes between communities and then makes each community a node of the next
-    level, so more levels give larger communities. Weights are integers and draws are hashes, so
-    the same graph always gets the same division.
+    level. Sweeps and levels go on until they add less modularity than ``tolerance``. All sums are
+    exact and all draws are hashes, so the same graph always gets the same division.
     """
     pairs = materialize(neighbour_pairs(adjacency).withColumn("weight", F.lit(1)))
     nodes, total_volume = measure(
         neighbour_counts(pairs).toDF("page_id", "volume"), F.sum("volume")
     )
-    moved = _local_moves(pairs, nodes, total_volume, sweeps)
-    labels = moved.select("page_id", "label")
-    for _ in range(levels - 1):
+    labels = nodes.selectExpr("page_id", "page_id AS label")
+    for level in itertools.count() if total_volume else ():
+        moved, gain = _local_moves(pairs, nodes, total_volume, level, tolerance)
+        parents = moved.selectExpr("page_id AS label", "label AS parent")
+        labels = split_join(labels, parents, "label").selectExpr("page_id", "parent AS label")
+        if gain < tolerance:
+            break
         between = with_end_values(pairs, moved.select("page_id", "label"))
         between = undirected(between.selectExpr("src_label AS src", "dst_label AS dst", "weight"))
-        pairs = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        finer = pairs
+        pairs = materialize(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes = materialize(moved.groupBy("label").sum("volume").toDF("page_id", "volume"))
-        moved = _local_moves(pairs, nodes, total_volume, sweeps)
-        parents = moved.selectExpr("page_id AS label", "label AS parent")
-        labels = split_join(labels, parents, "label").selectExpr("page_id", "parent AS label")
-    return name_groups(all_pages(adjacency), labels, "community").drop("community_size")
+        discard(finer)
+    return name_groups(all_pages(adjacency), materialize(labels), "community").drop("community_size")
