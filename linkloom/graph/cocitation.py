@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import after
 from linkloom.operators.degrees import distinct_links
+from linkloom.operators.ordered import number_rows
 from linkloom.operators.overlap import shared_groups
 from linkloom.operators.ranking import top_n_per_group
 from linkloom.operators.reshaping import both_ways, stack
@@ -48,21 +49,66 @@ def _classes(long_links: DataFrame) -> DataFrame:
     return pages.where("n > 1").drop("n")
 
 
-def _class_pairs(leader_links: DataFrame) -> DataFrame:
-    """The ordered pairs of class leaders that may share two long lists, each with itself too.
+def _profiles(leader_links: DataFrame) -> DataFrame:
+    """Add to each link (src, page_id) what bounds the lists that its page can share with another.
 
-    Two that share two lists also share one that is the most crowded list of neither, so every
-    leader leaves its most crowded list out. What remains of a list is joined in tiles.
+    ``depth`` counts the page's lists from its most crowded one up to this one, and ``lists`` counts
+    all. ``mask`` has a bit for each; lists take the 64 bits in turn, most crowded first.
+    ``sure_mask`` has only those of the first turn, so that each of its bits means one list.
     """
-    crowds = leader_links.groupBy("src").agg(F.count("*").alias("crowd"))
-    sized = split_join(leader_links, crowds, "src")
-    most_crowded = sized.groupBy("page_id").agg(F.expr("max_by(src, (crowd, src)) AS src"))
-    kept = sized.join(most_crowded, ["page_id", "src"], "left_anti")
-    kept = materialize(kept.withColumn("tiles", F.ceil(F.col("crowd") / _TILE_ROWS)))
-    left = kept.selectExpr("src", "page_id", "pmod(xxhash64(page_id), tiles) AS tile")
-    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
-    right = kept.selectExpr("src", "page_id AS related_id", every_tile)
-    return fan_out(left, "src", "tile").join(right, ["src", "tile"]).select(*_PAIR).distinct()
+    crowds = materialize(leader_links.groupBy("src").agg(F.count("*").alias("crowd")))
+    ranks = number_rows(crowds, [], ["crowd", "src"], "rank", descending=True)
+    ranked = materialize(split_join(leader_links, ranks, "src"))
+    bit = "shiftleft(1L, int(rank % 64))"
+    pages = ranked.groupBy("page_id").agg(
+        F.count("*").alias("lists"),
+        F.expr(f"bit_or({bit}) AS mask"),
+        F.expr(f"bit_or(IF(rank <= 64, {bit}, 0)) AS sure_mask"),
+    )
+    deep = number_rows(ranked, ["page_id"], ["rank"], "depth")
+    return materialize(split_join(deep, pages, "page_id"))
+
+
+def _bars(profiles: DataFrame, n: int) -> DataFrame:
+    """(page_id, bar, bar_id): a count and an id that ``n`` partners are known to reach.
+
+    They are found among the few pages of each list that are in most lists.
+    """
+    busiest = top_n_per_group(profiles, ["src"], ["lists", "page_id"], 4 * n)
+    likely = busiest.selectExpr("src", "page_id AS related_id", "sure_mask AS related_mask")
+    pairs = split_join(profiles, likely, "src").selectExpr(
+        *_PAIR, "bit_count(sure_mask & related_mask) AS bar"
+    )
+    ranked = top_n_per_group(pairs.where("bar > 1").distinct(), ["page_id"], ["bar", "related_id"], n)
+    return ranked.where(F.col("place") == n).selectExpr("page_id", "bar", "related_id AS bar_id")
+
+
+def contending_pairs(leader_links: DataFrame, n: int) -> DataFrame:
+    """Pairs that include each page's ``n`` best partners by shared lists, itself among them.
+
+    Two pages that share ``bar`` lists meet in one that is at least that deep for both, so shallower
+    lists are not joined. The rest is joined in tiles, and the join keeps only the pairs whose masks
+    leave room to reach the bar. With up to 64 lists, that test is exact.
+    """
+    profiles = _profiles(leader_links)
+    tiled = profiles.withColumn("tiles", F.ceil(F.col("crowd") / _TILE_ROWS))
+    barred = split_join(tiled, _bars(profiles, n), "page_id", "left").fillna({"bar": 2})
+    left = barred.where("depth >= bar").withColumn("tile", F.expr("pmod(xxhash64(page_id), tiles)"))
+    right = tiled.where("depth > 1").selectExpr(
+        "src",
+        "explode(sequence(0, tiles - 1)) AS tile",
+        "page_id AS related_id",
+        *(f"{name} AS related_{name}" for name in ("depth", "lists", "mask")),
+    )
+    at_most = F.least(
+        F.expr("lists - bit_count(mask & ~related_mask)"),
+        F.expr("related_lists - bit_count(related_mask & ~mask)"),
+        "depth",
+        "related_depth",
+    )
+    needed = F.expr("IF(related_id < bar_id, bar + 1, bar)")
+    joined = fan_out(left, "src", "tile").join(right, ["src", "tile"])
+    return joined.where(at_most >= needed).select(*_PAIR).distinct()
 
 
 def _long_list_leaders(long_links: DataFrame, n: int) -> DataFrame:
@@ -74,7 +120,7 @@ def _long_list_leaders(long_links: DataFrame, n: int) -> DataFrame:
         .agg(F.max("page_id").alias("page_id"), F.collect_list("page_id").alias("finalists"))
     )
     leader_links = split_join(long_links, finalists.select("page_id"), "page_id", "left_semi")
-    class_pairs = _class_pairs(leader_links).withColumn("shared_cnt", F.lit(0))
+    class_pairs = contending_pairs(leader_links, n + 1).withColumn("shared_cnt", F.lit(0))
     overlaps = _with_long_lists(class_pairs, long_links)
     partners = split_join(
         overlaps.where("shared_cnt > 1"),

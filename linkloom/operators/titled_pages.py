@@ -4,9 +4,10 @@
 it. It has one row per page, as the titles do, so their join has no hot key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import after
 from linkloom.functions.dates import utc_month
 from linkloom.operators.degrees import distinct_links
 from linkloom.operators.leagues import restrict_to_league
@@ -92,12 +93,27 @@ def _contenders(postings: DataFrame, members: DataFrame, degrees: DataFrame, n:
     return top_n_per_group(held, ["held"], ["in_degree", "page_id"], n + 1).drop("place")
 
 
-def _without_commonest(postings: DataFrame, frequencies: DataFrame, title_key: str) -> DataFrame:
-    """Drop the row of each title's commonest word. The window holds the words of one title."""
-    commonest_first = Window.partitionBy(title_key).orderBy(F.desc("cnt"), F.desc("word"))
-    counted = split_join(postings, frequencies, "word")
-    numbered = counted.withColumn("place", F.row_number().over(commonest_first))
-    return numbered.where("place > 1").select(*postings.columns)
+def _tails(titles: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each title once per ``word``, with its ``tail``: that word and the commoner ones it has."""
+    keys = [name for name in titles.columns if name != "words"]
+    counted = split_join(unnest(titles, "words", "word", *keys), frequencies, "word")
+    rarest_first = F.sort_array(F.collect_list(F.struct("cnt", "word")))["word"]
+    lists = counted.groupBy(*keys).agg(rarest_first.alias("words"))
+    places = lists.select("*", F.posexplode("words").alias("pos", "word"))
+    return places.select(*keys, "word", after("words", F.col("pos") - 1).alias("tail"))
+
+
+def tail_matches(probes: DataFrame, pages: DataFrame, n: int) -> DataFrame:
+    """Pair each distinct tail of ``probes`` with the ``n`` best ``pages`` of each that starts alike.
+
+    At most 2**k distinct tails start with the k-th commonest word, so the very words that the most
+    titles have make the fewest pairs.
+    """
+    best = top_n_per_group(pages, ["tail"], ["in_degree", "page_id"], n)
+    offers = best.selectExpr("word", "page_id", "in_degree", "tail AS offered")
+    shared = F.size(F.array_intersect("tail", "offered")).cast("long").alias("shared_words")
+    pairs = split_join(offers, probes.select("word", "tail").distinct(), "word")
+    return pairs.select("tail", "page_id", "in_degree", shared)
 
 
 def similar_titles(
@@ -105,26 +121,21 @@ def similar_titles(
 ) -> DataFrame:
     """For each member, the ``n`` pages that share most words with it, then are most linked.
 
-    The result is exact, yet a member is not paired with all pages of a common word. A page that
-    shares one word can only place if it is among that word's best. A page that shares more also
-    shares a word that is the commonest of neither title, and is found through that one.
+    The result is exact, yet members are not paired with the pages of a common word. All that two
+    titles share lies in their tails from the rarest shared word on. So each distinct tail is
+    searched once, whichever members have it, and a member takes the best of its tails' results.
     """
     members = materialize(
         tokenizer.with_words(restrict_to_league(titles, league)).select(
             F.col("page_id").alias("member_id"), F.array_distinct("words").alias("words")
         )
     )
-    postings = tokenizer.distinct_words(titles, "page_id")
-    pages = unnest(materialize(_contenders(postings, members, degrees, n)), "held", "word", "*")
-    probes, frequencies = unnest(members, "words", "word", "*"), count_words(pages)
-    word_leaders = top_n_per_group(pages, ["word"], ["in_degree", "page_id"], n + 1).drop("place")
-    by_one_word = split_join(probes, word_leaders, "word")
-    by_more_words = split_join(
-        _without_commonest(pages, frequencies, "page_id"),
-        _without_commonest(probes, frequencies, "member_id"),
-        "word",
-    )
-    shared = F.size(F.array_intersect("words", "held")).cast("long").alias("shared_words")
-    candidates = by_one_word.unionByName(by_more_words).where("member_id != page_id")
-    scored = candidates.select("member_id", "page_id", shared, "in_degree").distinct()
-    return top_n_per_group(scored, ["member_id"], ["shared_words", "in_degree", "page_id"], n)
+    contenders = _contenders(tokenizer.distinct_words(titles, "page_id"), members, degrees, n)
+    pages = materialize(contenders.withColumnRenamed("held", "words"))
+    frequencies = count_words(unnest(pages, "words", "word"))
+    probes, order = _tails(members, frequencies), ["shared_words", "in_degree", "page_id"]
+    matches = tail_matches(probes, _tails(pages, frequencies), n + 1)
+    found = split_join(probes, top_n_per_group(matches, ["tail"], order, n + 1), "tail")
+    pairs = found.where("member_id != page_id").groupBy("member_id", "page_id")
+    scored = pairs.agg(*(F.max(name).alias(name) for name in order[:2]))
+    return top_n_per_group(scored, ["member_id"], order, n)

@@ -8,7 +8,7 @@ import pytest
 
 from linkloom.graph import messaging
 from linkloom.graph.betweenness import estimate_betweenness
-from linkloom.graph.cocitation import most_co_cited
+from linkloom.graph.cocitation import contending_pairs, most_co_cited
 from linkloom.graph.cohesion import core_numbers
 from linkloom.graph.communities import find_communities
 from linkloom.graph.components import strong_components_and_bow_tie, weak_components
@@ -19,7 +19,7 @@ from linkloom.plans import graph as plans
 from linkloom.sources.collection import Collection
 from tests.brute_force import Graph, distances
 from tests.made_up import BIGGEST, awkward_graph
-from tests.support import by_key, frame, tuples
+from tests.support import by_key, frame, shuffled_bytes, tuples
 
 AWKWARD = awkward_graph()
 LINKLESS = [(1, None), (2, [2]), (3, [None])]
@@ -204,3 +204,64 @@ def test_co_citation_does_not_depend_on_which_lists_are_long(spark, long_list):
         expected |= {(page, b, n, place) for place, (n, b) in enumerate(ranked[:3], 1)}
     found = most_co_cited(frame(spark, rows, "page_links"), n=3, long_list=long_list)
     assert sorted(tuples(found)) == sorted(expected)
+
+
+@pytest.mark.parametrize("lists, pages", [(24, 500), (150, 200)])
+def test_co_citation_of_many_overlapping_long_lists(spark, lists, pages):
+    draw = random.Random(0)
+    rows = [(-1 - no, draw.sample(range(pages), pages // 3)) for no in range(lists)]
+    linkers, expected = Graph(rows).linkers, []
+    for page in range(pages):
+        counts = [(len(linkers[page] & linkers[b]), b) for b in range(pages) if b != page]
+        best = enumerate(sorted(counts, reverse=True)[:10], 1)
+        expected += [(page, other, n, place) for place, (n, other) in best if n > 1]
+    found = most_co_cited(frame(spark, rows, "page_links"), long_list=8)
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+def test_overlapping_long_lists_leave_few_pairs_to_verify(spark):
+    draw, pages = random.Random(0), 4_000
+    rows = [(src, page) for src in range(24) for page in draw.sample(range(pages), pages // 3)]
+    pairs = contending_pairs(frame(spark, rows, "src long, page_id long"), 11)
+    assert pairs.count() < 60 * pages
+
+
+@pytest.mark.parametrize(
+    "algorithm, definition",
+    [
+        (peel_orphans, Graph.orphan_waves),
+        (core_numbers, Graph.core_numbers),
+        (strong_components_and_bow_tie, Graph.strong_components),
+    ],
+)
+def test_long_chains_and_rings_cost_no_pass_per_link(spark, algorithm, definition):
+    draw, length = random.Random(0), 2_000
+    body = [(page, draw.sample(range(length), 4)) for page in range(length)]
+    chain = [(10_000 + no, [10_001 + no if no < length else 5]) for no in range(length + 1)]
+    ring = [(20_000 + no, [20_000 + (no + 1) % length]) for no in range(length)]
+    two_way = [(30_000 + no, [29_999 + no, 30_001 + no]) for no in range(length)]
+    rows, found = [*body, *chain, *ring, *two_way, (6, [30_000])], {}
+    adjacency = frame(spark, rows, "page_links")
+    moved = shuffled_bytes(spark, lambda: found.update(by_key(algorithm(adjacency))))
+    assert found == definition(Graph(rows))
+    # A pass for each link of a chain would move several bytes for each link of the graph.
+    assert 0 < moved < len(Graph(rows).links) * length
+
+
+def test_distances_in_the_sample_collection(spark, sample):
+    data_dir, graph = sample
+    members = {page for (page,) in tuples(Collection(spark, data_dir).league())}
+    assert by_key(plans.league_link_distance(spark, data_dir)) == graph.nearest_members(members)
+
+
+def test_betweenness_takes_more_pivots_where_they_disagree(spark):
+    crowd = range(100, 1_300)
+    rows = [(page, [1 + page % 4]) for page in crowd] + [(gate, [9]) for gate in range(1, 5)]
+    estimates = by_key(estimate_betweenness(frame(spark, [*rows, (9, list(crowd))], "page_links")))
+    assert [estimates[gate] for gate in range(1, 5)] == [pytest.approx(0.249, abs=0.03)] * 4
+
+
+def test_communities_keep_growing_while_that_gains(spark):
+    ring = [(page, [(page + 1) % 2_000]) for page in range(2_000)]
+    communities = by_key(find_communities(frame(spark, ring, "page_links")))
+    assert Graph(ring).modularity(communities) > 0.94
