@@ -4,18 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.links import weighted_pairs
-from linkloom.graph.messaging import Router
+from linkloom.graph.messaging import Router, settle
 from linkloom.operators.degrees import all_pages
 from linkloom.operators.reshaping import both_ways
 from linkloom.operators.skew import split_join
 from linkloom.workspace import materialize
 
 
+def _carry_on(links: DataFrame, decided: DataFrame) -> DataFrame:
+    """Hand topics on from the ``decided`` pages until no page in reach is left without one."""
+    decided_ends = decided.selectExpr("page_id AS dst")
+    onward = materialize(split_join(links, decided_ends, "dst", "left_anti"))
+    frontier = decided.join(onward.selectExpr("src AS page_id").distinct(), "page_id")
+    merged = [
+        F.expr("max_by(inferred_topic, (is_own, weight, inferred_topic)) AS inferred_topic"),
+        F.expr("NOT bool_or(is_own) AS is_active"),
+    ]
+    start = frontier.withColumn("is_active", F.lit(True))
+    reached = settle(onward, start, lambda rows: rows.agg(*merged), is_final="true")
+    return decided.unionByName(reached).distinct()
+
+
 def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> DataFrame:
     """(page_id, is_training, predicted_topic) by label propagation from rows (page_id, topic).
 
-    Labelled pages keep their topic. Every other page takes the topic with most weight among its
-    neighbours, and stays undecided (null) if no labelled page is within ``hops`` links.
+    Labelled pages keep their topic. Every other page takes the topic with most weight within
+    ``hops`` links. One that has no labelled page so near follows its heaviest link to a page that
+    was decided before it. Only pages that no chain of neighbours leads to stay null.
     """
     seeds = labelled.select("page_id", "topic", F.lit(1.0).alias("score"))
     links = both_ways(weighted_pairs(adjacency), "src", "dst")
@@ -27,6 +42,7 @@ def spread_topics(adjacency: DataFrame, labelled: DataFrame, hops: int = 3) -> D
             inferred = heard.agg(F.expr("sum(score * weight) AS score"))
         best = F.max_by("topic", F.struct("score", "topic")).alias("inferred_topic")
         decided = materialize(inferred.groupBy("page_id").agg(best))
+    decided = _carry_on(router.links, decided)
     return (
         all_pages(adjacency)
         .join(seeds, "page_id", "left")

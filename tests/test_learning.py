@@ -11,7 +11,7 @@ import pytest
 
 from linkloom import Collection, Tokenizer
 from linkloom.learning import title_models
-from linkloom.learning.link_suggestions import suggest_links
+from linkloom.learning.link_suggestions import learn_weights, suggest_links
 from linkloom.learning.similarity import similar_pages, similar_words
 from linkloom.learning.themes import discover_themes
 from linkloom.learning.topic_spreading import spread_topics
@@ -159,3 +159,57 @@ def test_most_true_neighbours_are_found_beside_a_mass_of_copies(spark):
     assert len(found) == 5 * len(points)
     assert all(value == pytest.approx(similarity[a, b], abs=1e-5) for a, b, value, _ in found)
     assert fmean(value >= fifth_best[a] - 1e-5 for a, _, value, _ in found if a < 2_000) >= 0.9
+
+
+@pytest.mark.parametrize("count", [1_500, 6_000])
+def test_neighbour_recall_holds_as_the_blocks_multiply(spark, count):
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(count, 10)) @ draw.normal(size=(10, DIMENSIONS))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors = frame(spark, list(enumerate(points.tolist())), "id long, vector array<float>")
+    found = tuples(nearest_neighbours(vectors, n=5, block_size=32))
+    fifth_best = np.partition(points @ points.T, -6, axis=1)[:, -6]
+    assert sum(value >= fifth_best[a] - 1e-5 for a, _, value, _ in found) >= 0.95 * 5 * count
+
+
+def test_a_topic_reaches_the_end_of_a_long_chain(spark):
+    chain = frame(spark, [(page, [page + 1]) for page in range(60)], "page_links")
+    labelled = frame(spark, [(0, "arts"), (60, "sport")], "page_id long, topic string")
+    topics = by_key(spread_topics(chain, labelled).drop("is_training"))
+    assert topics == {page: "arts" if page < 30 else "sport" for page in range(61)}
+
+
+def test_targets_far_down_a_list_are_suggested(spark):
+    # Everyone links to ten hubs. The members of a circle also link to all its other members but one.
+    hubs, circles = range(10), [range(base, base + 8) for base in range(100, 400, 10)]
+    missing = {(page, own[(no + 1) % 8]) for own in circles for no, page in enumerate(own)}
+    links = {(page, dst) for own in circles for page in own for dst in [*hubs, *own] if dst != page}
+    visible = frame(spark, sorted(links - missing), "src long, dst long")
+    suggestions = suggest_links(visible, spark.range(400).toDF("page_id"), n=1)
+    assert {(src, dst) for src, _, dst in tuples(suggestions)} == missing
+
+
+def test_even_a_small_graph_gets_learned_weights(spark):
+    draw = random.Random(0)
+    rows = [(src, dst) for src in range(20) for dst in draw.sample(range(20), 4) if dst != src]
+    weights = learn_weights(frame(spark, rows, "src long, dst long"), spark.range(20).toDF("page_id"))
+    assert "activity" in weights and all(abs(weight) < 20 for weight in weights.values())
+
+
+def test_related_words_pages_and_themes_of_the_sample_belong_together(spark, data_dir):
+    data = Collection(spark, data_dir)
+    topics = by_key(data.titles().select("page_id", "topic").dropna())
+    pairs = [row[:2] for row in tuples(learning.similar_pages_by_links(spark, data_dir))]
+    assert fmean(topics[a] == topics[b] for a, b in pairs if a in topics and b in topics) > 0.4
+
+    editions = defaultdict(set)
+    for edition, word in tuples(data.tokenizer().occurrences(data.titles(), "edition")):
+        editions[word].add(edition)
+    pairs = [row[:2] for row in tuples(learning.similar_title_words(spark, data_dir))]
+    assert fmean(bool(editions[a] & editions[b]) for a, b in pairs) > 0.8
+
+    edition_of, shares = by_key(data.titles().select("page_id", "edition")), defaultdict(Counter)
+    for page, theme, share, _ in tuples(learning.title_themes(spark, data_dir)):
+        shares[theme][edition_of[page]] += share
+    in_main_edition = sum(max(own.values()) for own in shares.values())
+    assert in_main_edition > 0.8 * sum(own.total() for own in shares.values())
