@@ -1,15 +1,19 @@
 """How the graph changes: from crawl to crawl, and by the feed of link edits."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.merges import GraphStore, LinkStore
 from linkloom.operators.crawls import link_changes, orphan_status_changes
-from linkloom.operators.events import link_periods
+from linkloom.operators.events import link_periods, periods_at, survival_curve
 from linkloom.plans.sql import CRAWL, CURRENT_LINKS, EVENTS, GRAPH, statement
 from linkloom.sources.collection import Collection
 from linkloom.sources.writers import write_table
 from linkloom.workspace import scratch_path
 
+MID_DECEMBER = datetime(2024, 12, 15, 12, tzinfo=UTC)
+
 ADJACENCY_UPSERT_SQL = statement(
     GRAPH,
     CRAWL,
@@ -71,6 +75,18 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(periods, scratch_path(spark, "link_history"))
 
 
+def links_as_of(spark: SparkSession, data_dir: str, instant: datetime = MID_DECEMBER) -> DataFrame:
+    """Read the whole graph as it stood at an instant from the stored link history."""
+    return periods_at(link_history(spark, data_dir), instant).drop("period_no")
+
+
+def link_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long added links last, allowing for those still there when the feed ends."""
+    data = Collection(spark, data_dir)
+    events = data.table("link_events")
+    return survival_curve(link_periods(data.stored_crawl(), events), events)
+
+
 CRAWL_LINK_CHANGES_SQL = statement(
     GRAPH,
     CRAWL,

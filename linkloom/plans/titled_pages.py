@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import titled_pages
+from linkloom.operators import title_forms, titled_pages
 from linkloom.operators.degrees import count_in_links
 from linkloom.plans.sql import GRAPH, LEAGUES, WORDS, statement
 from linkloom.sources.collection import Collection
+from linkloom.sources.writers import write_table
+from linkloom.workspace import scratch_path
 
 TOP_PAGES_PER_EDITION_SQL = statement(
     GRAPH,
@@ -124,3 +126,22 @@ def orphan_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Collection(spark, data_dir)
     degrees = count_in_links(data.stored_crawl())
     return titled_pages.suggest_hosts(data.titles(), data.tokenizer(), degrees)
+
+
+def _forms(data: Collection) -> DataFrame:
+    degrees = count_in_links(data.stored_crawl())
+    return title_forms.title_forms(data.titles(), data.delimiters(), degrees)
+
+
+def same_title_page_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an edition's pages of the same title, so that a subject's links are not split."""
+    data = Collection(spark, data_dir)
+    moves = write_table(title_forms.redirects(_forms(data)), scratch_path(spark, "redirects"))
+    merged = title_forms.redirect_links(data.stored_crawl(), moves)
+    return write_table(merged, scratch_path(spark, "merged_graph"))
+
+
+def title_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the table behind a search box: the ten most linked pages for what has been typed."""
+    table = title_forms.completions(_forms(Collection(spark, data_dir)))
+    return write_table(table, scratch_path(spark, "completions"))

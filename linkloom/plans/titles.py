@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import phrases, vocabulary, words
+from linkloom.operators import phrases, spelling, vocabulary, words
 from linkloom.operators.ranking import top_report_per_group
 from linkloom.plans.sql import WORDS, statement
 from linkloom.sources.collection import Collection
@@ -246,3 +246,10 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how many new words the titles bring."""
     data = Collection(spark, data_dir)
     return vocabulary.growth_by_day(vocabulary.daily_word_counts(data.titles(), data.tokenizer()))
+
+
+def word_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each rare title word the far commoner word of its edition that is one edit away."""
+    data = Collection(spark, data_dir)
+    occurrences = data.tokenizer().occurrences(data.titles(), "edition")
+    return spelling.spelling_suggestions(words.count_words(occurrences, "edition"))
