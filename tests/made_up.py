@@ -54,10 +54,14 @@ def _titles(draw: random.Random) -> list[tuple]:
     times = [None, at(days=-70), at(days=2, microseconds=-1), at(days=2), at(days=35)]
     times += [at(hours=hour) for hour in range(0, 48, 6)]
     editions, topics = ["aa", "aa", "AA", "", None], ["arts", "sport", None]
-    return [
+    drawn = [
         (page, text, draw.choice(editions), draw.choice(times), draw.choice(topics))
         for page, text in zip(ids, draw.sample(texts, len(texts)), strict=True)
     ]
+    namesakes = ["Sparkling_of the😀s, water", "sparkling OF  the😀s water"] * 6
+    misspelled = ["sparkling of th😀s waters", "wafer ater watre 2water Xwater wat"]
+    alike = enumerate([*namesakes, *misspelled], 299)
+    return drawn + [(page, text, None, at(), None) for page, text in alike]
 
 
 def _link_lines(draw: random.Random) -> list[tuple]:

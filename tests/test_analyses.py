@@ -1,9 +1,11 @@
-"""Every analysis against its DuckDB statement, on sample, awkward and empty collections."""
+"""Every analysis against its definition and its statement, on sample, awkward and empty data."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from tests.definitions import DEFINITIONS, Data
 from tests.support import (
     ANALYSES,
     AS_IF_LARGE,
@@ -34,12 +36,30 @@ def results(request, spark, folders):
         with settings(session, SESSION_SETTINGS[collection]):
             return ANALYSES[name](session, folders[collection]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    cases = [(test.callspec.params["collection"], test.callspec.params["name"]) for test in tests]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["collection"], case["name"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def in_memory(folders):
+    return {collection: Data(folder) for collection, folder in folders.items()}
+
+
+def test_no_analysis_rests_on_its_statement_alone():
+    assert STATEMENTS.keys() <= DEFINITIONS.keys() <= ANALYSES.keys()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("collection", ["sample", "awkward"])
+def test_result_equals_that_of_the_definition(results, in_memory, collection, name):
+    columns, definition = DEFINITIONS[name]
+    rows = [dict(zip(columns, row, strict=True)) for row in definition(in_memory[collection])]
+    assert_same_table(results[collection, name].result(), pa.Table.from_pylist(rows))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("collection", SESSION_SETTINGS)
 def test_result_equals_that_of_the_statement(results, folders, collection, name):

@@ -1,11 +1,13 @@
 """The report jobs and the command line, from files to exact bytes."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from linkloom import read_adjacency, read_counts, read_lines, write_key_values
 from linkloom.__main__ import main
 from linkloom.jobs import reports
 from linkloom.jobs.runner import JobRequest, run_job, run_series
+from linkloom.operators.statistics import statistics_rows, top_n_statistics, top_statistics_by_size
 from linkloom.sources.readers import read_count_runs, read_numbered_lines
 from linkloom.sources.writers import write_adjacency
 from tests.support import bag, folder_text, frame, settings, tuples
@@ -152,3 +154,24 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     with settings(spark, small_splits):
         numbered = sorted(tuples(read_numbered_lines(spark, str(tmp_path))))
     assert numbered == [(number, str(number)) for number in range(1, 1_000)]
+
+
+@pytest.mark.parametrize("source", ["runs", "runs/*/out*"])
+def test_runs_with_equal_leaf_names_add_up_and_leftovers_do_not(spark, tmp_path, source):
+    for run in ("jan/out", "feb/out", "feb/out.unfinished-12ab34cd", "feb/_a=b.unfinished-12ab34cd"):
+        (tmp_path / "runs" / run).mkdir(parents=True)
+        (tmp_path / "runs" / run / "part-0").write_text("7\t5\n")
+    reports.link_counts_merge(spark, str(tmp_path / source), str(tmp_path / "merged"))
+    assert folder_text(tmp_path / "merged") == "7\t10\n"
+
+
+@pytest.mark.parametrize("is_ansi", [True, False])
+def test_a_huge_variance_is_reported_exactly_and_no_bigint_wraps(spark, tmp_path, is_ansi):
+    counts = frame(spark, [(2 * 10**10,), (1,)], "cnt long")
+    with settings(spark, {"spark.sql.ansi.enabled": is_ansi}):
+        write_key_values(statistics_rows(top_n_statistics(counts)), str(tmp_path / "report"))
+        assert folder_text(tmp_path / "report").endswith("Var\t35999999999600000000\n")
+        huge_sum = top_n_statistics(frame(spark, [(2**62,)] * 2, "cnt long")).select("Sum")
+        for too_large in (top_statistics_by_size(counts, [10], "cnt"), huge_sum):
+            with pytest.raises(PySparkException, match="does not fit BIGINT"):
+                too_large.collect()
