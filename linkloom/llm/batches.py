@@ -59,6 +59,20 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
 
 
+def bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, end to end, and the positions at which they begin and end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between consecutive ``bounds``, as binary values."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkloom.llm.batches import bounded_slices, plain_text
+from linkloom.llm.batches import bounded_slices, cut_bytes, plain_text
 from linkloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from linkloom.llm.token_ids import ID_TYPE, Encoder
 from linkloom.operators.skew import fan_out
@@ -26,9 +26,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
     start = piece * capacity
     length = np.minimum(sizes[owner] - start, capacity)
-    bounds = np.r_[0, np.cumsum(length)] * ID_TYPE.itemsize
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-    token_ids = pa.Array.from_buffers(pa.large_binary(), len(owner), buffers).cast(pa.binary())
+    token_ids = cut_bytes(ids, np.r_[0, np.cumsum(length)] * ID_TYPE.itemsize)
     columns = [doc_ids.take(owner), piece.astype(np.int32), start, length, token_ids]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
@@ -45,10 +43,11 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: i
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in batches:
-            for run in bounded_slices(batch["text"]):
-                ids, sizes = encoder.encode(batch["text"][run])
+            runs = [batch[run] for run in bounded_slices(batch["text"])]
+            encoded = encoder.encode(run["text"] for run in runs)
+            for run, (ids, sizes) in zip(runs, encoded, strict=True):
                 ended = np.insert(ids, np.cumsum(sizes), end_id)
-                yield _cut(batch["doc_id"][run], ended, sizes + 1, capacity)
+                yield _cut(run["doc_id"], ended, sizes + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)

@@ -1,21 +1,33 @@
 """Turn texts into token ids with a ready-made tokenizer, encoding each distinct word once."""
 
+import codecs
+from array import array
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from linkloom.llm.batches import bytes_and_bounds, cut_bytes
+
 ID_TYPE = np.dtype("<u4")
 
 _BLANKS = " \t\n\r"
 _MARKS = ".,;:!?#$%&*"
-_MAX_REMEMBERED = 1 << 20
-_SPANS_PER_CALL = 4096
+# Latin or Cyrillic letters after at most one space, which byte-level BPE takes as one word.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# Byte-level BPE spells a byte that is invisible in Latin-1 as the next character from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
-def _byte_set(characters: str | bytes) -> np.ndarray:
-    members = characters.encode() if isinstance(characters, str) else characters
-    return np.isin(np.arange(256), list(members))
+def _byte_set(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -26,8 +38,9 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or set(token.content) & set(_BLANKS + _MARKS)
+        and all(
+            token.content.startswith("<")
+            and not (token.lstrip or token.rstrip or set(token.content) & set(_BLANKS + _MARKS))
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -36,7 +49,8 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark bytes where byte-level BPE always starts anew, whatever stands around them.
 
-    That is a blank after a visible character, and a punctuation mark after an ASCII letter.
+    Those are a blank after a visible character, an ASCII letter after a single line feed there, and
+    a punctuation mark after an ASCII letter.
     """
     ends_visible = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
@@ -44,6 +58,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_start = np.zeros(len(data) + 1, bool)
     is_start[1:-1] = ends_visible[:-1] & _byte_set(_BLANKS)[data[1:]]
+    is_start[2:-1] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_start[1:-1] |= is_letter[:-1] & _byte_set(_MARKS)[data[1:]]
     return is_start
 
@@ -51,8 +66,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens.
 
-    Byte-level BPE encodes words independently, so their ids are remembered and reused. Any other
-    kind of tokenizer is given whole texts.
+    Byte-level BPE encodes words independently, so texts are cut into words and equal ones share
+    their ids. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,36 +75,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(self._tokenizer)
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, end to end, and how many belong to each text."""
-        data, text_bounds = _bytes_and_bounds(texts)
+    def encode(self, runs: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each run of non-null texts: their ids end to end, and how many belong to each."""
+        spans, text_bounds = zip(*map(self._spans, runs), strict=True)
+        coded = [own.dictionary_encode() for own in spans]
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        encoded = self._encode_each(coded[0].dictionary)
+        for own, bounds in zip(coded, text_bounds, strict=True):
+            id_bytes, span_bounds = bytes_and_bounds(encoded.take(own.indices))
+            yield id_bytes.view(ID_TYPE), np.diff(span_bounds[bounds]) // ID_TYPE.itemsize
+
+    def _spans(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts that can be encoded apart, and where the texts begin and end among them."""
+        data, text_bounds = bytes_and_bounds(texts)
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        spans = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        distinct = spans.dictionary_encode()
-        encoded = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, span_bounds = _bytes_and_bounds(encoded.take(distinct.indices))
-        sizes = np.diff(span_bounds[np.searchsorted(cuts, text_bounds)])
-        return id_bytes.view(ID_TYPE), sizes // ID_TYPE.itemsize
-
-    def _look_up(self, spans: list[str]) -> pa.Array:
-        if not self._by_word or len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        new = [span for span in spans if span not in self._known]
-        for start in range(0, len(new), _SPANS_PER_CALL):
-            some = new[start : start + _SPANS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = (np.array(result.ids, ID_TYPE).tobytes() for result in results)
-            self._known.update(zip(some, packed, strict=True))
-        return pa.array([self._known[span] for span in spans], pa.large_binary())
-
-
-def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, end to end, and the positions at which they begin and end."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+        return cut_bytes(data, cuts), np.searchsorted(cuts, text_bounds)
+
+    def _encode_each(self, spans: pa.Array) -> pa.Array:
+        """The ids of each span. A single word skips the splitting, which costs more than BPE."""
+        is_word = np.asarray(pc.match_substring_regex(spans.cast(pa.string()), _ONE_WORD))
+        merge, ids, bounds = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for span, is_simple in zip(np.asarray(spans), is_word & self._by_word, strict=True):
+            if is_simple:
+                spelled, _ = codecs.charmap_decode(span, "strict", _BYTE_SPELLING)
+                ids.fromlist([token.id for token in merge(spelled)])
+            else:
+                ids.fromlist(self._tokenizer.encode(span.decode(), add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return cut_bytes(np.asarray(ids, ID_TYPE), np.asarray(bounds) * ID_TYPE.itemsize)
