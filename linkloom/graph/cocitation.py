@@ -79,7 +79,8 @@ def _bars(profiles: DataFrame, n: int) -> DataFrame:
     pairs = split_join(profiles, likely, "src").selectExpr(
         *_PAIR, "bit_count(sure_mask & related_mask) AS bar"
     )
-    ranked = top_n_per_group(pairs.where("bar > 1").distinct(), ["page_id"], ["bar", "related_id"], n)
+    partners = pairs.where("bar > 1").distinct()
+    ranked = top_n_per_group(partners, ["page_id"], ["bar", "related_id"], n)
     return ranked.where(F.col("place") == n).selectExpr("page_id", "bar", "related_id AS bar_id")
 
 

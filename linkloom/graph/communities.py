@@ -114,4 +114,5 @@ def find_communities(adjacency: DataFrame, tolerance: float = 0.005) -> DataFram
         pairs = materialize(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes = materialize(moved.groupBy("label").sum("volume").toDF("page_id", "volume"))
         discard(finer)
-    return name_groups(all_pages(adjacency), materialize(labels), "community").drop("community_size")
+    communities = name_groups(all_pages(adjacency), materialize(labels), "community")
+    return communities.drop("community_size")

@@ -33,7 +33,8 @@ def spelling_suggestions(counts: DataFrame, ratio: int = 10) -> DataFrame:
     are one edit apart just if they share a pattern, so only each pattern's commonest word matters,
     and no pairs of words are formed.
     """
-    words = materialize(counts.where((F.length("word") >= _MIN_LENGTH) & ~F.col("word").rlike("[0-9]")))
+    takes_part = (F.length("word") >= _MIN_LENGTH) & ~F.col("word").rlike("[0-9]")
+    words = materialize(counts.where(takes_part))
     gaps = (
         fan_out(_with_possible_partner(words, ratio), "word")
         .selectExpr("*", "explode(sequence(0, 2 * length)) AS gap")
@@ -48,4 +49,4 @@ def spelling_suggestions(counts: DataFrame, ratio: int = 10) -> DataFrame:
     leaders = gaps.where(F.col("cnt") >= ratio).groupBy(*pattern).agg(best)
     matches = split_join(gaps, leaders, pattern).where(F.col("best.cnt") >= ratio * F.col("cnt"))
     chosen = matches.groupBy(*words.columns).agg(F.max("best").alias("best"))
-    return chosen.selectExpr(*words.columns, "best.word AS suggestion", "best.cnt AS suggestion_cnt")
+    return chosen.selectExpr(*words.columns, "best.word suggestion", "best.cnt suggestion_cnt")

@@ -104,7 +104,7 @@ def _tails(titles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def tail_matches(probes: DataFrame, pages: DataFrame, n: int) -> DataFrame:
-    """Pair each distinct tail of ``probes`` with the ``n`` best ``pages`` of each that starts alike.
+    """Pair the distinct tails of ``probes`` with the ``n`` best pages of those that start alike.
 
     At most 2**k distinct tails start with the k-th commonest word, so the very words that the most
     titles have make the fewest pairs.

@@ -50,8 +50,8 @@ def statistics(counts, n=10):
 
 
 def blocks(values):
-    ordered = sorted(values)
-    return enumerate((tuple(ordered[at : at + 1000]) for at in range(0, len(ordered) or 1, 1000)), 1)
+    ordered = tuple(sorted(values))
+    return enumerate((ordered[at : at + 1000] for at in range(0, len(ordered) or 1, 1000)), 1)
 
 
 def bigint(text):
@@ -91,7 +91,7 @@ def saved_entries(lines, parse_key):
 class Crawl:
     def __init__(self, rows):
         self.rows = rows
-        self.links = [(src, dst) for src, targets in rows for dst in targets or () if dst is not None]
+        self.links = [(src, dst) for src, own in rows for dst in own or () if dst is not None]
         self.sources = {src for src, _ in rows}
         self.linkers = {page: [] for page in self.sources} | grouped(map(reversed, self.links))
         self.targets = {page: [] for page in self.linkers} | grouped(self.links)
@@ -104,7 +104,8 @@ class Crawl:
 
 class Data:
     def __init__(self, folder):
-        self.rows = rows = {name: tuples(pq.read_table(f"{folder}/{name}.parquet")) for name in SCHEMAS}
+        rows = {name: tuples(pq.read_table(f"{folder}/{name}.parquet")) for name in SCHEMAS}
+        self.rows = rows
         self.stop_list = Counter(word for (word,) in rows["stop_words"] if word is not None)
         self.titles = [self._title(*row[:4]) for row in rows["titles"]]
         self.word_counts = Counter(word for title in self.titles for word in title.words)

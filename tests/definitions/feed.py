@@ -36,8 +36,8 @@ def links_as_of(data):
 
 @defines("age_hours at_risk removed_cnt open_cnt survival")
 def link_survival(data):
-    periods = [row[3:] for row in link_history(data) if row[3]]
-    ages = grouped((((end or data.edits[-1][0]) - start) // HOUR, bool(end)) for start, end in periods)
+    periods, now = [row[3:] for row in link_history(data) if row[3]], data.edits[-1][0]
+    ages = grouped((((end or now) - start) // HOUR, bool(end)) for start, end in periods)
     at_risk, survival = len(periods), 1.0
     for age, closed in sorted(ages.items()):
         survival *= 1 - sum(closed) / at_risk
@@ -79,7 +79,7 @@ def stream_link_feed_ingest(data):
 @defines("window_start page_id add_cnt")
 def stream_trending_pages(data):
     windows = grouped(
-        (when.replace(hour=when.hour // 6 * 6, minute=0, second=0, microsecond=0) - back * HOUR, dst)
+        (when.replace(minute=0, second=0, microsecond=0) - (when.hour % 6 + back) * HOUR, dst)
         for when, _, _, dst, op in data.edits
         for back in (0, 6, 12, 18)
         if op == "add"

@@ -248,7 +248,7 @@ def crawl_link_changes(data):
 def orphan_changes(data):
     names = {None: "absent", 0: "orphan"}
     for page in set(data.old.orphans) ^ set(data.new.orphans):
-        yield page, *(names.get(crawl.degrees.get(page), "linked") for crawl in (data.old, data.new))
+        yield page, *(names.get(own.degrees.get(page), "linked") for own in (data.old, data.new))
 
 
 @defines("page_id related_id shared_cnt place")

@@ -75,7 +75,8 @@ def count_words(data):
 def document_word_count(data):
     texts = (map(word_of, tokens(row[1], PROSE_DELIMITERS)) for row in data.rows["documents"])
     counts = grouped(item for text in texts for item in Counter(text).items())
-    return [(word, sum(own), len(own)) for word, own in counts.items() if word not in PROSE_STOP_WORDS]
+    kept = counts.keys() - set(PROSE_STOP_WORDS)
+    return [(word, sum(counts[word]), len(counts[word])) for word in kept]
 
 
 @defines("word copies hit_cnt title_cnt")
@@ -159,7 +160,7 @@ def rising_words(data):
     months = data.word_counts_by("month")
     for month in months.keys() - {None}:
         now, before = months[month], months.get((month - timedelta(1)).replace(day=1), Counter())
-        growths = {word: (n + 1) / (before[word] + 1) for word, n in now.items() if n > before[word]}
+        growths = {word: (now[word] + 1) / (before[word] + 1) for word in now - before}
         for word, growth in best(growths, 10):
             yield month, word, now[word], before[word], growth
 
@@ -233,7 +234,8 @@ def orphan_link_suggestions(data):
     hosts = {word: +Counter(data.old.degrees_of(own)) for word, own in data.pages_by_word().items()}
     for title in data.titles:
         if title.page in data.old.orphans:
-            for word, _ in best({word: -len(hosts[word]) for word in title.words if hosts[word]}, 1):
+            rarity = {word: -len(hosts[word]) for word in title.words if hosts[word]}
+            for word, _ in best(rarity, 1):
                 yield from ((title.page, word, *host) for host in best(hosts[word], 3))
 
 

@@ -158,7 +158,7 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
 
 @pytest.mark.parametrize("source", ["runs", "runs/*/out*"])
 def test_runs_with_equal_leaf_names_add_up_and_leftovers_do_not(spark, tmp_path, source):
-    for run in ("jan/out", "feb/out", "feb/out.unfinished-12ab34cd", "feb/_a=b.unfinished-12ab34cd"):
+    for run in ("jan/out", "feb/out", "feb/out.unfinished-12ab", "feb/_a=b.unfinished-34cd"):
         (tmp_path / "runs" / run).mkdir(parents=True)
         (tmp_path / "runs" / run / "part-0").write_text("7\t5\n")
     reports.link_counts_merge(spark, str(tmp_path / source), str(tmp_path / "merged"))

@@ -180,7 +180,7 @@ def test_a_topic_reaches_the_end_of_a_long_chain(spark):
 
 
 def test_targets_far_down_a_list_are_suggested(spark):
-    # Everyone links to ten hubs. The members of a circle also link to all its other members but one.
+    # Everyone links to ten hubs, and to all but one of the other members of their circle.
     hubs, circles = range(10), [range(base, base + 8) for base in range(100, 400, 10)]
     missing = {(page, own[(no + 1) % 8]) for own in circles for no, page in enumerate(own)}
     links = {(page, dst) for own in circles for page in own for dst in [*hubs, *own] if dst != page}
@@ -192,7 +192,8 @@ def test_targets_far_down_a_list_are_suggested(spark):
 def test_even_a_small_graph_gets_learned_weights(spark):
     draw = random.Random(0)
     rows = [(src, dst) for src in range(20) for dst in draw.sample(range(20), 4) if dst != src]
-    weights = learn_weights(frame(spark, rows, "src long, dst long"), spark.range(20).toDF("page_id"))
+    links = frame(spark, rows, "src long, dst long")
+    weights = learn_weights(links, spark.range(20).toDF("page_id"))
     assert "activity" in weights and all(abs(weight) < 20 for weight in weights.values())
 
 

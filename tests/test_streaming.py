@@ -137,7 +137,7 @@ def test_the_first_and_the_last_day_of_the_calendar_count(spark, tmp_path):
     ]
     adoption = AdoptionStream(spark, str(tmp_path / "adoption"))
     adoption.catch_up(*streams)
-    assert sorted(tuples(adoption.result())) == [(page, when, when, 1) for page, when in ends.items()]
+    assert sorted(tuples(adoption.result())) == [(no, when, when, 1) for no, when in ends.items()]
 
 
 @pytest.mark.parametrize("kind", [OrphanStream, BurstStream, LeagueStream])
