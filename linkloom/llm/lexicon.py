@@ -15,7 +15,8 @@ from linkloom.workspace import discard, materialize, measure
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _DISGUISED = r"\pL[013457@$!*]+\pL"
 _STEM_LETTERS = 5
-_NOMINATIONS_PER_TEXT = 3
+_NOMINATIONS_PER_TEXT = 4
+_MIN_NOMINATIONS = 2
 _MIN_STRENGTH = 0.25
 _CONFIDENCE_Z = 1.64
 
@@ -67,10 +68,10 @@ def _strength(toxic: Column, seen: Column, base_rate: float) -> Column:
 
 
 def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
-    """Learn from rows (key, fold, label, text): lexicon ``i`` without fold ``i``, the last from all.
+    """Learn from rows (key, fold, label, text): a lexicon without each fold, then one from all.
 
-    Each toxic text nominates its few strongest words and stems. That keeps out the innocent words
-    of a text that has many near copies, and bounds a lexicon by the size of the sample.
+    Each toxic text nominates its few strongest words and stems, and a term needs two nominations.
+    That keeps out the innocent words of toxic texts, and bounds a lexicon by the sample's size.
     """
     versions = range(folds + 1)
     terms = map_texts(_terms_of_distinct_words, "text", "array<long>")
@@ -94,7 +95,8 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
         ["strength", "term"],
         _NOMINATIONS_PER_TEXT,
     )
-    entries = nominated.select("version", "term", "strength").distinct().toArrow().sort_by("term")
+    tallies = nominated.groupBy("version", "term", "strength").count()
+    entries = tallies.where(F.col("count") >= _MIN_NOMINATIONS).toArrow().sort_by("term")
     discard(rows, suspects)
     lexicons = (entries.filter(pc.field("version") == version) for version in versions)
     return [(own["term"].to_numpy(), own["strength"].to_numpy()) for own in lexicons]

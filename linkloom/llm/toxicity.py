@@ -93,9 +93,9 @@ def _with_tree_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFram
 
 def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
     """Fit the map from tree scores to toxic shares, on rows that the trees have not seen."""
-    # One row at either end makes the map the identity where there is nothing to go by.
-    ends = scored.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "int(id)")
-    rows = scored.select("tree_score", "label").union(ends)
+    # A few rows on the diagonal keep the map near the identity where there is little to go by.
+    diagonal = scored.sparkSession.range(21, numPartitions=1).selectExpr("id / 20", "id / 20")
+    rows = scored.select("tree_score", "label").union(diagonal)
     return IsotonicRegression(featuresCol="tree_score", predictionCol="calibrated").fit(rows)
 
 
@@ -151,17 +151,16 @@ class ToxicityModel:
         A null text, or one without words, scores 0, as all do if there was nothing to learn from.
         Equal texts get equal scores. Scoring needs no shuffle.
         """
-        scored = self._scored(docs)
-        return scored.select(F.col("doc").withField(name, F.col("score")).alias("doc")).select("doc.*")
+        extended = F.col("doc").withField(name, F.col("score")).alias("doc")
+        return self._scored(docs).select(extended).select("doc.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with all their columns."""
         return self._scored(docs).where(F.col("score") < threshold).select("doc.*")
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(
-            F.struct("*").alias("doc"), _feature_column("text", self.lexicons, _FOLDS).alias("values")
-        )
+        values = _feature_column("text", self.lexicons, _FOLDS).alias("values")
+        rows = docs.select(F.struct("*").alias("doc"), values)
         if self.trees is None:
             return rows.select("doc", F.lit(0.0).alias("score"))
         calibrated = self.calibration.transform(_with_tree_score(rows, self.trees))
