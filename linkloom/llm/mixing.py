@@ -101,7 +101,8 @@ class Mixture:
         shift = _DRAW_BITS - shuffle_partitions(docs.sparkSession).bit_length()
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
         sized = docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw"))
-        sizes, total = measure(sized.withColumn("bucket", F.shiftright("draw", shift)), F.sum("size"))
+        bucketed = sized.withColumn("bucket", F.shiftright("draw", shift))
+        sizes, total = measure(bucketed, F.sum("size"))
         buckets = materialize(sizes.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
 
         given = weights.select("source", F.col("weight").cast("double"))

@@ -79,8 +79,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_tokens: int = 1 << 24) ->
     """
     is_short = F.col("length") < capacity
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
-    stored, short_count = measure(pieces.withColumns(alone), F.count_if(is_short), compression="zstd")
-    pools = max(math.ceil(short_count * capacity / pool_tokens), 1)
+    stored, shorts = measure(pieces.withColumns(alone), F.count_if(is_short), compression="zstd")
+    pools = max(math.ceil(shorts * capacity / pool_tokens), 1)
     dealt = stored.where(is_short).withColumn("_pool", F.pmod(F.xxhash64("sequence_id"), pools))
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -104,7 +104,7 @@ def pack_documents(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, token_ids, offsets): training rows, with the places where attention resets."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "token_ids"))).alias("pieces")
-    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(
         "sequence_id", token_ids.alias("token_ids"), F.col("pieces.offset").alias("offsets")

@@ -114,7 +114,7 @@ class QualityModel:
             shares = _term_shares(texts)
             vectors = _unit_rows(shares @ axes)
             blocks = np.array_split(vectors, len(vectors) * len(labels) // _COSINES_PER_BLOCK + 1)
-            votes = np.concatenate([_vote(block @ examples.T, labels, neighbours) for block in blocks])
-            return pa.array(np.where(shares.any(axis=1), votes.round(9), 0.0))
+            votes = [_vote(block @ examples.T, labels, neighbours) for block in blocks]
+            return pa.array(np.where(shares.any(axis=1), np.concatenate(votes).round(9), 0.0))
 
         return map_texts(score_texts, text, "double")

@@ -110,8 +110,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         scores, rows = (np.take_along_axis(best, order, 1) for best in (scores, rows))
     query, place = np.nonzero(scores > _NO_SCORE)
-    found = shard["id"].take(rows[query, place])
-    return pa.table([own_rows[query], queries["id"].take(query), found, scores[query, place]], _HITS)
+    ids = queries["id"].take(query), shard["id"].take(rows[query, place])
+    return pa.table([own_rows[query], *ids, scores[query, place]], _HITS)
 
 
 def _numbered(vectors: DataFrame, row: Column, *others: Column) -> DataFrame:
@@ -121,7 +121,8 @@ def _numbered(vectors: DataFrame, row: Column, *others: Column) -> DataFrame:
         " AND forall(terms, x -> x IS NOT NULL) AND forall(weights, x -> x IS NOT NULL)"
     )
     arrays = (F.col(name).cast("array<long>") for name in ("terms", "weights"))
-    return vectors.where(is_whole).select(F.col("id").cast("long"), *arrays, row.alias("row"), *others)
+    usable = vectors.where(is_whole)
+    return usable.select(F.col("id").cast("long"), *arrays, row.alias("row"), *others)
 
 
 def _postings(condition: Column | None = None) -> Column:
@@ -148,7 +149,7 @@ def _top_k(
     def search_block(block: pa.Table, shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by("id")
         starts = range(0, len(block), _QUERIES_PER_STEP)
-        hits = [_search_shard(block.slice(start, _QUERIES_PER_STEP), ordered, k) for start in starts]
+        hits = [_search_shard(block.slice(at, _QUERIES_PER_STEP), ordered, k) for at in starts]
         return pa.concat_tables([_HITS.empty_table(), *hits])
 
     by_block = dealt(queries, "block", blocks, "shard", shards)
@@ -159,7 +160,9 @@ def _top_k(
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
-def search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings: int = 1 << 20) -> DataFrame:
+def search(
+    queries: DataFrame, corpus: DataFrame, k: int, shard_postings: int = 1 << 20
+) -> DataFrame:
     """(query_id, rank, id, score): each query's ``k`` best rows, or all if there are fewer.
 
     Ties go to the smaller id. A row must list a term only once, and a missing term weighs 0, so a

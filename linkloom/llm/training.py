@@ -23,6 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     chosen = known.groupBy("doc_id").agg(majority).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    rows = docs.select("doc_id", plain_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", plain_text("text").alias("text"))
+    rows = texts.join(F.broadcast(chosen), "doc_id")
     one_per_id = rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return fan_out(one_per_id.groupBy("text").agg(majority), F.xxhash64("text"))

@@ -63,7 +63,7 @@ def _shape(path: Column, max_depth: int) -> Column:
     """The segments of a path, with identifiers generalised."""
     parts = F.split(F.regexp_replace(path, _IDENTIFIER, "{id}"), "/", max_depth + 2)
     segments = F.slice(parts, 2, max_depth + 1)
-    return F.transform(segments, lambda part, level: F.when(level < max_depth, part).otherwise("**"))
+    return F.transform(segments, lambda part, at: F.when(at < max_depth, part).otherwise("**"))
 
 
 def _wildcard_at(level: int) -> Column:
@@ -132,8 +132,8 @@ def learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     labelled = F.nullif(F.col("template_labelled"), F.lit(0)) + settings.smoothing
     bad = F.col("template_bad") + settings.smoothing * (bad_rate or 0.0)
     template = F.concat_ws("/", "host", "template").alias("template")
-    rated = _with_totals(shapes, "template")
-    templates = materialize(rated.select("host", "shape", template, (bad / labelled).alias("purity")))
+    rated = _with_totals(shapes, "template").withColumn("purity", bad / labelled)
+    templates = materialize(rated.select("host", "shape", template, "purity"))
     discard(shapes)
     return templates
 

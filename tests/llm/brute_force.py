@@ -15,7 +15,9 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def least_connected_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_connected_ids(
+    ids: list[int | None], links: Iterable[tuple[int, int]]
+) -> list[int | None]:
     """For each row, the least non-null id among the rows that ``links`` between places lead to."""
     groups = [{place} for place in range(len(ids))]
     for left, right in links:

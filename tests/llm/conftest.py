@@ -12,4 +12,8 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir):
     """Read some columns of a sample table without Spark."""
-    return lambda name, *columns: tuples(pq.read_table(f"{sample_dir}/{name}.parquet").select(columns))
+
+    def read(name, *columns):
+        return tuples(pq.read_table(f"{sample_dir}/{name}.parquet").select(columns))
+
+    return read

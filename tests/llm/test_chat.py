@@ -52,7 +52,7 @@ def test_a_conversation_is_rendered_with_one_shuffle_and_no_python(spark):
         "<|im_start|>user<|im_sep|>[\\INST] a\\b<|im_end|>"
         "<|im_start|>assistant<|im_sep|>😀<\\|im_end|><|im_end|>"
     )
-    assert [row.text[start : start + length] for start, length in row.loss_spans] == ["😀<\\|im_end|>"]
+    assert [row.text[at : at + length] for at, length in row.loss_spans] == ["😀<\\|im_end|>"]
     plan = final_plan(result)
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
 
@@ -62,12 +62,13 @@ def test_hostile_and_odd_rows_read_back_exactly(spark, session_settings):
     draw = random.Random(0)
     pieces = [*TEMPLATE.controls, *(control[1:] for control in TEMPLATE.controls), *"<[\\\\\n$😀 a"]
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>"]
+    places = [None, *range(40)]
     messages = [
-        (conv, draw.choice([None, *range(40)]), draw.choice(roles), "".join(draw.choices(pieces, k=8)))
+        (conv, draw.choice(places), draw.choice(roles), "".join(draw.choices(pieces, k=8)))
         for conv in [1] * 150 + [None] * 5 + list(range(2, 100))
     ]
-    messages += [messages[0]] * 3 + [(1, 3, "assistant", None), (2, 0, "assistant", "long " * 99_999)]
-    rows = [(conv, turn, no, 0, "message", *said) for no, (conv, turn, *said) in enumerate(messages)]
+    messages += [messages[0]] * 3 + [(1, 3, "assistant", None), (2, 0, "assistant", "ha " * 99_999)]
+    rows = [(*said[:2], no, 0, "message", *said[2:]) for no, said in enumerate(messages)]
     with settings(spark, session_settings):
         parts = format_chats(log(spark, rows), TEMPLATE, part_chars=1_000).withColumns(
             {

@@ -31,7 +31,8 @@ def by_definition(rows):
         if vector and None not in vector and np.isfinite(vector).all() and any(vector):
             line[: len(vector)] = unit(np.array(vector) / np.abs(vector).max())
     lengths = np.array([len(vector or []) for _, vector in rows])
-    linked = (matrix @ matrix.T >= 0.9) & (lengths == lengths[:, None]) & ~np.eye(len(rows), dtype=bool)
+    linked = (matrix @ matrix.T >= 0.9) & (lengths == lengths[:, None])
+    np.fill_diagonal(linked, False)
     ids = [vec_id for vec_id, _ in rows]
     least = least_connected_ids(ids, np.argwhere(linked))
     kept = [own is not None and own == first for own, first in zip(ids, least, strict=True)]
@@ -46,7 +47,8 @@ def rows():
     chain = [bases[0]]
     for _ in range(25):
         chain.append(at_cosine(draw, chain[-1], 0.92))
-    crowds = [at_cosine(draw, np.tile(bases[no], (70, 1)), near) for no, near in [(1, 0.94), (2, 0.999)]]
+    spreads = [(1, 0.94), (2, 0.999), (2, 0.973)]
+    crowds = [at_cosine(draw, np.tile(bases[no], (70, 1)), near) for no, near in spreads]
     pairs = [at_cosine(draw, bases[3:30], 0.9001), 7 * at_cosine(draw, bases[30:], 0.8999)]
     scaled = [bases[3] * 1e300, bases[3] * 1e-300, *[bases[4]] * 40]
     vectors = np.vstack([bases, chain, *crowds, *pairs, scaled]).tolist()

@@ -78,7 +78,7 @@ def test_the_sample_documents(spark, sample_dir, sample_rows):
     assert_losses(queries.target_likeness(spark, sample_dir), by_definition(rows, NgramSettings()))
 
 
-def test_good_documents_outside_the_target_score_lower_than_bad_ones(spark, sample_dir, sample_rows):
+def test_good_documents_outside_the_target_score_below_bad_ones(spark, sample_dir, sample_rows):
     labels = sample_rows("labels", "doc_id", "quality")
     good, bad = ([no for no, quality in labels if quality == kind] for kind in (1, 0))
     docs = queries.read_table(spark, sample_dir, "documents")

@@ -53,16 +53,18 @@ def rows():
         chain.append(edited(draw, chain[-1], 2))
     quoting = [passage + words(draw, draw.randrange(30)) for _ in range(40)]
     # With 20 shingles and 17 or 16 of them, similarity is exactly 85% or 80%.
-    edges = [[f"{mark}{no}" for no in range(n)] for mark, cut in ("a3", "b4") for n in (24, 24 - int(cut))]
+    lengths = [("a", 24), ("a", 21), ("b", 24), ("b", 20)]
+    edges = [[f"{mark}{no}" for no in range(length)] for mark, length in lengths]
     texts = [" ".join(text) for text in [*crowd, *twins, *chain, *quoting, *edges, *[base] * 30]]
-    texts += ["One two", "one\t\nTWO ", "two one", "É", "é", "a\xa0b", "a b", "x " * 5, "x " * 50, "x " * 4]
+    texts += ["One two", "one\t\nTWO ", "two one", "É", "é", "a\xa0b", "a b"]
+    texts += ["x " * 4, "x " * 5, "x " * 50]
     odd = odd_documents()
     texts += [odd[3][1] + " and a new end", odd[8][1]]
     return [(no, text, "") for no, text in enumerate(draw.sample(texts, len(texts)))] + odd
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("block_shingles", [1 << 19, 12_000])
+@pytest.mark.parametrize("block_shingles", [1 << 20, 12_000])
 def test_groups_are_those_of_all_pairs(spark, rows, block_shingles):
     settings = MinHashSettings(threshold=0.85, block_shingles=block_shingles)
     assert bag(near_duplicate_groups(documents(spark, rows), settings)) == by_definition(rows, 85)

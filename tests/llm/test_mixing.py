@@ -17,7 +17,8 @@ def targets_by_definition(sizes):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(ordered)}
     targets, budget = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: budget * weight / sum(weights.values()) for source, weight in weights.items()}
+        level = budget / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
         if not (above := [source for source in shares if shares[source] > 2 * sizes[source]]):
             return targets | shares
         for source in above:
@@ -31,13 +32,15 @@ def assert_meets_targets(report, rows):
     for _, text, source in rows:
         sizes[source].append(len(split_words(text)))
     targets = targets_by_definition({source: sum(own) for source, own in sizes.items()})
-    assert bag(report.select("doc_id", "size")) == Counter((r[0], len(split_words(r[1]))) for r in rows)
+    expected = Counter((no, len(split_words(text))) for no, text, _ in rows)
+    assert bag(report.select("doc_id", "size")) == expected
     for row in report.collect():
         assert row.source_size == sum(sizes[row.source])
         assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
-    assert all(abs(taken[source] - targets[source]) <= max(own) / 2 for source, own in sizes.items())
+    for source, own in sizes.items():
+        assert abs(taken[source] - targets[source]) <= max(own) / 2
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +81,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, rows):
 
 def test_a_source_without_a_positive_weight_is_left_out(spark):
     docs = documents(spark, [(no, "one two", source) for no, source in enumerate("abcd")])
-    weights = frame(spark, [("a", 1), ("b", None), ("c", -1), ("z", 5)], "source string, weight int")
+    given = [("a", 1), ("b", None), ("c", -1), ("z", 5)]
+    weights = frame(spark, given, "source string, weight int")
     assert bag(Mixture.plan(docs, weights).apply(docs).select("source")) == {("a",): 2}
 
 

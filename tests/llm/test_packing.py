@@ -21,7 +21,9 @@ from tests.llm.made_up import documents, odd_documents, prose
 from tests.support import bag
 
 # Made up to sit on every boundary at which a tokenizer might split.
-FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0\u2003\u3000.,!'|<7aZé×ж語😀", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0\u2003\u3000.,!'|<7aZé×ж語😀"]
+FRAGMENTS += ["  ", "'s", "'ll", "<|endoftext|>", " Straße", "í"]
+LONG_AND_ODD = [(1, " a" * 1023, ""), (2, " a" * 1024, ""), *odd_documents()]
 
 
 def load(name="byte_bpe_50k.json"):
@@ -77,7 +79,7 @@ def assert_packed(packed, rows):
     return len(fills) - math.ceil(sum(fills.values()) / 1024)
 
 
-@pytest.mark.parametrize("rows", [odd_documents() + [(1, " a" * 1023, ""), (2, " a" * 1024, "")], []])
+@pytest.mark.parametrize("rows", [LONG_AND_ODD, []])
 def test_odd_rows_and_no_rows_are_packed(spark, rows):
     assert assert_packed(queries.training_sequences(documents(spark, rows)), rows) == 0
 

@@ -40,7 +40,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, samp
     assert (kept["toxicity"][5005], kept["near_dedup"][5005]) == (2, 1)
     assert kept["mixing"].keys() <= kept["near_dedup"].keys()
     assert set(kept["mixing"].values()) == {1, 2}
-    assert ids_of(corpus_pipeline.pack(spark, docs, sample_dir).where("piece = 0")) == kept["mixing"]
+    packed = corpus_pipeline.pack(spark, docs, sample_dir)
+    assert ids_of(packed.where("piece = 0")) == kept["mixing"]
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

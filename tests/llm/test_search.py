@@ -46,9 +46,11 @@ def test_dense_vectors_with_ties_and_odd_rows(spark, shard_postings, k):
     rows = [(no, draw.choices(levels, k=5)) for no in draw.sample(range(-200, 300), 500)]
     rows += [(no, [1.0] * 5) for no in range(400, 500)] + [(500, [1.0] * 5)] * 3
     rows += [(520, None), (540, [None]), (560, [math.nan]), (580, [math.inf]), (None, [9.0])]
-    rows += [(600, []), (620, [0.0] * 5), (640, [0.5] * 2_000), (660, [3e6 + 0.02]), (661, [3e6 + 0.05])]
+    rows += [(600, []), (620, [0.0] * 5), (640, [0.5] * 2_000)]
+    rows += [(660, [3e6 + 0.02]), (661, [3e6 + 0.05])]
     vectors = with_clashes(frame(spark, rows, "vec_id long, embedding array<double>"))
-    found = search_within(with_clashes(quantize(vectors, 64)), F.col("id") % 20 == 0, k, shard_postings)
+    corpus = with_clashes(quantize(vectors, 64))
+    found = search_within(corpus, F.col("id") % 20 == 0, k, shard_postings)
     assert bag(found) == dense_by_definition(rows, k)
 
 
@@ -61,7 +63,8 @@ def test_sparse_queries_against_a_separate_corpus(spark):
 
     def table(rows):
         broken = [(-1, None, [1]), (-2, [1, 2], [1]), (-3, [None], [1]), (-4, [1], [None])]
-        return frame(spark, [(no, list(row), list(row.values())) for no, row in rows] + broken, SPARSE)
+        whole = [(no, list(row), list(row.values())) for no, row in rows]
+        return frame(spark, whole + broken, SPARSE)
 
     asked, corpus = made_up(300, 5), made_up(1_500, 20)
     assert bag(search(table(asked), table(corpus), k=5)) == by_definition(asked, corpus, 5)

@@ -36,9 +36,10 @@ def judged(spark, labelled_urls, rules=()):
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_addresses_are_split_and_ruled_by_definition(spark):
     urls = [None, "", "example.net/en/", "://", "http://net", "http://net/", "x://NET/É?a#b"]
-    urls += ["http://planet/", "http://ÉX.Example.NET/en/1", "http://example.net/EN/", "a?b://org/fr/"]
+    urls += ["http://planet/", "http://ÉX.Example.NET/en/1", "http://example.net/EN/"]
     urls += ["http://badexample.com/de/", "http://a.example.com/de/?u=http://org/fr/", "h://org/fr"]
-    urls += ["http://u@example.net:80/en/", "http://a.net#/en/", "http://a.org/fr/\n" + "x/" * 50_000]
+    urls += ["http://u@example.net:80/en/", "http://a.net#/en/", "a?b://org/fr/"]
+    urls += ["http://a.org/fr/\n" + "x/" * 50_000]
     rows = [(no, url, None) for no, url in enumerate(urls)] + [(None, urls[5], None)] * 2
     pages = with_clashes(frame(spark, rows, PAGES))
     result = judge_urls(pages, F.col("spam"), queries.URL_RULES, TreeSettings(max_depth=2))
@@ -52,7 +53,8 @@ def test_templates_block_what_is_nearly_all_bad(spark):
     pages += [(f"http://b.io/ads/{no}", False) for no in range(30)]
     pages += [(f"http://a.io/user/{'u' * no}/spam", no > 1 or None) for no in range(1, 12)]
     # One bad label proves little about a branch, but eight such branches together do.
-    pages += [(f"http://c.io/{'t' * tag}/{no}", no == 0 or None) for tag in range(1, 9) for no in range(3)]
+    for tag in range(1, 9):
+        pages += [(f"http://c.io/{'t' * tag}/{no}", no == 0 or None) for no in range(3)]
     pages += [(f"http://c.io/about/{no}", None) for no in range(3)]
     pages += [(f"http://d.io/once/{no}", no == 0 or None) for no in range(3)]
     result = judged(spark, pages, [Rule("allow", "a.io", "/ads/7")])
