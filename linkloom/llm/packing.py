@@ -24,10 +24,10 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)
     piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-    start = piece * capacity
-    length = np.minimum(sizes[owner] - start, capacity)
+    end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
+    length = np.minimum(end, capacity)
     token_ids = cut_bytes(ids, np.r_[0, np.cumsum(length)] * ID_TYPE.itemsize)
-    columns = [doc_ids.take(owner), piece.astype(np.int32), start, length, token_ids]
+    columns = [doc_ids.take(owner), piece.astype(np.int32), end - length, length, token_ids]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
 
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: i
     """(doc_id, piece, start, length, token_ids) for rows (doc_id, text).
 
     A document is its ids followed by ``end_id``, so a null or empty text is that id alone. Only a
-    document longer than ``capacity`` is cut: into full pieces, and a last one with the rest.
+    document longer than ``capacity`` is cut: into full pieces, after a first one with the rest.
     ``token_ids`` holds little-endian unsigned 32-bit numbers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,8 @@ def assert_packed(packed, rows):
     tokenizer, expected = load(), Counter()
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        for piece, start in enumerate(range(0, len(ids), 1024)):
-            own = np.array(ids[start : start + 1024], ID_TYPE)
+        for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -1024)[::-1]])):
+            own = np.array(ids[start:end], ID_TYPE)
             expected[doc_id, piece, start, len(own), zlib.crc32(own.tobytes())] += 1
     assert bag(packed.select("doc_id", "piece", "start", "length", "ids_crc32")) == expected
     fills = defaultdict(int)
