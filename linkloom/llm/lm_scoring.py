@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm import varints
 from linkloom.llm.batches import (
     Words,
     bounded_slices,
@@ -38,7 +39,7 @@ _UNKNOWN_KINDS = 3
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 2 + _UNKNOWN_KINDS
 _MODELS = ("target", "background")
 _CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary"
-_COUNTS = "chunk long, shard long, target array<long>, background array<long>"
+_COUNTS = "chunk long, shard long, target binary, background binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -111,7 +112,7 @@ def _encode(rows: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFra
 
 
 class _ChunkNgrams:
-    """The distinct n-gram ``keys`` of one stored chunk, ordered by their ``shards``.
+    """The distinct n-gram ``keys`` of one stored chunk, ascending within each of their ``shards``.
 
     ``endings[n - 1][i]`` is the place in ``keys`` of the n-gram that ends at token ``i``. The token
     before a document's first is a boundary, and a context never reaches across that.
@@ -147,28 +148,32 @@ def _doubled_boundary(times: int) -> int:
 
 
 def _requests(chunk: pa.RecordBatch, order: int, shard_count: int) -> pa.RecordBatch:
-    """A chunk's own counts, as one row of lists for each shard."""
+    """A chunk's own counts, as one row of packed lists for each shard."""
     ngrams = _ChunkNgrams(chunk, order, shard_count)
     shards, sizes = np.unique(ngrams.shards, return_counts=True)
     endings = np.stack(ngrams.endings)
+    steps, firsts = np.diff(ngrams.keys, prepend=0), np.cumsum(sizes) - sizes
+    steps[firsts] = ngrams.keys[firsts]
     lists = {
         "target": np.bincount(endings[:, ngrams.is_target].ravel(), minlength=len(ngrams.keys)),
         "background": np.bincount(endings.ravel()),
-        "keys": ngrams.keys,
+        "key_steps": steps,
     }
-    columns = {name: to_lists(values, sizes) for name, values in lists.items()}
+    columns = {name: varints.pack(values, sizes) for name, values in lists.items()}
     chunks = np.full(len(shards), chunk["chunk"][0].as_py())
-    return pa.record_batch({"chunk": chunks, "shard": shards, **columns})
+    return pa.record_batch({"chunk": chunks, "shard": shards, **columns, "size": sizes})
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Replace each chunk's counts of a shard's n-grams by the totals over all chunks."""
-    codes = pc.list_flatten(requests["keys"]).combine_chunks().dictionary_encode().indices.to_numpy()
-    sizes = pc.list_value_length(requests["keys"]).to_numpy()
+    sizes = requests["size"].to_numpy()
+    running = np.r_[0, varints.unpack(requests["key_steps"]).cumsum()]
+    keys = running[1:] - np.repeat(running[np.cumsum(sizes) - sizes], sizes)
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
     answers = requests.select(["chunk", "shard"])
     for model in _MODELS:
-        totals = np.bincount(codes, flat(requests[model])).astype(np.int64)
-        answers = answers.append_column(model, to_lists(totals[codes], sizes))
+        totals = np.bincount(codes, varints.unpack(requests[model])).astype(np.int64)
+        answers = answers.append_column(model, varints.pack(totals[codes], sizes))
     return answers
 
 
@@ -227,12 +232,12 @@ def cross_entropy_difference(
         ngrams, answers = _ChunkNgrams(chunk, settings.order, shard_count), answers.sort_by("shard")
         columns = {"doc_id": pc.list_flatten(chunk["doc_ids"]), "n_tokens": ngrams.lengths}
         for model, own, size in zip(_MODELS, (ngrams.is_target, 1), totals, strict=True):
-            counts = flat(answers[model])
+            counts = varints.unpack(answers[model])
             losses = _bits_per_token(ngrams, counts, own, size, types, settings.smoothing)
             columns[f"{model}_loss"] = losses
         return pa.table(columns)
 
-    requests = chunks.mapInArrow(request, f"{_COUNTS}, keys array<long>")
+    requests = chunks.mapInArrow(request, f"{_COUNTS}, key_steps binary, size long")
     answers = fan_out(requests, "shard").groupBy("shard").applyInArrow(_answer, _COUNTS)
     by_chunk = [fan_out(side, "chunk").groupBy("chunk") for side in (chunks, answers)]
     scored = by_chunk[0].cogroup(by_chunk[1]).applyInArrow(score, _LOSSES)
