@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm import varints
@@ -30,7 +30,7 @@ from linkloom.llm.batches import (
     to_lists,
 )
 from linkloom.operators.skew import fan_out
-from linkloom.workspace import measure
+from linkloom.workspace import discard, materialize, measure
 
 # An n-gram's key is its ids side by side. No id is 0, so keys of different orders differ.
 _ID_BITS = 21
@@ -47,10 +47,10 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramSettings:
     """Models of n-grams up to ``order``, which is 1, 2 or 3.
 
-    The vocabulary is the ``vocabulary_size`` commonest words that the target has ``min_count``
-    times; all others become one of three unknown words, which are counted and scored like any. Each
-    order is smoothed with ``smoothing`` pseudo-counts from the order below. ``chunk_bytes`` sizes
-    the tasks and never changes the result.
+    The vocabulary is the words that the target has ``min_count`` times, or as many more times as
+    leaves at most ``vocabulary_size``, which bounds its broadcast. All others become one of three
+    unknown words, which are counted and scored like any. Each order is smoothed with ``smoothing``
+    pseudo-counts from the order below. ``chunk_bytes`` sizes the tasks, and not the result.
     """
 
     order: int = 2
@@ -80,9 +80,15 @@ def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray
                 yield pa.record_batch({"word": _word_hashes(words), "n": counts}).filter(counts > 0)
 
     partial = target.select("text").mapInArrow(count, "word long, n long")
-    common = partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_count)
-    chosen = common.orderBy(F.desc("n"), "word").limit(settings.vocabulary_size)
-    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    totals = partial.groupBy("word").agg(F.sum("n").alias("n"))
+    common = materialize(totals.where(F.col("n") >= settings.min_count))
+    # The window sees one row for each distinct count, about the square root of all words at most.
+    at_least = F.sum("count").over(Window.orderBy(F.desc("n")))
+    sizes = common.groupBy("n").count().withColumn("size", at_least)
+    (least,) = sizes.where(F.col("size") <= settings.vocabulary_size).agg(F.min("n")).first()
+    chosen = common.where(F.col("n") >= F.lit(least)).toArrow()
+    discard(common)
+    return chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
 def _word_ids(words: Words, known: pa.Array) -> np.ndarray:
@@ -114,8 +120,8 @@ def _encode(rows: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFra
 class _ChunkNgrams:
     """The distinct n-gram ``keys`` of one stored chunk, ascending within each of their ``shards``.
 
-    ``endings[n - 1][i]`` is the place in ``keys`` of the n-gram that ends at token ``i``. The token
-    before a document's first is a boundary, and a context never reaches across that.
+    ``endings[n - 1][i]`` is the place in ``keys`` of the n-gram that ends at token ``i``. All that
+    stands before a document's first token counts as a boundary.
     """
 
     def __init__(self, chunk: pa.Table | pa.RecordBatch, order: int, shard_count: int):
@@ -124,14 +130,14 @@ class _ChunkNgrams:
         raw = pa.decompress(chunk["tokens"][0].as_buffer(), 4 * len(self.is_target), "zstd")
         tokens = np.frombuffer(raw, np.int32).astype(np.int64)
         self.is_first = np.roll(tokens, 1) == _BOUNDARY
-        distinct, endings, grams = [], [], tokens
+        distinct, endings, context, padding = [], [], 0, 0
         for _ in range(order):
+            grams = (context << _ID_BITS) | tokens
             encoded = pa.array(grams).dictionary_encode()
             endings.append(encoded.indices.to_numpy() + sum(map(len, distinct)))
             distinct.append(encoded.dictionary.to_numpy())
-            # A trigram at a first token has the boundary twice, and so a key that no other has.
-            context = np.where(self.is_first, _doubled_boundary(len(distinct)), np.roll(grams, 1))
-            grams = (context << _ID_BITS) | tokens
+            padding = (padding << _ID_BITS) | _BOUNDARY
+            context = np.where(self.is_first, padding, np.roll(grams, 1))
         keys = np.concatenate(distinct)
         shards = (scramble(keys.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
         by_key = keys.argsort()
@@ -143,10 +149,6 @@ class _ChunkNgrams:
         self.endings = [places[own] for own in endings]
 
 
-def _doubled_boundary(times: int) -> int:
-    return sum(_BOUNDARY << (_ID_BITS * place) for place in range(times))
-
-
 def _requests(chunk: pa.RecordBatch, order: int, shard_count: int) -> pa.RecordBatch:
     """A chunk's own counts, as one row of packed lists for each shard."""
     ngrams = _ChunkNgrams(chunk, order, shard_count)
@@ -187,9 +189,9 @@ def _bits_per_token(
     seen = [counts[places] - own for places in ngrams.endings]
     chance = (seen[0] + 1) / (total - own + types)
     for order in range(1, len(seen)):
-        longer = (seen[order] + alpha * chance) / (
-            np.roll(counts[ngrams.endings[order - 1]], 1) - own + alpha
-        )
+        context_seen = np.roll(counts[ngrams.endings[order - 1]], 1) - own
+        longer = (seen[order] + alpha * chance) / (context_seen + alpha)
+        # A document's first token has just one boundary for its context.
         chance = np.where(ngrams.is_first, chance, longer) if order > 1 else longer
     starts = np.cumsum(ngrams.lengths) - ngrams.lengths
     return np.add.reduceat(-np.log2(chance), starts) / ngrams.lengths

@@ -21,7 +21,8 @@ def by_definition(rows, settings):
     """(doc_id, n_tokens, target_loss, background_loss) for rows (doc_id, text, is_target)."""
     texts = [split_words((text or "").lower()) for _, text, _ in rows]
     seen = Counter(word for text, row in zip(texts, rows, strict=True) if row[2] for word in text)
-    known = {word for word, count in seen.items() if count >= settings.min_count}
+    left_out = max([0, *(count for _, count in seen.most_common()[settings.vocabulary_size :])])
+    known = {word for word, count in seen.items() if count >= max(settings.min_count, left_out + 1)}
 
     def token(word):
         return word if word in known else min(len(word) - len(word.strip(PUNCTUATION)), 2)
@@ -63,7 +64,7 @@ def test_losses_of_odd_rows_over_many_chunks_and_shards(spark, order, wanted):
     draw = random.Random(0)
     rows = [(no, prose(draw, draw.randrange(1, 90)), draw.choice("ab")) for no in range(200)]
     rows += odd_documents()
-    settings = NgramSettings(order=order, chunk_bytes=9_000)
+    settings = NgramSettings(order=order, vocabulary_size=500 * order**2, chunk_bytes=9_000)
     result = cross_entropy_difference(documents(spark, rows), F.col("source") == wanted, settings)
     assert_losses(result, by_definition([(*row[:2], row[2] == wanted) for row in rows], settings))
 
