@@ -12,8 +12,10 @@ conversation, ``message_id`` tells apart messages of one turn, and ``seq`` order
 | `delete`     | It is withdrawn, unless a later event starts it again  |
 """
 
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         forbidden = {control[:1] for control in self.controls} | {"\\"}
         if any(len(c) < 2 or c[0] == "\\" or forbidden & set(c[1:]) for c in self.controls):
-            raise ValueError("a control string needs a first character that none of them has inside")
+            raise ValueError("no control string may hold a backslash or a first character inside")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -55,22 +57,22 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Break up every control string."""
-        return F.regexp_replace(text, self._heads(), r"$0\\")
+        return self._replace(text, self._heads(), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
-        return F.regexp_replace(text, rf"({self._heads()})\\", "$1")
+        return self._replace(text, rf"({self._heads()})\\", "$1")
 
     def read_turns(self, formatted: Column) -> Column:
         """Parse rendered text back into an array of (role, text)."""
 
-        def parse(turn: Column) -> Column:
-            role = F.substring_index(turn, self.text_start, 1)
-            text = F.substring_index(turn, self.text_start, -1)
-            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+        def parse(halves: Column) -> Column:
+            role = self.unescape(F.substr(halves[0], F.lit(len(self.turn_start) + 1)))
+            return F.struct(role.alias("role"), self.unescape(halves[1]).alias("text"))
 
-        pattern = f"(?s){re.escape(self.turn_start)}(.*?){re.escape(self.turn_end)}"
-        return F.transform(F.regexp_extract_all(formatted, F.lit(pattern)), parse)
+        turns = F.array_remove(F.split(formatted, re.escape(self.turn_end)), "")
+        halves = F.transform(turns, lambda turn: F.split(turn, re.escape(self.text_start), 2))
+        return F.transform(halves, parse)
 
     def read_spans(self, formatted: Column, spans: Column) -> Column:
         """The unescaped texts that (start, length) ``spans`` cover in rendered text."""
@@ -78,6 +80,12 @@ class ChatTemplate:
             spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"]))
         )
 
+    def _replace(self, text: Column, pattern: str, replacement: str) -> Column:
+        """Most texts hold no first character of a control string, and are spared the pattern."""
+        finds = (text.contains(first) for first in sorted({c[0] for c in self.controls}))
+        replaced = F.regexp_replace(text, pattern, replacement)
+        return F.when(reduce(operator.or_, finds), replaced).otherwise(text)
+
     def _heads(self) -> str:
         """A pattern for the first character of a control string, escaped or not."""
         return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
@@ -161,6 +169,5 @@ def format_chats(
         return F.struct(relative.cast("int").alias("start"), length.cast("int").alias("length"))
 
     spans = F.transform(F.filter("turns", lambda turn: turn["is_trained"]), span)
-    return parts.select(
-        "conv_id", "part", F.array_join("turns.rendered", "").alias("text"), spans.alias("loss_spans")
-    )
+    whole = F.array_join("turns.rendered", "").alias("text")
+    return parts.select("conv_id", "part", whole, spans.alias("loss_spans"))
