@@ -15,10 +15,3 @@
 
 `queries` binds them to a folder of tables. The rest of the library does not depend on any of this.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks then carry the code that they need, and executors work without the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
