@@ -1,7 +1,8 @@
 """Group texts that share most of their word shingles, by MinHash with tensored banding.
 
 1. Texts with equal shingle sets become one node, so exact copies cost nothing further.
-2. Nodes that share a table key form a bucket. Any two nodes of a bucket are candidates.
+2. Two nodes that share a table key are candidates. Shared keys with the same first half form one
+   bucket, so a node is in fewer buckets than it has halves.
 3. Each node is sent to one neighbourhood, where a task verifies the candidates on their full sets.
    That settles most buckets, and joins up a huge group of near copies in linear time.
 4. Buckets whose nodes are still apart are verified in tiles of two bounded blocks. Only tiles that
@@ -31,6 +32,8 @@ _SIGNATURE = "struct<fingerprint: binary, n_shingles: long, half_keys: array<lon
 _ROW_KEY = ["id_hash", "text_hash"]
 # A block is sized by its shingles, and each node counts this many more, which bounds their number.
 _NODE_WEIGHT = 1024
+# The blocks of a home never meet, so unlike those of a bucket they can be small at no cost.
+_HOME_BLOCKS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class MinHashSettings:
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-6
-    block_shingles: int = 1 << 19
+    block_shingles: int = 1 << 20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and self.miss_rate > 0 and self.shingle_words > 0):
@@ -70,14 +73,15 @@ def _signatures(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     signed = docs.select("doc_id", *_row_key(), map_texts(sign, "text", _SIGNATURE).alias("of"))
-    return signed.select("doc_id", *_ROW_KEY, "of.*", F.monotonically_increasing_id().alias("serial"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    return signed.select("doc_id", *_ROW_KEY, "of.*", serial)
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """One node for each non-empty set, with the id and the key of its first row."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *_ROW_KEY, "serial", "half_keys"))
-    nodes = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(first.alias("row"))
-    return nodes.selectExpr(
+    sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
+    return sets.agg(first.alias("row")).selectExpr(
         "row.serial AS node",
         "row.doc_id AS first_id",
         *(f"row.{name}" for name in [*_ROW_KEY, "half_keys"]),
@@ -93,7 +97,7 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """(node, bucket, half, leader) for each table key that a node shares; ``half`` is its first.
+    """(node, half, leader) for each ``half`` that begins a table key which the node shares.
 
     A table key can only be shared if both its halves are, so keys are formed from those alone.
     """
@@ -102,8 +106,9 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     lists = materialize(fan_out(lists.where("size(halves) > 1"), F.xxhash64("node")))
     firsts = lists.selectExpr("node", "halves", "posexplode(halves) AS (place, half)")
     pairs = firsts.select("node", "half", F.explode(after("halves", F.col("place"))).alias("other"))
-    keys = pairs.select("node", "half", F.xxhash64("half", "other").alias("bucket"))
-    buckets = materialize(_shared(keys, "bucket"))
+    keys = pairs.select("node", "half", F.xxhash64("half", "other").alias("table_key"))
+    members = _shared(keys, "table_key").groupBy("node", "half")
+    buckets = materialize(members.agg(F.min("leader").alias("leader")))
     discard(lists)
     return buckets
 
@@ -115,7 +120,7 @@ def _block_count(weight: Column, settings: MinHashSettings) -> Column:
 def _candidates(
     docs: DataFrame, nodes: DataFrame, buckets: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """The nodes that are in a bucket, with their ``shingles``, their ``home`` and its ``blocks``."""
+    """The nodes that are in a bucket, with their ``shingles``, ``home`` and its ``blocks``."""
     width = settings.shingle_words
 
     def shingle(texts: pa.Array) -> pa.Array:
@@ -123,12 +128,13 @@ def _candidates(
 
     homes = buckets.groupBy("node").agg(F.min("leader").alias("home"))
     housed = materialize(nodes.drop("first_id", "fingerprint").join(homes, "node"))
-    sizes = housed.groupBy("home").agg(_block_count(F.sum("weight"), settings).alias("blocks"))
-    wanted = split_join(docs.select(*_row_key(), "text"), housed.select(_ROW_KEY), _ROW_KEY, "semi")
-    sets = wanted.dropDuplicates(_ROW_KEY).select(
-        *_ROW_KEY, map_texts(shingle, "text", "binary").alias("shingles")
-    )
-    candidates = materialize(sets.join(split_join(housed, sizes, "home"), _ROW_KEY).drop(*_ROW_KEY))
+    blocks = _block_count(F.sum("weight") * _HOME_BLOCKS_PER_BLOCK, settings)
+    sizes = housed.groupBy("home").agg(blocks.alias("blocks"))
+    texts = docs.select(*_row_key(), "text")
+    wanted = split_join(texts, housed.select(_ROW_KEY), _ROW_KEY, "semi").dropDuplicates(_ROW_KEY)
+    sets = wanted.select(*_ROW_KEY, map_texts(shingle, "text", "binary").alias("shingles"))
+    sized = split_join(housed, sizes, "home")
+    candidates = materialize(sets.join(sized, _ROW_KEY).drop(*_ROW_KEY))
     discard(housed)
     return candidates
 
@@ -159,7 +165,8 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     hopeful = hopeful[np.argsort((sizes - shared_sizes)[hopeful])]
     for place, node in enumerate(hopeful[:-1], 1):
         others = hopeful[place:][roots[hopeful[place:]] != roots[node]]
-        others = others[suffices(np.minimum(shared_sizes[others], shared_sizes[node]), node, others)]
+        at_most = np.minimum(shared_sizes[others], shared_sizes[node])
+        others = others[suffices(at_most, node, others)]
         others = others[(half_keys[others] == half_keys[node]).sum(axis=1) >= 2]
         if len(others):
             is_marked[shared[node]] = True
@@ -188,36 +195,37 @@ def _link_at_home(candidates: DataFrame, settings: MinHashSettings) -> DataFrame
     return _link_tiles(members, ["home", "cut", "block"], settings)
 
 
-def _open_groups(buckets: DataFrame, candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """(half, node, label, weight) for the buckets that may still hide a link.
+def _open_layouts(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """(half, main, loose, settled) for the buckets that may still hide a link.
 
-    A bucket is settled if its nodes are connected already, or were all in one task. The open ones
-    that have the same first half form one group, so a node is in fewer groups than it has halves.
+    A bucket is done if its nodes are connected already, or were all in one task. Otherwise its
+    ``main`` component takes ``settled`` blocks, and the rest takes ``loose`` ones.
     """
-    met_in = F.expr("IF(blocks = 1, home, -1 - node)").alias("met_in")
-    states = with_labels(candidates.select("node", "weight", met_in), labels)
-    members = split_join(buckets, states, "node")
-    is_open = F.expr("min(label) != max(label) AND min(met_in) != max(met_in)")
-    still_open = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    inside = split_join(members, still_open, "bucket", "semi")
-    return materialize(inside.select("half", "node", "label", "weight").distinct())
-
-
-def _link_open_groups(
-    groups: DataFrame, candidates: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Verify each group's ``loose`` nodes against one another and against its main component."""
-    components = groups.groupBy("half", "label").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    components = members.groupBy("half", "label").agg(
+        F.sum("weight").alias("weight"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+        F.min("met_in").alias("first_task"),
+        F.max("met_in").alias("last_task"),
     )
     layouts = components.groupBy("half").agg(
+        F.expr("count(*) > 1 AND min(first_task) != max(last_task) AS is_open"),
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         F.bit_xor("roster").alias("roster"),
         _block_count(F.sum("weight") - F.max("weight"), settings).alias("loose"),
         _block_count(F.max("weight"), settings).alias("settled"),
     )
-    # Groups with the very same nodes are verified once.
-    layouts = layouts.groupBy("main", "roster", "loose", "settled").agg(F.min("half").alias("half"))
+    # Buckets with the very same nodes are verified once.
+    alike = layouts.where("is_open").groupBy("main", "roster", "loose", "settled")
+    return alike.agg(F.min("half").alias("half"))
+
+
+def _link_open_buckets(
+    buckets: DataFrame, candidates: DataFrame, labels: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Verify each open bucket's loose nodes against one another and against its main component."""
+    met_in = F.expr("IF(blocks = 1, home, -1 - node) AS met_in")
+    groups = buckets.join(with_labels(candidates.select("node", "weight", met_in), labels), "node")
+    layouts = materialize(_open_layouts(groups, settings))
     draw = "xxhash64(node, half)"
     blocks = split_join(groups, layouts, "half").selectExpr(
         "*", f"IF(label = main, loose + pmod({draw}, settled), pmod({draw}, loose)) AS block"
@@ -236,12 +244,11 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame,
     buckets = _buckets(nodes)
     candidates = _candidates(docs, nodes, buckets, settings)
     early = _link_at_home(candidates, settings)
-    groups = _open_groups(buckets, candidates, early)
-    late = _link_open_groups(groups, candidates, settings).toDF("label", "final")
+    late = _link_open_buckets(buckets, candidates, early, settings).toDF("label", "final")
     relabelled = split_join(with_labels(candidates.select("node"), early), late, "label", "left")
     labels = relabelled.select("node", F.coalesce("final", "label"))
     named = name_components(nodes.drop("half_keys", "weight"), labels)
-    discard(nodes, buckets, candidates, groups)
+    discard(nodes, buckets, candidates)
     return rows, named
 
 
