@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from linkloom.llm.batches import bounded_slices, cut_bytes, plain_text
 from linkloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from linkloom.llm.token_ids import ID_TYPE, Encoder
-from linkloom.operators.skew import fan_out
+from linkloom.operators.skew import shuffle_partitions
 from linkloom.workspace import measure
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -81,12 +81,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_tokens: int = 1 << 24) ->
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     stored, shorts = measure(pieces.withColumns(alone), F.count_if(is_short), compression="zstd")
     pools = max(math.ceil(shorts * capacity / pool_tokens), 1)
-    dealt = stored.where(is_short).withColumn("_pool", F.pmod(F.xxhash64("sequence_id"), pools))
+    draw = F.pmod(F.xxhash64("sequence_id"), pools).cast("int")
+    pooled = stored.where(is_short).withColumn("_pool", draw)
+    dealt = pooled.repartitionById(shuffle_partitions(pieces.sparkSession), "_pool")
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool.drop_columns("_pool"), capacity)
 
-    packed = fan_out(dealt, "_pool").groupBy("_pool").applyInArrow(pack, stored.schema)
+    packed = dealt.groupBy("_pool").applyInArrow(pack, stored.schema)
     return stored.where(~is_short).unionByName(packed)
 
 
