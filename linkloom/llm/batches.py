@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Marks that may cling to either end of a word.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # What a row counts beside its text, so that a run of empty texts is bounded too.
 _ROW_BYTES = 512
 
@@ -27,6 +27,11 @@ def bounded_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[s
     return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a reused worker would otherwise hold while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def plain_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty in place of null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -37,7 +42,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, retu
 
     @F.arrow_udf(returns)
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in bounded_slices(texts)])
+        values = pa.concat_arrays([function(texts[run]) for run in bounded_slices(texts)])
+        release_memory()
+        return values
 
     return by_slices(plain_text(text))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkloom.llm.batches import bounded_slices, cut_bytes, plain_text
+from linkloom.llm.batches import bounded_slices, cut_bytes, plain_text, release_memory
 from linkloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from linkloom.llm.token_ids import ID_TYPE, Encoder
 from linkloom.operators.skew import shuffle_partitions
@@ -48,6 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: i
             for run, (ids, sizes) in zip(runs, encoded, strict=True):
                 ended = np.insert(ids, np.cumsum(sizes), end_id)
                 yield _cut(run["doc_id"], ended, sizes + 1, capacity)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)

@@ -78,8 +78,7 @@ class Encoder:
 
     def encode(self, runs: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each run of non-null texts: their ids end to end, and how many belong to each."""
-        spans, text_bounds = zip(*map(self._spans, runs), strict=True)
-        coded = [own.dictionary_encode() for own in spans]
+        coded, text_bounds = zip(*map(self._spans, runs), strict=True)
         coded = pa.chunked_array(coded).unify_dictionaries().chunks
         encoded = self._encode_each(coded[0].dictionary)
         for own, bounds in zip(coded, text_bounds, strict=True):
@@ -92,7 +91,7 @@ class Encoder:
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return cut_bytes(data, cuts), np.searchsorted(cuts, text_bounds)
+        return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def _encode_each(self, spans: pa.Array) -> pa.Array:
         """The ids of each span. A single word skips the splitting, which costs more than BPE."""
