@@ -3,8 +3,13 @@
 Equal vectors become one node. Nodes are dealt into cells, where a task counts window collisions in
 sorted projections and verifies the pairs that pass. A crowded cell is cut into blocks that meet two
 at a time, so nothing is capped. Tasks return counts and one link per node, never pairs.
+
+Vectors that lie within half the linking angle of one centre are a crowd: any two of them are sure
+to link. They are counted instead of compared, which keeps a huge group of near copies linear.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +27,10 @@ from linkloom.workspace import discard, materialize
 
 _TILE = ["layout", "dimensions", "cell", "low", "high"]
 _NUMBERS_PER_CHECK = 1 << 17
+# Crowds are looked for in a sample of at most this size, which only steers how work is saved.
+_CROWD_PROBE = 2048
+_MIN_CROWD_IN_PROBE = 8
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -55,40 +64,88 @@ def _scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _cell_column(cells: Cells) -> Column:
-    @F.arrow_udf("array<long>")
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs: which vectors have it, and those as a matrix of unit rows."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    for length in np.unique(lengths):
+        matrix = _scaled_matrix(vectors.filter(lengths == length))
+        yield lengths == length, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _crowd_centres(probe: pa.ChunkedArray, threshold: float) -> list[np.ndarray]:
+    """The mean directions of the large linked groups among some vectors, largest first."""
+    centres = []
+    for _, units in _units_by_length(probe):
+        linked = units @ units.T >= threshold
+        while (members := linked[linked.sum(axis=1).argmax()].copy()).sum() >= _MIN_CROWD_IN_PROBE:
+            mean = units[members].mean(axis=0)
+            centres.append(mean / np.linalg.norm(mean))
+            linked[:, members] = False
+    return centres
+
+
+def _place_column(cells: Cells, centres: list[np.ndarray], threshold: float) -> Column:
+    """Each vector's ``cells``, and the first ``crowd`` that it is in."""
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("struct<cells: array<long>, crowd: long>")
     def locate(vectors: pa.Array) -> pa.Array:
-        dimensions = pc.list_value_length(vectors).to_numpy()
         found = np.empty((len(vectors), cells.layouts), np.int64)
-        for size in np.unique(dimensions):
-            found[dimensions == size] = cells.of(_scaled_matrix(vectors.filter(dimensions == size)))
-        return from_matrix(found)
+        crowds = np.full(len(vectors), _NO_CROWD)
+        for rows, units in _units_by_length(vectors):
+            found[rows] = cells.of(units)
+            for crowd, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    crowds[np.flatnonzero(rows)[units @ centre >= half_angle_cosine]] = crowd
+        return pa.StructArray.from_arrays([from_matrix(found), crowds], ["cells", "crowd"])
 
     return locate("vector")
 
 
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each node once for every tile (low, high) of blocks in which it meets others."""
+    """Each node once for every tile (low, high) of blocks in which it meets others.
+
+    In a cell too large for one block, the ``main`` crowd gets blocks of its own, which never meet.
+    """
     cell = ["layout", "dimensions", "cell"]
     placed = nodes.selectExpr("*", "size(vector) dimensions", "posexplode(cells) AS (layout, cell)")
-    sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = split_join(placed, materialize(sizes.where("blocks > 1")), cell, "left")
-    members = sized.fillna({"blocks": 1}).selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
+    crowds = placed.groupBy(*cell, "crowd").count()
+    main_size = f"max(IF(crowd = {_NO_CROWD}, 0, count))"
+    sizes = crowds.groupBy(*cell).agg(
+        F.sum("count").alias("size"),
+        F.expr(f"max_by(nullif(crowd, {_NO_CROWD}), (crowd != {_NO_CROWD}, count)) AS main"),
+        F.expr(f"ceil((sum(count) - {main_size}) / {block_size}) AS loose"),
+        F.expr(f"ceil({main_size} / {block_size}) AS settled"),
+    )
+    large = materialize(sizes.where(F.col("size") > block_size))
+    sized = split_join(placed, large, cell, "left").fillna({"loose": 1, "settled": 0})
+    draw = "xxhash64(node)"
+    members = sized.where("loose > 0").selectExpr(
+        "*",
+        f"IF(crowd = main, loose + pmod({draw}, settled), pmod({draw}, loose)) AS block",
+        "explode(sequence(0, IF(crowd = main, loose, loose + settled) - 1)) AS partner",
     )
     return members.selectExpr(
         *cell,
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
         "slice(cells, 1, layout) AS earlier_cells",
-        *("block", "node", "copies", "vector"),
+        *("block", "node", "copies", "crowd", "vector"),
     )
 
 
+def _crowd_links(nodes: DataFrame) -> DataFrame:
+    """(node, root, n_links): each member of a crowd is linked with all the others."""
+    members = nodes.where(F.col("crowd") != _NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.expr("min(node) root"), F.expr("sum(copies) size"))
+    joined = members.join(F.broadcast(crowds), "crowd")
+    return joined.selectExpr("node", "root", "size - copies AS n_links")
+
+
 def _link_tile(tile: pa.Table, counter: CollisionCounter, threshold: float) -> pa.Table:
     """(node, root, n_links) for the linked nodes of a tile.
 
-    A pair counts only in the first layout that puts it in one cell, and so exactly once.
+    A pair counts exactly once: in its crowd, or else in the first layout that puts it in one cell.
     """
     tile = tile.sort_by("block")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
@@ -97,9 +154,10 @@ def _link_tile(tile: pa.Table, counter: CollisionCounter, threshold: float) -> p
     queries = np.count_nonzero(blocks == tile["low"][0].as_py())
     first_partner = np.count_nonzero(blocks < tile["high"][0].as_py())
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    crowds = np.where(tile["crowd"].to_numpy() == _NO_CROWD, ~roots, tile["crowd"])
     for left, right in counter.candidates(vectors / norms[:, None], queries, first_partner):
-        for cells in earlier_cells.T:
-            is_new = cells[left] != cells[right]
+        for met_in in [crowds, *earlier_cells.T]:
+            is_new = met_in[left] != met_in[right]
             left, right = left[is_new], right[is_new]
         products, step = np.empty(len(left)), _NUMBERS_PER_CHECK // vectors.shape[1] + 1
         for start in range(0, len(left), step):
@@ -128,7 +186,8 @@ def near_duplicate_vectors(
     """
     threshold, miss_rate = settings.threshold, settings.miss_rate / 2
     counter = CollisionCounter.calibrated(threshold, miss_rate, settings.projections)
-    cells = Cells.calibrated(threshold, miss_rate, vectors.count() / settings.cell_size)
+    count = vectors.count()
+    cells = Cells.calibrated(threshold, miss_rate, count / settings.cell_size)
 
     is_usable = is_finite_vector("embedding") & F.exists("embedding", lambda value: value != 0)
     halves = (F.xxhash64(F.lit(seed), "embedding").alias(f"half_{seed}") for seed in range(2))
@@ -137,17 +196,22 @@ def near_duplicate_vectors(
         F.col("embedding").alias("vector"),
         F.when(is_usable, F.struct(*halves)).alias("fingerprint"),
     )
-    distinct = rows.dropna(subset="fingerprint").groupBy("fingerprint", "vector").agg(
+    usable = rows.dropna(subset="fingerprint")
+    probe = usable.sample(_CROWD_PROBE / max(count, _CROWD_PROBE), seed=0).limit(_CROWD_PROBE)
+    centres = _crowd_centres(probe.select("vector").toArrow()["vector"], threshold)
+    distinct = usable.groupBy("fingerprint", "vector").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-    numbered = {"node": F.monotonically_increasing_id(), "cells": _cell_column(cells)}
-    nodes = materialize(distinct.withColumns(numbered))
+    placed = distinct.withColumn("place", _place_column(cells, centres, threshold))
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = materialize(placed.select(*distinct.columns, "place.*", node))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, counter, threshold)
 
     tiles = fan_out(_tiles(nodes, 2 * settings.cell_size), *_TILE).groupBy(*_TILE)
-    found = materialize(tiles.applyInArrow(link, "node long, root long, n_links long"))
+    compared = tiles.applyInArrow(link, "node long, root long, n_links long")
+    found = materialize(compared.union(_crowd_links(nodes)))
     labels = component_labels(found.selectExpr("node AS src", "root AS dst"))
     counted = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
     n_links = F.expr("coalesce(near, 0) + copies - 1").alias("n_links")
