@@ -49,6 +49,16 @@ def _by_term(rows: pa.Table, terms: pa.Array) -> np.ndarray:
     return matrix[:-1]
 
 
+def _saturated_scores(
+    queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score a window in unbounded integers, for weights so large that their bounds overflow."""
+    exact = queries.astype(object) @ postings.astype(object)
+    scores = exact.clip(_NO_SCORE + 1, 2**63 - 1).astype(np.int64)
+    query, row = np.nonzero(scores > thresholds[:, None])
+    return query, row, scores[query, row]
+
+
 def competitive_scores(
     queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +70,7 @@ def competitive_scores(
     """
     reach = (np.abs(queries.astype(float)) @ np.abs(postings.astype(float)).max(axis=1)).max()
     if reach >= -_NO_SCORE:
-        raise OverflowError("inner products of these weights may not fit 63 bits")
+        return _saturated_scores(queries, postings, thresholds)
     bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(0)
     weakest_first, each = bounds.argsort(axis=1), np.arange(len(queries))
     slack = np.pad(np.take_along_axis(bounds, weakest_first, 1).cumsum(axis=1), ((0, 0), (1, 0)))
@@ -168,9 +178,9 @@ def search(
     Ties go to the smaller id. A row must list a term only once, and a missing term weighs 0, so a
     row that shares none scores 0 and can still rank. Repeated rows are each searched and found.
     Rows with a null anywhere, or with unequal numbers of terms and weights, take no part. Further
-    columns are ignored, and an empty table gives an empty result. Weights so large that a score
-    might not fit 63 bits fail the job. ``shard_postings`` sizes the tasks and never changes the
-    result.
+    columns are ignored, and an empty table gives an empty result. Scores are exact from above
+    -2**62 to below 2**63, and stop at those ends. ``shard_postings`` sizes the tasks and never
+    changes the result.
     """
     serial = F.monotonically_increasing_id()
     queries, asked = measure(_numbered(queries, -1 - serial), _postings())

@@ -6,13 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from linkloom.llm import queries
 from linkloom.llm.search import competitive_scores, quantize, search, search_within
 from tests.llm.made_up import with_clashes
-from tests.support import bag, frame
+from tests.support import bag, by_key, frame
 
 SPARSE = "id long, terms array<int>, weights array<long>"
 
@@ -82,10 +81,11 @@ def test_pruning_keeps_exactly_the_scores_above_the_thresholds():
     assert np.array_equal(score, exact[query, row])
 
 
-def test_scores_that_might_overflow_fail_the_job(spark):
-    huge = frame(spark, [(1, [0], [2**40])], SPARSE)
-    with pytest.raises(PythonException, match="63 bits"):
-        search(huge, huge, k=1).collect()
+def test_huge_scores_are_exact_or_saturate(spark):
+    weights = [2**40, 2**22 + 1, 1, -(2**40)]
+    corpus = frame(spark, [(no, [0], [weight]) for no, weight in enumerate(weights)], SPARSE)
+    found = search(corpus.where("id = 0"), corpus, k=4).select("id", "score")
+    assert by_key(found) == {0: 2**63 - 1, 1: 2**62 + 2**40, 2: 2**40, 3: 1 - 2**62}
 
 
 def test_the_sample_embeddings(spark, sample_dir, sample_rows):
