@@ -109,7 +109,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, rounds: int = 16
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, tree_count: int = 16
     ) -> "ToxicityModel":
         """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label), where 1 is toxic.
 
@@ -132,7 +132,7 @@ class ToxicityModel:
         trees = calibration = None
         if tree_rows:
             boosting = GBTClassifier(
-                maxIter=rounds,
+                maxIter=tree_count,
                 maxDepth=3,
                 maxBins=256,
                 stepSize=0.3,
