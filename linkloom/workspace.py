@@ -27,8 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
