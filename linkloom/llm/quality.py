@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from linkloom.llm.batches import Words, from_matrix, hash_strings, map_texts, to_matrix
+from linkloom.llm.batches import Words, from_matrix, hash_strings, map_texts, release_memory
 from linkloom.llm.training import labelled_sample
 
 _WORD_TERMS = 736
@@ -51,12 +51,21 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
 
 
-def _latent_axes(shares: np.ndarray, dimensions: int) -> np.ndarray:
-    """The map from term shares to the leading singular vectors of their TF-IDF matrix."""
+def _latent_space(examples: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The map from term shares to latent vectors, and the examples' unit vectors and labels.
+
+    The axes are the leading singular vectors of the examples' TF-IDF matrix. Sorting by ``key``
+    makes them independent of the order in which the examples arrived.
+    """
+    order = np.argsort(examples["key"].to_numpy())
+    shares = np.empty((len(order), _TERMS), np.float32)
+    for place, own in zip(np.argsort(order), examples["shares"], strict=True):
+        shares[place] = own.values
     rarity = 1 + np.log((1 + len(shares)) / (1 + np.count_nonzero(shares, axis=0)))
-    strengths, axes = np.linalg.eigh((shares.T @ shares) * np.outer(rarity, rarity))
-    is_real = strengths > 1e-6 * strengths[-1]
-    return rarity[:, None] * axes[:, is_real][:, -dimensions:]
+    strengths, directions = np.linalg.eigh((shares.T @ shares) * np.outer(rarity, rarity))
+    axes = rarity[:, None] * directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:]
+    vectors = (shares @ axes.astype(np.float32)).astype(np.float64)
+    return axes, _unit_rows(vectors), examples["label"].to_numpy()[order]
 
 
 def _vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
@@ -94,11 +103,9 @@ class QualityModel:
         """
         shares = map_texts(lambda texts: from_matrix(_term_shares(texts)), "text", "array<float>")
         sample = labelled_sample(docs, labels, max_examples).withColumn("shares", shares)
-        examples = sample.selectExpr("xxhash64(text) AS key", "label", "shares").toArrow()
-        examples = examples.sort_by("key")
-        matrix = to_matrix(examples["shares"]) if len(examples) else np.zeros((0, _TERMS))
-        axes = _latent_axes(matrix, dimensions)
-        space = (axes, _unit_rows(matrix @ axes), examples["label"].to_numpy())
+        examples = sample.selectExpr("xxhash64(text) AS key", "label", "shares")
+        space = _latent_space(examples.toArrow(), dimensions)
+        release_memory()
         return cls(docs.sparkSession.sparkContext.broadcast(space), neighbours)
 
     def score(self, text: Column | str) -> Column:
