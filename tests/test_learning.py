@@ -169,7 +169,7 @@ def test_neighbour_recall_holds_as_the_blocks_multiply(spark, count):
     vectors = frame(spark, list(enumerate(points.tolist())), "id long, vector array<float>")
     found = tuples(nearest_neighbours(vectors, n=5, block_size=32))
     fifth_best = np.partition(points @ points.T, -6, axis=1)[:, -6]
-    assert sum(value >= fifth_best[a] - 1e-5 for a, _, value, _ in found) >= 0.95 * 5 * count
+    assert sum(value >= fifth_best[a] - 1e-5 for a, _, value, _ in found) >= 0.97 * 5 * count
 
 
 def test_a_topic_reaches_the_end_of_a_long_chain(spark):
