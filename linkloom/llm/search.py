@@ -1,8 +1,12 @@
 """Exact top-k search by integer inner product, with MaxScore pruning.
 
 Rows are sparse vectors (id, terms, weights): term numbers and their integer weights, which may be
-negative. The corpus is cut into shards and the queries into blocks, both of bounded size. A task
-searches one shard for one block, and the shards' top lists are then merged.
+negative. The corpus is cut into shards and the queries into blocks, both of bounded size, and each
+travels as one compressed value. A task searches one shard for one block.
+
+Shards are searched in waves of growing size, and their top lists are merged after each. A query's
+k-th score so far is the threshold that the next wave starts from. So later shards prune from their
+first row on, and the hits to merge grow only with the logarithm of the corpus, ties aside.
 """
 
 import math
@@ -16,12 +20,15 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import flat
 from linkloom.llm.embedding_dedup import is_finite_vector
-from linkloom.operators.skew import fan_out
-from linkloom.workspace import measure
+from linkloom.operators.reshaping import stack
+from linkloom.operators.skew import shuffle_partitions
+from linkloom.workspace import discard, materialize, measure
 
 _NO_SCORE = -(2**62)
 _QUERIES_PER_STEP = 256
 _FIRST_WINDOW, _LARGEST_WINDOW = 64, 1024
+_WAVE_GROWTH = 4
+_MAX_BLOCKS_PER_SHARD_SIZE = 16
 # A row's postings count at least this many, which bounds the rows of a shard or block too.
 _MIN_POSTINGS = 64
 _HITS = pa.schema(dict.fromkeys(["query_row", "query_id", "id", "score"], pa.int64()))
@@ -104,14 +111,19 @@ def _windows(rows: int) -> Iterator[tuple[int, int]]:
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """The top ``k`` of a shard that is sorted by id, so that a later row loses every tie."""
+    """Each query's top ``k`` among the rows of a shard that reach the query's ``floor``.
+
+    The shard is sorted by id, so that a later row loses every tie.
+    """
     terms = pc.unique(pc.list_flatten(queries["terms"]))
     weights = np.ascontiguousarray(_by_term(queries, terms).T)
     own_rows, shard_rows = queries["row"].to_numpy(), shard["row"].to_numpy()
+    too_low = queries["floor"].fill_null(_NO_SCORE).to_numpy() - 1
     scores, rows = np.full((2, len(queries), k), _NO_SCORE)
     for start, size in _windows(len(shard)):
         postings = _by_term(shard.slice(start, size), terms)
-        query, row, score = competitive_scores(weights, postings, scores[:, -1])
+        thresholds = np.maximum(scores[:, -1], too_low)
+        query, row, score = competitive_scores(weights, postings, thresholds)
         score[own_rows[query] == shard_rows[row + start]] = _NO_SCORE
         place = k + np.arange(len(query)) - np.searchsorted(query, query)
         room = ((0, 0), (0, place.max(initial=k) + 1 - k))
@@ -140,34 +152,74 @@ def _postings(condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(size if condition is None else F.when(condition, size)), F.lit(0))
 
 
+def _packed(rows: DataFrame, parts: int) -> DataFrame:
+    """(part, packed): the rows dealt into ``parts``, each sorted by id and compressed."""
+
+    def pack(part: pa.Table) -> pa.Table:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+            writer.write_table(part.sort_by("id"))
+        return pa.table({"part": part["part"][:1], "packed": [sink.getvalue().to_pybytes()]})
+
+    numbered = rows.withColumn("part", F.pmod(F.xxhash64("row"), parts).cast("int"))
+    dealt = numbered.repartitionById(min(parts, shuffle_partitions(rows.sparkSession)), "part")
+    return dealt.groupBy("part").applyInArrow(pack, "part int, packed binary")
+
+
+def _search_wave(
+    blocks: DataFrame, block_count: int, shards: DataFrame, wave: range, k: int
+) -> DataFrame:
+    """The hits of every packed block of queries in each of the packed shards of a ``wave``."""
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        if len(tile) < 2:
+            return _HITS.empty_table()
+        sides = tile.sort_by("is_shard")["packed"]
+        block, shard = (pa.ipc.open_stream(side.as_buffer()).read_all() for side in sides)
+        starts = range(0, len(block), _QUERIES_PER_STEP)
+        steps = (block.slice(start, _QUERIES_PER_STEP) for start in starts)
+        return pa.concat_tables(_search_shard(queries, shard, k) for queries in steps)
+
+    every_shard = f"explode(sequence({wave[0]}, {wave[-1]})) AS shard"
+    every_block = f"explode(sequence(0, {block_count - 1})) AS block"
+    in_wave = shards.where(F.col("part").between(wave[0], wave[-1]))
+    sides = [
+        blocks.selectExpr("packed", "false AS is_shard", "part AS block", every_shard),
+        in_wave.selectExpr("packed", "true AS is_shard", every_block, "part AS shard"),
+    ]
+    tasks = min(block_count * len(wave), shuffle_partitions(blocks.sparkSession))
+    task = F.expr(f"int((bigint(block) * {len(wave)} + shard) % {tasks})")
+    tiles = stack(sides).withColumn("task", task).repartitionById(tasks, "task")
+    schema = ", ".join(f"{name} long" for name in _HITS.names)
+    return tiles.groupBy("task", "block", "shard").applyInArrow(search_tile, schema)
+
+
 def _top_k(
     queries: DataFrame, corpus: DataFrame, postings: tuple[int, int], k: int, shard_postings: int
 ) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks = max(math.ceil(16 * postings[0] / shard_postings), 1)
-    shards = max(math.ceil(postings[1] / shard_postings), 1)
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        part = F.pmod(F.xxhash64("row"), own_count).cast("int").alias(own)
-        partners = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
-        # Spark mixes up the sides of a cogroup if they share columns, so each side renames its own.
-        own_columns = (F.col(name).alias(name) for name in ("id", "row", "terms", "weights"))
-        copies = rows.select(*own_columns, part, partners)
-        return fan_out(copies, "shard", "block").groupBy("shard", "block")
-
-    def search_block(block: pa.Table, shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by("id")
-        starts = range(0, len(block), _QUERIES_PER_STEP)
-        hits = [_search_shard(block.slice(at, _QUERIES_PER_STEP), ordered, k) for at in starts]
-        return pa.concat_tables([_HITS.empty_table(), *hits])
-
-    by_block = dealt(queries, "block", blocks, "shard", shards)
-    by_shard = dealt(corpus, "shard", shards, "block", blocks)
-    schema = ", ".join(f"{name} long" for name in _HITS.names)
-    hits = by_block.cogroup(by_shard).applyInArrow(search_block, schema)
+    asked, indexed = (count / shard_postings for count in postings)
+    shard_count = max(math.ceil(indexed), 1)
+    # Each block costs a copy of the corpus, so it is smaller than a shard only to fill idle tasks.
+    idle = shuffle_partitions(corpus.sparkSession) / shard_count
+    block_count = math.ceil(max(asked, min(idle, _MAX_BLOCKS_PER_SHARD_SIZE * asked), 1))
+
+    columns = ["id", "row", "terms", "weights"]
+    shards = materialize(_packed(corpus.select(columns), shard_count), compression="none")
+    primed = queries.select(*columns, F.lit(None).cast("long").alias("floor"))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    wave, earlier = range(min(_WAVE_GROWTH, shard_count)), []
+    while True:
+        hits = _search_wave(_packed(primed, block_count), block_count, shards, wave, k)
+        best = stack([hits, *earlier]).withColumn("rank", rank).where(F.col("rank") <= k)
+        if wave.stop == shard_count:
+            return best.select("query_id", "rank", "id", "score")
+        best = materialize(best)
+        discard(*earlier)
+        floors = best.where(F.col("rank") == k).selectExpr("query_row AS row", "score AS floor")
+        primed = queries.select(columns).join(floors, "row", "left")
+        wave, earlier = range(wave.stop, min(_WAVE_GROWTH * wave.stop, shard_count)), [best]
 
 
 def search(

@@ -38,7 +38,7 @@ def dense_by_definition(rows, k):
     return by_definition([row for row in corpus if row[0] % 20 == 0], corpus, k)
 
 
-@pytest.mark.parametrize("shard_postings, k", [(1 << 20, 7), (6_000, 7), (6_000, 999)])
+@pytest.mark.parametrize("shard_postings, k", [(1 << 20, 7), (6_000, 7), (6_000, 999), (1_500, 3)])
 def test_dense_vectors_with_ties_and_odd_rows(spark, shard_postings, k):
     draw = random.Random(0)
     levels = [-0.5, -0.001, 0.0, 0.25, 1.0]
@@ -67,6 +67,8 @@ def test_sparse_queries_against_a_separate_corpus(spark):
 
     asked, corpus = made_up(300, 5), made_up(1_500, 20)
     assert bag(search(table(asked), table(corpus), k=5)) == by_definition(asked, corpus, 5)
+    in_waves = search(table(asked[:40]), table(corpus), k=5, shard_postings=4_000)
+    assert bag(in_waves) == by_definition(asked[:40], corpus, 5)
     assert search(table([]), table(corpus), k=5).isEmpty()
     assert search(table(asked), table([]), k=5).isEmpty()
 
