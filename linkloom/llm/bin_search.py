@@ -77,7 +77,7 @@ class _SwapSearch:
             self._change(contents, count)
 
     def improve(self, receiver: Lengths) -> bool:
-        """Make the swap into ``receiver`` that raises the squared fill most, if any raises it."""
+        """Make the swap into ``receiver`` that raises the squared fill most, if any helps."""
         if receiver not in self.bins or not (best := max(self._swaps(receiver), default=None)):
             return False
         _, given, donor, taken = best
@@ -94,11 +94,12 @@ class _SwapSearch:
             least, most = sum(given), sum(given) + self._capacity - fill
             for offers in map(self._offers.get, _TAKEN_COUNTS[len(given)]):
                 sizes = offers.keys
-                for size in sizes[bisect_right(sizes, least) : bisect_right(sizes, most)]:
+                for size in sizes[bisect_left(sizes, least) : bisect_right(sizes, most)]:
                     for donor_fill, donor, taken in offers.entries[size]:
                         if donor != receiver or self.bins[donor] > 1:
                             shift = size - least
-                            if (gain := shift * (fill + shift - donor_fill)) > 0:
+                            gain = shift * (fill + shift - donor_fill)
+                            if gain > 0 or (not shift and len(given) == 2 and donor_fill < fill):
                                 yield gain, given, donor, taken
                             break
 
@@ -118,13 +119,15 @@ class _SwapSearch:
 def improve_by_swaps(bins: Counter[Lengths], capacity: int) -> Counter[Lengths]:
     """Swap pieces between underfull bins while that raises the sum of squared fills.
 
-    Fuller bins get fuller and emptier ones emptier, until some are empty and go. The search ends
-    when no swap helps, or when less than one bin of room is left in all.
+    Fuller bins get fuller and emptier ones emptier, until some are empty and go. The bins with the
+    most room choose first, before nearly full ones use up the pieces that would fit. A bin that
+    cannot gain, even a full one, hands an emptier bin two pieces for one of their total length,
+    which keeps all fills and frees small pieces for the next gain. The search ends when no swap
+    helps, or when less than one bin of room is left in all.
     """
     search = _SwapSearch(bins, capacity)
     total = sum(sum(contents) * count for contents, count in bins.items())
     while search.bins.total() * capacity - total >= capacity:
-        underfull = [contents for contents in search.bins if sum(contents) < capacity]
-        if not sum(map(search.improve, sorted(underfull, key=sum, reverse=True))):
+        if not sum(map(search.improve, sorted(search.bins, key=sum))):
             break
     return search.bins

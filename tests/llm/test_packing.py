@@ -61,7 +61,13 @@ def test_swaps_empty_bins_that_best_fit_leaves():
     draw = random.Random(0)
     lengths = [draw.randrange(200, 500) for _ in range(3_000)]
     start, fewest = best_fit_decreasing(lengths, 1024), sum(lengths) / 1024
-    assert improve_by_swaps(start, 1024).total() - fewest < 0.6 * (start.total() - fewest)
+    used = improve_by_swaps(start, 1024).total()
+    assert used < 0.97 * start.total() and used - fewest < 0.6 * (start.total() - fewest)
+
+
+def test_a_full_bin_gives_up_its_small_pieces():
+    bins = Counter({(2, 2, 6): 1, (4,): 1, (8,): 2})
+    assert improve_by_swaps(bins, 10) == Counter({(4, 6): 1, (2, 8): 2})
 
 
 def assert_packed(packed, rows):
