@@ -129,7 +129,6 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
         *cell,
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
-        "slice(cells, 1, layout) AS earlier_cells",
         *("block", "node", "copies", "crowd", "vector"),
     )
 
@@ -142,20 +141,25 @@ def _crowd_links(nodes: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "root", "size - copies AS n_links")
 
 
-def _link_tile(tile: pa.Table, counter: CollisionCounter, threshold: float) -> pa.Table:
+def _link_tile(
+    tile: pa.Table, cells: Cells, counter: CollisionCounter, threshold: float
+) -> pa.Table:
     """(node, root, n_links) for the linked nodes of a tile.
 
     A pair counts exactly once: in its crowd, or else in the first layout that puts it in one cell.
+    The earlier cells are worked out anew, since with many layouts they outweigh the vector itself.
     """
     tile = tile.sort_by("block")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors, earlier_cells = _scaled_matrix(tile["vector"]), to_matrix(tile["earlier_cells"])
+    vectors = _scaled_matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
+    units = vectors / norms[:, None]
+    earlier_cells = cells.before(tile["layout"][0].as_py()).of(units)
     queries = np.count_nonzero(blocks == tile["low"][0].as_py())
     first_partner = np.count_nonzero(blocks < tile["high"][0].as_py())
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     crowds = np.where(tile["crowd"].to_numpy() == _NO_CROWD, ~roots, tile["crowd"])
-    for left, right in counter.candidates(vectors / norms[:, None], queries, first_partner):
+    for left, right in counter.candidates(units, queries, first_partner):
         for met_in in [crowds, *earlier_cells.T]:
             is_new = met_in[left] != met_in[right]
             left, right = left[is_new], right[is_new]
@@ -207,7 +211,7 @@ def near_duplicate_vectors(
     nodes = materialize(placed.select(*distinct.columns, "place.*", node))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, counter, threshold)
+        return _link_tile(tile, cells, counter, threshold)
 
     tiles = fan_out(_tiles(nodes, 2 * settings.cell_size), *_TILE).groupBy(*_TILE)
     compared = tiles.applyInArrow(link, "node long, root long, n_links long")

@@ -13,6 +13,7 @@ import numpy as np
 # The window, in units of the largest linked distance, that best parts links from unrelated pairs.
 _WINDOW = 1.6
 _PAIRS_PER_STEP = 1 << 16
+_GRID = 1 << 20
 
 
 def _directions(purpose: int, count: int, dimensions: int) -> np.ndarray:
@@ -80,7 +81,15 @@ class Cells:
         together = min((1 - math.acos(cosine) / math.pi) ** bits, 0.99)
         return cls(math.ceil(math.log(miss_rate) / math.log(1 - together)), bits)
 
-    def of(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, its cell in each layout."""
-        signs = vectors @ _directions(1, self.layouts * self.bits, vectors.shape[1]).T > 0
-        return signs.reshape(-1, self.layouts, self.bits) @ (1 << np.arange(self.bits))
+    def before(self, layout: int) -> "Cells":
+        """The layouts that precede the one with this number."""
+        return Cells(layout, self.bits)
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, its cell in each layout.
+
+        Products of whole numbers add up exactly in any order, so every task finds the same cells.
+        """
+        directions = _directions(1, self.layouts * self.bits, units.shape[1])
+        signs = np.rint(units * _GRID) @ np.rint(directions * _GRID).T > 0
+        return signs.reshape(len(units), self.layouts, self.bits) @ (1 << np.arange(self.bits))

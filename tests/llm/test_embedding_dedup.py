@@ -87,3 +87,9 @@ def test_counts_and_cells_keep_their_recall_and_pass_few_other_pairs():
     cells = Cells.calibrated(0.9, miss_rate=0.01, cell_count=4_096)
     assert (cells.of(left) == cells.of(right)).any(axis=1).mean() >= 0.98
     assert (cells.of(left) == cells.of(right[::-1])).any(axis=1).mean() <= 0.03
+
+
+def test_earlier_cells_are_found_again_from_any_batch():
+    units, cells = unit(np.random.default_rng(2).normal(size=(500, 64))), Cells(layouts=9, bits=12)
+    for layout in range(cells.layouts):
+        assert np.array_equal(cells.before(layout).of(units[7:40]), cells.of(units)[7:40, :layout])
