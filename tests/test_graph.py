@@ -111,6 +111,15 @@ def test_searches_go_on_along_a_chain_once_the_body_is_set_aside(spark, league,
     assert by_key(strong_components_and_bow_tie(adjacency)) == graph.strong_components()
 
 
+def test_following_the_frontier_changes_no_result(spark, league, monkeypatch):
+    monkeypatch.setattr(messaging, "_MIN_RESTING_PAGES", 0)
+    monkeypatch.setattr(messaging, "_FRONTIER_SHARE", 1)
+    adjacency, graph = frame(spark, AWKWARD, "page_links"), Graph(AWKWARD)
+    assert by_key(distances_from(adjacency, league)) == graph.nearest_members(LEAGUE)
+    assert by_key(strong_components_and_bow_tie(adjacency)) == graph.strong_components()
+    assert by_key(core_numbers(adjacency)) == graph.core_numbers()
+
+
 def test_orphan_cascade(small):
     adjacency, graph = small
     assert by_key(peel_orphans(adjacency)) == graph.orphan_waves()
