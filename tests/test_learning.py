@@ -11,11 +11,11 @@ import pytest
 
 from linkloom import Collection, Tokenizer
 from linkloom.learning import title_models
-from linkloom.learning.link_suggestions import learn_weights, suggest_links
-from linkloom.learning.similarity import similar_pages, similar_words
+from linkloom.learning.link_suggestions import _close_pages, learn_weights, suggest_links
+from linkloom.learning.similarity import page_vectors, similar_pages, similar_words
 from linkloom.learning.themes import discover_themes
 from linkloom.learning.topic_spreading import spread_topics
-from linkloom.learning.vectors import DIMENSIONS, nearest_neighbours
+from linkloom.learning.vectors import DIMENSIONS, exact_neighbours, nearest_neighbours
 from linkloom.plans import learning
 from tests.brute_force import Graph
 from tests.support import by_key, frame, tuples
@@ -172,6 +172,32 @@ def test_neighbour_recall_holds_as_the_blocks_multiply(spark, count):
     assert sum(value >= fifth_best[a] - 1e-5 for a, _, value, _ in found) >= 0.97 * 5 * count
 
 
+@pytest.mark.parametrize("count, block_size", [(0, 8), (1, 8), (4, 1), (500, 128)])
+def test_exact_neighbours_are_the_nearest_across_all_blocks(spark, count, block_size):
+    points = np.random.default_rng(0).normal(size=(count, DIMENSIONS))
+    points[-count // 4 :] = 1
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = frame(spark, list(enumerate(points.tolist())), "id long, vector array<float>")
+    found = tuples(exact_neighbours(vectors, n=5, block_size=block_size))
+    similarity = points @ points.T - 3 * np.eye(count)
+    ranked = np.sort(similarity, axis=1)
+    assert len(found) == len({row[:2] for row in found}) == count * min(5, count - 1)
+    for a, b, value, place in found:
+        assert [similarity[a, b], ranked[a, -place]] == pytest.approx([value] * 2, abs=1e-5)
+
+
+def test_the_closest_pages_of_a_large_graph_are_all_link_candidates(spark):
+    draw, count = random.Random(0), 5_000
+    rows = [(src, dst) for src in range(count) for dst in draw.sample(range(count), 3)]
+    links = frame(spark, rows, "src long, dst long")
+    vectors = by_key(page_vectors(links.selectExpr("src page_id", "array(dst) links"), hops=2))
+    points = np.array([vectors[page] for page in range(count)], dtype=np.float32)
+    fifth_best = np.partition(points @ points.T, -6, axis=1)[:, -6]
+    pages = spark.range(count).selectExpr("id AS page_id", "0 AS in_degree")
+    found = tuples(_close_pages(links, pages, 5))
+    assert sum(value >= fifth_best[src] - 1e-5 for src, _, value, _ in found) == 5 * count
+
+
 def test_a_topic_reaches_the_end_of_a_long_chain(spark):
     chain = frame(spark, [(page, [page + 1]) for page in range(60)], "page_links")
     labelled = frame(spark, [(0, "arts"), (60, "sport")], "page_id long, topic string")
