@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import varints
@@ -29,16 +29,16 @@ from linkloom.llm.batches import (
     scramble,
     to_lists,
 )
-from linkloom.operators.skew import fan_out
+from linkloom.operators.ordered import number_rows
+from linkloom.operators.skew import fan_out, split_join
 from linkloom.workspace import discard, materialize, measure
 
-# An n-gram's key is its ids side by side. No id is 0, so keys of different orders differ.
-_ID_BITS = 21
 # Unknown words are told apart by the punctuation marks around them: none, one, or more.
 _UNKNOWN_KINDS = 3
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 2 + _UNKNOWN_KINDS
 _MODELS = ("target", "background")
 _CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary"
+_KEY_BITS = 63
 _COUNTS = "chunk long, shard long, target binary, background binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
@@ -47,21 +47,23 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramSettings:
     """Models of n-grams up to ``order``, which is 1, 2 or 3.
 
-    The vocabulary is the words that the target has ``min_count`` times, or as many more times as
-    leaves at most ``vocabulary_size``, which bounds its broadcast. All others become one of three
-    unknown words, which are counted and scored like any. Each order is smoothed with ``smoothing``
-    pseudo-counts from the order below. ``chunk_bytes`` sizes the tasks, and not the result.
+    The vocabulary is all words that the target has at least ``min_count`` times. The others become
+    one of three unknown words, which are counted and scored like any. Each order is smoothed with
+    ``smoothing`` pseudo-counts from the order below.
+
+    The ``broadcast_words`` commonest words go to every task and the rest are found by a join, while
+    ``chunk_bytes`` sizes the tasks. Neither affects the result.
     """
 
     order: int = 2
-    vocabulary_size: int = 1 << 20
+    broadcast_words: int = 1 << 20
     min_count: int = 2
     smoothing: float = 100.0
     chunk_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and self.vocabulary_size + _FIRST_WORD <= 1 << _ID_BITS):
-            raise ValueError("order must be 1, 2 or 3, and the vocabulary under 2**21 - 4 words")
+        if not 1 <= self.order <= 3:
+            raise ValueError("order must be 1, 2 or 3")
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -69,8 +71,8 @@ def _word_hashes(words: Words) -> np.ndarray:
     return hash_strings(pc.utf8_lower(words.vocabulary)).view(np.int64)
 
 
-def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The hashes of the vocabulary's words, commonest first."""
+def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> tuple[DataFrame, int]:
+    """The stored vocabulary (word, rank), with the commonest word's hash first, and its size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,39 +84,93 @@ def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray
     partial = target.select("text").mapInArrow(count, "word long, n long")
     totals = partial.groupBy("word").agg(F.sum("n").alias("n"))
     common = materialize(totals.where(F.col("n") >= settings.min_count))
-    # The window sees one row for each distinct count, about the square root of all words at most.
-    at_least = F.sum("count").over(Window.orderBy(F.desc("n")))
-    sizes = common.groupBy("n").count().withColumn("size", at_least)
-    (least,) = sizes.where(F.col("size") <= settings.vocabulary_size).agg(F.min("n")).first()
-    chosen = common.where(F.col("n") >= F.lit(least)).toArrow()
+    ranked = number_rows(common, [], ["n", "word"], "rank", descending=True)
+    vocabulary, size = measure(ranked.select("word", "rank"), F.count("*"))
     discard(common)
-    return chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return vocabulary, size
+
+
+def _token_type(id_bits: int) -> np.dtype:
+    return np.dtype(np.int32 if id_bits < 32 else np.int64)
+
+
+def _pack_tokens(tokens: np.ndarray, id_bits: int) -> pa.Array:
+    stored = tokens.astype(_token_type(id_bits), copy=False)
+    return pa.array([pa.compress(stored, "zstd", asbytes=True)])
 
 
-def _word_ids(words: Words, known: pa.Array) -> np.ndarray:
-    places = pc.index_in(_word_hashes(words), known).fill_null(-1).to_numpy()
+def _unpack_tokens(chunk: pa.Table | pa.RecordBatch, id_bits: int) -> np.ndarray:
+    kind, count = _token_type(id_bits), int(flat(chunk["lengths"]).sum())
+    raw = pa.decompress(chunk["tokens"][0].as_buffer(), kind.itemsize * count, "zstd")
+    return np.frombuffer(raw, kind).astype(np.int64)
+
+
+def _word_ids(words: Words, known: pa.Array, knows_all: bool) -> tuple[np.ndarray, np.ndarray]:
+    """An id for each distinct word, and the hashes of those that are still to be looked up.
+
+    Such a pending word has a negative id, made of its place among them and its kind if unknown.
+    """
+    hashes = _word_hashes(words)
+    places = pc.index_in(hashes, known).fill_null(-1).to_numpy()
     marks = np.subtract(*map(pc.utf8_length, (words.vocabulary, words.bare_vocabulary())))
-    unknown = _UNKNOWN + marks.clip(max=_UNKNOWN_KINDS - 1)
-    return np.where(places < 0, unknown, _FIRST_WORD + places).astype(np.int32)[words.codes]
+    kinds = marks.clip(max=_UNKNOWN_KINDS - 1)
+    ids = np.where(places < 0, _UNKNOWN + kinds, _FIRST_WORD + places).astype(np.int32)
+    pending = np.flatnonzero((places < 0) & (not knows_all))
+    ids[pending] = ~(np.arange(len(pending)) * _UNKNOWN_KINDS + kinds[pending])
+    return ids, hashes[pending]
 
 
-def _encode(rows: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFrame:
+def _encode(
+    rows: DataFrame, commonest: Broadcast, size: int, id_bits: int, chunk_bytes: int
+) -> DataFrame:
     """One row per chunk. A document's tokens are its word ids and then a boundary."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary.value)
+        known = pa.array(commonest.value)
         for batch in batches:
             for run in bounded_slices(batch["text"], chunk_bytes):
                 docs = batch[run]
                 words = Words.of(docs["text"])
-                tokens = np.insert(_word_ids(words, known), np.cumsum(words.lengths), _BOUNDARY)
-                lists = (docs["doc_id"], docs["is_target"], words.lengths + 1)
-                columns = [to_lists(values, np.array([len(docs)])) for values in lists]
-                packed = pa.array([pa.compress(tokens, "zstd", asbytes=True)])
-                names = ["doc_ids", "is_target", "lengths", "tokens"]
-                yield pa.record_batch([*columns, packed], names)
+                ids, pending = _word_ids(words, known, len(known) == size)
+                tokens = np.insert(ids[words.codes], np.cumsum(words.lengths), _BOUNDARY)
+                lists = (pending, docs["doc_id"], docs["is_target"], words.lengths + 1)
+                columns = [to_lists(values, np.array([len(values)])) for values in lists]
+                names = ["pending", "doc_ids", "is_target", "lengths", "tokens"]
+                yield pa.record_batch([*columns, _pack_tokens(tokens, id_bits)], names)
+
+    chunks = rows.mapInArrow(encode, f"pending array<long>, {_CHUNKS}")
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _look_up_pending(chunks: DataFrame, vocabulary: DataFrame, id_bits: int) -> DataFrame:
+    """Replace the stored ``chunks`` by ones in which the pending words have their final ids."""
+
+    def complete(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        tokens, ranks = _unpack_tokens(chunk, id_bits), np.zeros_like(flat(chunk["pending"]))
+        ranks[found["place"].to_numpy()] = found["rank"].to_numpy()
+        places, kinds = np.divmod(~tokens[tokens < 0], _UNKNOWN_KINDS)
+        own = ranks[places]
+        tokens[tokens < 0] = np.where(own > 0, _FIRST_WORD + own - 1, _UNKNOWN + kinds)
+        kept = chunk.select(["chunk", "doc_ids", "is_target", "lengths"])
+        return kept.append_column("tokens", _pack_tokens(tokens, id_bits))
 
-    return rows.mapInArrow(encode, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    asked = chunks.selectExpr("chunk AS asker", "posexplode(pending) AS (place, word)")
+    found = fan_out(split_join(asked, vocabulary, "word").drop("word"), "asker").groupBy("asker")
+    paired = fan_out(chunks, "chunk").groupBy("chunk").cogroup(found)
+    completed = materialize(paired.applyInArrow(complete, f"chunk long, {_CHUNKS}"), "none")
+    discard(chunks)
+    return completed
+
+
+def _ngram_keys(contexts: np.ndarray, tokens: np.ndarray, n: int, id_bits: int) -> np.ndarray:
+    """An n-gram's key is its ids side by side, or their hash if they are too wide for that.
+
+    No id is 0, so keys of different orders differ.
+    """
+    if n * id_bits <= _KEY_BITS:
+        return (contexts << id_bits) | tokens
+    mixed = scramble(scramble(contexts.view(np.uint64))) + tokens.view(np.uint64)
+    return (scramble(mixed) >> np.uint64(64 - _KEY_BITS)).view(np.int64)
 
 
 class _ChunkNgrams:
@@ -124,19 +180,21 @@ class _ChunkNgrams:
     stands before a document's first token counts as a boundary.
     """
 
-    def __init__(self, chunk: pa.Table | pa.RecordBatch, order: int, shard_count: int):
+    def __init__(
+        self, chunk: pa.Table | pa.RecordBatch, order: int, id_bits: int, shard_count: int
+    ):
         self.lengths = flat(chunk["lengths"])
         self.is_target = np.repeat(flat(chunk["is_target"]), self.lengths)
-        raw = pa.decompress(chunk["tokens"][0].as_buffer(), 4 * len(self.is_target), "zstd")
-        tokens = np.frombuffer(raw, np.int32).astype(np.int64)
+        tokens = _unpack_tokens(chunk, id_bits)
         self.is_first = np.roll(tokens, 1) == _BOUNDARY
-        distinct, endings, context, padding = [], [], 0, 0
-        for _ in range(order):
-            grams = (context << _ID_BITS) | tokens
+        distinct, endings = [], []
+        context = padding = np.zeros(1, np.int64)
+        for n in range(1, order + 1):
+            grams = _ngram_keys(context, tokens, n, id_bits)
             encoded = pa.array(grams).dictionary_encode()
             endings.append(encoded.indices.to_numpy() + sum(map(len, distinct)))
             distinct.append(encoded.dictionary.to_numpy())
-            padding = (padding << _ID_BITS) | _BOUNDARY
+            padding = _ngram_keys(padding, np.full_like(padding, _BOUNDARY), n, id_bits)
             context = np.where(self.is_first, padding, np.roll(grams, 1))
         keys = np.concatenate(distinct)
         shards = (scramble(keys.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
@@ -149,9 +207,9 @@ class _ChunkNgrams:
         self.endings = [places[own] for own in endings]
 
 
-def _requests(chunk: pa.RecordBatch, order: int, shard_count: int) -> pa.RecordBatch:
+def _requests(chunk: pa.RecordBatch, order: int, id_bits: int, shard_count: int) -> pa.RecordBatch:
     """A chunk's own counts, as one row of packed lists for each shard."""
-    ngrams = _ChunkNgrams(chunk, order, shard_count)
+    ngrams = _ChunkNgrams(chunk, order, id_bits, shard_count)
     shards, sizes = np.unique(ngrams.shards, return_counts=True)
     endings = np.stack(ngrams.endings)
     steps, firsts = np.diff(ngrams.keys, prepend=0), np.cumsum(sizes) - sizes
@@ -213,25 +271,31 @@ def cross_entropy_difference(
         plain_text("text").alias("text"),
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
     )
-    words = _shared_vocabulary(rows.where("is_target"), settings)
-    types = len(words) + _FIRST_WORD - 1
-    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
+    vocabulary, size = _shared_vocabulary(rows.where("is_target"), settings)
+    types = size + _FIRST_WORD - 1
+    id_bits, is_broadcast = types.bit_length(), F.col("rank") <= settings.broadcast_words
+    words = vocabulary.where(is_broadcast).toArrow().sort_by("rank")["word"].to_numpy()
+    commonest = docs.sparkSession.sparkContext.broadcast(words)
     total = "coalesce(sum(aggregate({}, 0L, (so_far, n) -> so_far + n)), 0)"
     chunks, *totals = measure(
-        _encode(rows, vocabulary, settings.chunk_bytes),
+        _encode(rows, commonest, size, id_bits, settings.chunk_bytes),
         F.expr(total.format("zip_with(lengths, is_target, (n, counts) -> IF(counts, n, 0))")),
         F.expr(total.format("lengths")),
         compression="none",
     )
+    if len(words) < size:
+        chunks = _look_up_pending(chunks, vocabulary.where(~is_broadcast), id_bits)
+    discard(vocabulary)
     shard_count = max(math.ceil(4 * totals[-1] / settings.chunk_bytes), 1)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield _requests(batch.slice(row, 1), settings.order, shard_count)
+                yield _requests(batch.slice(row, 1), settings.order, id_bits, shard_count)
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        ngrams, answers = _ChunkNgrams(chunk, settings.order, shard_count), answers.sort_by("shard")
+        ngrams = _ChunkNgrams(chunk, settings.order, id_bits, shard_count)
+        answers = answers.sort_by("shard")
         columns = {"doc_id": pc.list_flatten(chunk["doc_ids"]), "n_tokens": ngrams.lengths}
         for model, own, size in zip(_MODELS, (ngrams.is_target, 1), totals, strict=True):
             counts = varints.unpack(answers[model])

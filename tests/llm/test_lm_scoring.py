@@ -21,8 +21,7 @@ def by_definition(rows, settings):
     """(doc_id, n_tokens, target_loss, background_loss) for rows (doc_id, text, is_target)."""
     texts = [split_words((text or "").lower()) for _, text, _ in rows]
     seen = Counter(word for text, row in zip(texts, rows, strict=True) if row[2] for word in text)
-    left_out = max([0, *(count for _, count in seen.most_common()[settings.vocabulary_size :])])
-    known = {word for word, count in seen.items() if count >= max(settings.min_count, left_out + 1)}
+    known = {word for word, count in seen.items() if count >= settings.min_count}
 
     def token(word):
         return word if word in known else min(len(word) - len(word.strip(PUNCTUATION)), 2)
@@ -64,11 +63,27 @@ def test_losses_of_odd_rows_over_many_chunks_and_shards(spark, order, wanted):
     draw = random.Random(0)
     rows = [(no, prose(draw, draw.randrange(1, 90)), draw.choice("ab")) for no in range(200)]
     rows += odd_documents()
-    settings = NgramSettings(order=order, vocabulary_size=500 * order**2, chunk_bytes=9_000)
+    settings = NgramSettings(order=order, broadcast_words=500 * order**2, chunk_bytes=9_000)
     result = cross_entropy_difference(documents(spark, rows), F.col("source") == wanted, settings)
     assert_losses(result, by_definition([(*row[:2], row[2] == wanted) for row in rows], settings))
 
 
+def test_millions_of_words_that_occur_twice_are_all_known(spark):
+    texts, length, alpha = 2_050, 1_024, NgramSettings().smoothing
+    words = f"transform(sequence(1, {length}), no -> hex(id DIV 2 * {length} + no))"
+    docs = spark.range(2 * texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    result = cross_entropy_difference(docs, F.lit(True), NgramSettings(order=3))
+
+    def longer(chance, context_seen=1):
+        return (1 + alpha * chance) / (context_seen + alpha)
+
+    weight = 2 * texts * (length + 1) - 1 + texts * length + 4
+    word, end = 2 / weight, 2 * texts / weight
+    later = [longer(longer(chance)) for chance in [word] * (length - 1) + [end]]
+    loss = fmean(-math.log2(chance) for chance in [longer(word, 2 * texts - 1), *later])
+    assert_losses(result, [(no, length + 1, loss, loss) for no in range(2 * texts)])
+
+
 def test_no_documents_give_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).isEmpty()
 
