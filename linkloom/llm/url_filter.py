@@ -47,10 +47,11 @@ class Rule:
 class TreeSettings:
     """How templates are formed and judged.
 
-    A segment that fewer than ``min_support`` addresses pass through is a variable, ``*``. Whatever
-    follows the first ``max_depth`` segments is one variable, ``**``. A template's purity is its
-    share of bad labels, after adding ``smoothing`` labels at the corpus's own rate; from
-    ``block_purity`` on it is blocked.
+    A segment that fewer than ``min_support`` addresses pass through is a variable, ``*``. A branch
+    is followed to any depth while that many go on in it. One with fewer is spelled out to at most
+    ``max_depth`` segments, and its tail is one variable, ``**``. A template's purity is its share
+    of bad labels, after adding ``smoothing`` labels at the corpus's own rate; from ``block_purity``
+    on it is blocked.
     """
 
     min_support: int = 3
@@ -59,11 +60,10 @@ class TreeSettings:
     block_purity: float = 0.7
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with identifiers generalised."""
-    parts = F.split(F.regexp_replace(path, _IDENTIFIER, "{id}"), "/", max_depth + 2)
-    segments = F.slice(parts, 2, max_depth + 1)
-    return F.transform(segments, lambda part, at: F.when(at < max_depth, part).otherwise("**"))
+    parts = F.split(F.regexp_replace(path, _IDENTIFIER, "{id}"), "/")
+    return F.filter(parts, lambda _, place: place > 0)
 
 
 def _wildcard_at(level: int) -> Column:
@@ -95,6 +95,31 @@ def _generalise_rare_segments(shapes: DataFrame, level: int, min_support: int) -
     return _generalise(shapes, rows, level, F.col("branch_urls") < min_support)
 
 
+def _close_rare_tails(shapes: DataFrame, level: int, min_support: int) -> DataFrame:
+    """End the stored ``shapes`` in ``**`` where too few addresses of a branch reach ``level``."""
+    stem = F.when(F.size("template") > level, F.slice("template", 1, level))
+    rows = _with_totals(shapes.withColumn("stem", stem), "stem")
+    is_rare = F.col("stem").isNotNull() & (F.col("stem_urls") < min_support)
+    template = F.when(is_rare, F.array_append("stem", "**")).otherwise(F.col("template"))
+    result = materialize(rows.withColumn("template", template).select(shapes.columns))
+    discard(shapes)
+    return result
+
+
+def _next_fork(shapes: DataFrame, level: int, min_support: int) -> int | None:
+    """The first level from ``level`` on at which a branch forks or lacks support, if there is one.
+
+    No template can change at the levels before it, so a long shared run costs no passes.
+    """
+    going_on = shapes.where(F.size("template") > level)
+    branches = going_on.groupBy("host", F.slice("template", 1, level)).agg(
+        F.sum("urls").alias("urls"), F.min("template").alias("low"), F.max("template").alias("high")
+    )
+    # What the first and the last template of a branch share, all between them share too.
+    fork = F.expr("nullif(array_position(zip_with(low, high, (a, b) -> a <=> b), false), 0) - 1")
+    return branches.agg(F.min(F.when(F.col("urls") < min_support, level).otherwise(fork))).head()[0]
+
+
 def _merge_similar_branches(shapes: DataFrame, level: int) -> DataFrame:
     """Among templates that differ only at ``level``, merge those that are like the others.
 
@@ -124,9 +149,15 @@ def learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
         F.max(F.size("shape")),
         F.try_divide(F.sum("bad"), F.sum("labelled")),
     )
-    levels = range(min(depth or 0, settings.max_depth))
+    levels = list(range(min(depth or 0, settings.max_depth)))
     for level in levels:
         shapes = _generalise_rare_segments(shapes, level, settings.min_support)
+    level = _next_fork(shapes, len(levels), settings.min_support)
+    while level is not None:
+        shapes = _generalise_rare_segments(shapes, level, settings.min_support)
+        shapes = _close_rare_tails(shapes, level, settings.min_support)
+        levels.append(level)
+        level = _next_fork(shapes, level + 1, settings.min_support)
     for level in reversed(levels):
         shapes = _merge_similar_branches(shapes, level)
     labelled = F.nullif(F.col("template_labelled"), F.lit(0)) + settings.smoothing
@@ -167,7 +198,7 @@ def judge_urls(
         "page_id",
         host.alias("host"),
         path.alias("path"),
-        _shape(path, settings.max_depth).alias("shape"),
+        _shape(path).alias("shape"),
         is_bad.alias("is_bad"),
     )
     parsed = materialize(parsed)

@@ -71,6 +71,21 @@ def test_templates_block_what_is_nearly_all_bad(spark):
     assert result["a.io/ads/25"].purity == pytest.approx((20 + 2 * bad_rate) / 22)
 
 
+@pytest.mark.parametrize("depth", [6, 2_000])
+def test_supported_branches_are_followed_to_any_depth(spark, depth):
+    stem = "a.io" + "/x" * depth
+    pages = [(f"http://{stem}/spam/{no}", True) for no in range(20)]
+    pages += [(f"http://{stem}/news/{no}", False) for no in range(20)]
+    pages += [(f"http://{stem}/tag/{tag}/{no}", True) for tag in "uv" for no in range(5)]
+    pages += [(f"http://{stem}/rare/y/z", None), ("http://b.io" + "/x" * depth, None)]
+    outcomes = {url: (row.template, row.verdict) for url, row in judged(spark, pages).items()}
+    assert outcomes[f"{stem}/spam/1"] == (stem + "/spam/{id}", "block")
+    assert outcomes[f"{stem}/news/1"] == (stem + "/news/{id}", "allow")
+    assert outcomes[f"{stem}/tag/u/1"] == (stem + "/tag/*/{id}", "block")
+    assert outcomes[f"{stem}/rare/y/z"] == (stem + "/*/**", "allow")
+    assert outcomes["b.io" + "/x" * depth] == ("b.io/*/*/*/**", "allow")
+
+
 def test_a_block_wins_among_equally_long_rules(spark):
     rules = [Rule("allow", "a.io", "/"), Rule("block", "io", "/x/")]
     assert judged(spark, [("http://a.io/x/", None)], rules)["a.io/x/"].rule == "io/x/"
