@@ -11,7 +11,12 @@ import pytest
 
 from linkloom import Collection, Tokenizer
 from linkloom.learning import title_models
-from linkloom.learning.link_suggestions import _close_pages, learn_weights, suggest_links
+from linkloom.learning.link_suggestions import (
+    _candidates,
+    _close_pages,
+    learn_weights,
+    suggest_links,
+)
 from linkloom.learning.similarity import page_vectors, similar_pages, similar_words
 from linkloom.learning.themes import discover_themes
 from linkloom.learning.topic_spreading import spread_topics
@@ -215,6 +220,25 @@ def test_targets_far_down_a_list_are_suggested(spark):
     assert {(src, dst) for src, _, dst in tuples(suggestions)} == missing
 
 
+def test_neighbours_vote_for_all_their_targets(spark):
+    draw, count = random.Random(0), 200
+    lists = {src: draw.sample(range(count), 90 if src < 4 else 2) for src in range(count)}
+    targets = {src: set(own) - {src} for src, own in lists.items()}
+    links = [(src, dst) for src, own in targets.items() for dst in own]
+    in_degrees, votes = Counter(dst for _, dst in links), Counter()
+    for src, voter in links + [link[::-1] for link in links]:
+        for dst in targets[voter] - targets[src] - {src}:
+            votes[src, dst] += (in_degrees[voter] + len(targets[voter])) ** -0.25
+    page_ids = spark.range(count).toDF("page_id")
+    candidates = _candidates(frame(spark, links, "src long, dst long"), page_ids, 5)
+    found = {row[:2]: row[2] for row in tuples(candidates.select("src", "dst", "support"))}
+    assert found == pytest.approx({pair: math.log1p(votes[pair]) for pair in found})
+    for src, dst in votes.keys() - found.keys():
+        rivals = [page for page in range(count) if (src, page) in found]
+        rivals = [page for page in rivals if votes[src, page] >= votes[src, dst]]
+        assert sum((in_degrees[page], page) > (in_degrees[dst], dst) for page in rivals) >= 5
+
+
 def test_even_a_small_graph_gets_learned_weights(spark):
     draw = random.Random(0)
     rows = [(src, dst) for src in range(20) for dst in draw.sample(range(20), 4) if dst != src]
