@@ -73,8 +73,9 @@ def with_shortcuts(links: DataFrame) -> DataFrame:
         levels.append(jumps)
     skips = stack(levels).selectExpr("IF(is_forward, src, dst)", "IF(is_forward, dst, src)")
     stars = component_labels(undirected(links).groupBy("src", "dst").count().where("count = 2"))
-    every = links.union(skips).union(both_ways(stars, "page_id", "label"))
-    result = materialize(every.where("src != dst").distinct())
+    added = skips.union(both_ways(stars, "page_id", "label")).toDF("src", "dst")
+    # A shortcut that repeats a link does no harm, which spares the links another shuffle.
+    result = materialize(links.union(added.where("src != dst").distinct()))
     discard(stars, *levels)
     return result
 
@@ -128,6 +129,8 @@ def _is_settled() -> Column:
 def _undecided_links(links: DataFrame, through: DataFrame, reach: DataFrame) -> DataFrame:
     """The links that may still lie inside a component that has not been found."""
     pages = through.select("page_id").join(reach, "page_id", "left").where(~_is_settled())
+    # Stored, the few pages that are left show their size, and are broadcast to the links.
+    pages = materialize(pages)
     alike = "src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream"
     return with_end_values(links, pages).where(alike).select("src", "dst")
 
