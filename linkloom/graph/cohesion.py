@@ -1,17 +1,15 @@
 """How tightly pages are knit, taking a link in either direction to make two pages neighbours."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.components import component_labels
 from linkloom.graph.links import neighbour_counts, neighbour_pairs, with_end_values
 from linkloom.graph.messaging import settle
-from linkloom.operators.degrees import all_pages
+from linkloom.operators.degrees import all_pages, degree_distribution
 from linkloom.operators.reshaping import both_ways, stack
 from linkloom.operators.skew import fan_out, split_join
-from linkloom.workspace import discard, materialize
+from linkloom.workspace import discard, materialize, measure
 
 
 def triangle_counts(adjacency: DataFrame) -> DataFrame:
@@ -93,6 +91,24 @@ def _shorten_chains(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shortened, split_join(members, runs, "label").select("page_id", "first")
 
 
+def _dense_floors(pairs: DataFrame, dense: DataFrame, radix: int) -> DataFrame:
+    """The core numbers of the ``dense`` pages, which depend only on the pairs among them."""
+    inner = materialize(with_end_values(pairs, dense.select("page_id")))
+    # A k-core has more than k pages with at least k neighbours each.
+    degrees = degree_distribution(neighbour_counts(inner).toDF("page_id", "in_degree"))
+    (ceiling,) = degrees.agg(F.expr("max(least(in_degree, pages_at_least - 1))")).first()
+    widths = [1]
+    while widths[0] * radix + radix - 1 <= ceiling:
+        widths.insert(0, widths[0] * radix)
+    for width in widths:
+        placed = materialize(with_end_values(inner, dense))
+        turned = placed.selectExpr("dst", "src", "dst_floor", "src_floor")
+        dense = _raise_floors(placed.union(turned), width, radix)
+        discard(placed)
+    discard(inner)
+    return dense
+
+
 def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
     """(page_id, core_number): the largest k such that the page is in the graph's k-core.
 
@@ -102,17 +118,11 @@ def core_numbers(adjacency: DataFrame, radix: int = 12) -> DataFrame:
     are shortened beforehand, since they would otherwise come apart one link per step.
     """
     pairs, runs = _shorten_chains(neighbour_pairs(adjacency))
-    pair_count = pairs.count()
     links = both_ways(pairs, "src", "dst")
     floors = _raise_floors(links.selectExpr("*", "0L AS src_floor", "0L AS dst_floor"), 1, radix)
-    dense = floors.where(F.col("floor") == radix - 1)
-    if not dense.isEmpty():
-        widths = [1]
-        # A k-core has at least k * (k + 1) / 2 pairs.
-        while widths[0] * radix + radix - 1 <= math.isqrt(2 * pair_count):
-            widths.insert(0, widths[0] * radix)
-        for width in widths:
-            dense = _raise_floors(materialize(with_end_values(links, dense)), width, radix)
+    dense, dense_count = measure(floors.where(F.col("floor") == radix - 1), F.count("*"))
+    if dense_count:
+        dense = _dense_floors(pairs, dense, radix)
     along = split_join(runs, floors.toDF("first", "floor"), "first", "left").fillna({"floor": 2})
     core_number = F.coalesce(F.max("floor"), F.lit(0)).alias("core_number")
     return stack([all_pages(adjacency), floors, dense, along]).groupBy("page_id").agg(core_number)
