@@ -13,6 +13,7 @@ from linkloom.functions.dates import day_number, micros, micros_between, time_sl
 from linkloom.functions.integers import quotient
 from linkloom.operators.degrees import link_edges
 from linkloom.operators.ordered import OrderedGroups
+from linkloom.operators.sizing import tasks_for
 from linkloom.operators.skew import split_join
 
 
@@ -77,6 +78,7 @@ def link_periods(adjacency: DataFrame, events: DataFrame) -> DataFrame:
     opens = F.col("is_add")
     changes = (
         OrderedGroups.of(edits, ["src", "dst"], ["event_at", "event_id"])
+        .in_tasks(tasks_for(edits))
         .with_previous("was_open", "is_add")
         .where(opens != F.coalesce("was_open", F.lit(False)))
         .with_running_sum("period_no", opens.cast("long"))
