@@ -9,6 +9,7 @@ from linkloom.graph.messaging import Router, settle
 from linkloom.operators.degrees import all_pages, distinct_links, link_edges
 from linkloom.operators.leagues import restrict_to_league
 from linkloom.operators.reshaping import stack
+from linkloom.operators.sizing import tasks_sized_for
 from linkloom.operators.skew import split_join
 from linkloom.workspace import discard, materialize, measure
 
@@ -61,13 +62,7 @@ def _pass_over(waits: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.selectExpr("*", inherited).selectExpr("page_id", "next AS linker", delay)
 
 
-def peel_orphans(adjacency: DataFrame) -> DataFrame:
-    """Delete all orphans again and again; ``round_no`` tells which deletion took each page.
-
-    Pages on a cycle, or reachable from one, are never deleted and have no row. Each pass drops the
-    pages whose fate is known, either way. A page that waits for just one linker hands that linker
-    on to its own targets, so the passes along a chain grow with the logarithm of its length.
-    """
+def _peel(adjacency: DataFrame) -> DataFrame:
     earliest = F.expr(f"max(IF(linker IS NULL OR delay = {_NEVER}, delay, 0))")
     round_no = F.when(F.bool_or(F.col("linker") == F.col("page_id")), _NEVER).otherwise(earliest)
     summary = [
@@ -92,6 +87,17 @@ def peel_orphans(adjacency: DataFrame) -> DataFrame:
         discard(previous)
 
 
+def peel_orphans(adjacency: DataFrame) -> DataFrame:
+    """Delete all orphans again and again; ``round_no`` tells which deletion took each page.
+
+    Pages on a cycle, or reachable from one, are never deleted and have no row. Each pass drops the
+    pages whose fate is known, either way. A page that waits for just one linker hands that linker
+    on to its own targets, so the passes along a chain grow with the logarithm of its length.
+    """
+    with tasks_sized_for(link_edges(adjacency)):
+        return _peel(adjacency)
+
+
 def estimate_reach(adjacency: DataFrame, hops: int = 3, lg_registers: int = 9) -> DataFrame:
     """Estimate from how many pages each page is at most ``hops`` links away, itself included.
 
