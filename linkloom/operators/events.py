@@ -13,8 +13,8 @@ from linkloom.functions.dates import day_number, micros, micros_between, time_sl
 from linkloom.functions.integers import quotient
 from linkloom.operators.degrees import link_edges
 from linkloom.operators.ordered import OrderedGroups
-from linkloom.operators.sizing import tasks_for
-from linkloom.operators.skew import split_join
+from linkloom.operators.sizing import in_tasks, tasks_for
+from linkloom.operators.skew import hot_keys, split_join
 
 
 def _is_valid() -> Column:
@@ -65,6 +65,10 @@ def stored_as_edits(adjacency: DataFrame) -> DataFrame:
 def last_edits(edits: DataFrame) -> DataFrame:
     """The deciding edit of each (src, dst) pair."""
     last = F.max(F.struct("event_at", "event_id", "is_add")).alias("last")
+    if tasks := tasks_for(edits):
+        # The edits of a hot pair are spread out, so that Spark combines them before they meet.
+        spread = [] if hot_keys(edits, ["src", "dst"]) is None else ["event_id"]
+        edits = in_tasks(edits, tasks, "src", "dst", *spread)
     return edits.groupBy("src", "dst").agg(last).select("src", "dst", "last.*")
 
 

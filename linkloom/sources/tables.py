@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom import folders
+from linkloom.operators.sizing import in_tasks, tasks_for
 from linkloom.operators.skew import split_join
 
 DELETED = "is_deleted"
@@ -173,7 +174,10 @@ class KeyedTable(StoredTable):
         return self._apply(rows, delivery)
 
     def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        return super()._combine(commits) if len(commits) < 2 else self._winners(self._scan(commits))
+        if len(commits) < 2:
+            return super()._combine(commits)
+        versions = self._scan(commits)
+        return self._winners(in_tasks(versions, tasks_for(versions), *self._keys))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         age = F.substring_index("commit", "-", 1).cast("long")
