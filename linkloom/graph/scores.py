@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.graph.blocks import BlockGraph
 from linkloom.graph.messaging import STEPS_PER_SAVE, Router
 from linkloom.operators.degrees import all_pages, distinct_links
-from linkloom.operators.reshaping import stack
-from linkloom.workspace import materialize, measure
+from linkloom.operators.skew import split_join
+from linkloom.workspace import discard, materialize, measure
 
 
 def _restart_weights(masses: Sequence[float]) -> list[float]:
@@ -35,45 +36,30 @@ def page_rank_scores(
     reaches a page without links. A league without members gives no rows.
 
     Every return starts the same walk anew. So only one walk is followed, and the score is the sum
-    of its steps, each weighted by how much returned that long ago. No iteration then has to wait
-    for a total over all pages.
+    of its steps, each weighted by how much returned that long ago.
     """
     pages = all_pages(adjacency)
-    homes = pages if league is None else league.select("page_id").distinct()
-    start = homes.withColumn("walk_0", F.lit(1.0))
+    start = pages.withColumn("walk", F.lit(1.0))
     if league is not None:
-        start = pages.join(start, "page_id", "left").fillna({"walk_0": 0.0})
-
-    with Router(materialize(distinct_links(adjacency))) as router:
-        shares = router.links.groupBy("src").agg((damping / F.count("*")).alias("share"))
-        start = start.join(shares.toDF("page_id", "share"), "page_id", "left")
-        state, home_count = measure(start, F.sum("walk_0"))
-        if not home_count:
-            return state.select("page_id", F.col("walk_0").alias("score")).limit(0)
-
-        # walk_0 is where the walk is now, walk_1 where it was a step ago, and so on.
-        stretches, masses = [(state, ["walk_0"])], [home_count]
-        for done in range(0, iterations, STEPS_PER_SAVE):
-            steps = range(min(STEPS_PER_SAVE, iterations - done))
-            for step in steps:
-                merged = [
-                    "max(IF(is_own, share, NULL)) AS share",
-                    "sum(IF(is_own, 0, walk_0 * share)) AS walk_0",
-                    *(f"sum(IF(is_own, walk_{age}, 0)) AS walk_{age + 1}" for age in range(step)),
-                ]
-                heard = router.exchange(state.selectExpr("*", "walk_0 > 0 AS is_active"))
-                state = heard.groupBy("page_id").agg(*map(F.expr, merged))
-            walks = [f"walk_{age}" for age in reversed(steps)]
-            state, *totals = measure(state, *map(F.sum, walks))
-            stretches.append((state, walks))
-            masses += totals
-
-    weights = reversed(_restart_weights(masses))
-    parts = [
-        stored.select("page_id", sum(F.col(walk) * next(weights) for walk in walks).alias("score"))
-        for stored, walks in stretches
-    ]
-    return stack(parts).groupBy("page_id").agg(F.sum("score").alias("score"))
+        homes = league.selectExpr("page_id", "1D AS walk").distinct()
+        start = pages.join(homes, "page_id", "left").fillna({"walk": 0.0})
+    start, home_count = measure(start.withColumnRenamed("page_id", "id"), F.sum("walk"))
+    if not home_count:
+        return start.toDF("page_id", "score").limit(0)
+
+    links, link_count = measure(distinct_links(adjacency), F.count("*"))
+    shares = links.groupBy("src").agg((damping / F.count("*")).alias("weight"))
+    with BlockGraph(split_join(links, shares, "src"), start, link_count) as graph:
+        walks = [graph.load(start.withColumn("vector", F.array("walk")))]
+        masses = [home_count]
+        for _ in range(iterations):
+            walk, mass = measure(graph.step(walks[-1]), F.sum("total"))
+            walks.append(walk)
+            masses.append(mass)
+        sums = graph.unload(walks, _restart_weights(masses)[::-1])
+        scores = materialize(sums.selectExpr("id AS page_id", "vector[0] AS score"))
+    discard(start, links, *walks)
+    return scores
 
 
 def hub_and_authority_scores(adjacency: DataFrame, iterations: int = 10) -> DataFrame:
