@@ -6,88 +6,40 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.links import (
-    name_groups,
-    neighbour_counts,
-    neighbour_pairs,
-    undirected,
-    with_end_values,
-)
-from linkloom.graph.messaging import Router
+from linkloom.graph.links import name_groups, neighbour_counts, neighbour_pairs
+from linkloom.graph.moves import Blocks, Level, posted
 from linkloom.operators.degrees import all_pages
-from linkloom.operators.reshaping import both_ways, stack
+from linkloom.operators.reshaping import both_ways
 from linkloom.operators.skew import split_join
 from linkloom.workspace import discard, materialize, measure
 
-# If all pages moved at once, neighbours would keep swapping places instead of meeting.
-_MOVING_PERCENT = 70
 # Moves made at the same time can undo each other, so one fruitless sweep does not end a level.
 _PATIENCE = 2
 
 
-def _sweep(router: Router, state: DataFrame, total_volume: int, draw: tuple[int, int]) -> DataFrame:
-    """Move a hashed share of the pages to the adjacent community that adds most modularity.
-
-    Beside its new ``label``, each page has the ``current`` one, the weight of its links ``inside``
-    that community, the community's ``whole_volume``, and whether any move would gain.
-    """
-    totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-    placed = split_join(state.select("page_id", "volume", "label"), totals, "label")
-    offers = router.send(placed.drop("volume"))
-    staying = placed.selectExpr(
-        "page_id", "volume", "label", "label AS current", "label_volume - volume AS label_volume"
-    )
-    options = (
-        stack([offers, staying])
-        .groupBy("page_id", "volume", "label")
-        .agg(
-            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-            F.min("label_volume").alias("label_volume"),
-            F.max("current").alias("current"),
-        )
-    )
-    gain = F.col("weight") - F.col("volume") / F.lit(total_volume) * F.col("label_volume")
-    stays, current = F.col("current").isNotNull(), F.max("current")
-    best = F.max_by("label", F.struct(gain, stays, F.xxhash64("label")))
-    moves = F.pmod(F.xxhash64(*map(F.lit, draw), "page_id"), F.lit(100)) < _MOVING_PERCENT
-    return options.groupBy("page_id", "volume").agg(
-        F.when(moves, best).otherwise(current).alias("label"),
-        current.alias("current"),
-        F.max(F.when(stays, F.col("weight"))).alias("inside"),
-        F.max(F.when(stays, F.col("label_volume") + F.col("volume"))).alias("whole_volume"),
-        (best != current).alias("could_gain"),
-    )
-
-
 def _local_moves(
-    pairs: DataFrame, nodes: DataFrame, total_volume: int, level: int, tolerance: float
+    level: Level, total_volume: int, depth: int, tolerance: float
 ) -> tuple[DataFrame, Fraction]:
-    """Start with each node (page_id, volume) alone, and sweep while modularity keeps rising.
+    """Start with each node alone, and sweep while modularity keeps rising.
 
-    Returns the best (page_id, volume, label) that was seen, and the modularity that it gained.
+    Returns the best state that was seen, and the modularity that it gained.
     """
-    links = split_join(both_ways(pairs, "src", "dst"), nodes.toDF("dst", "volume"), "dst")
-    tallies = [
-        F.sum("inside"),
-        F.sum(F.col("volume").cast("decimal(19,0)") * F.col("whole_volume")),
-        F.bool_or("could_gain"),
-    ]
-    state = best = nodes.withColumn("label", F.col("page_id"))
+    tallies = [F.sum("inside"), F.sum("squares"), F.bool_or("could_gain")]
+    state = best = materialize(level.start(), "zstd")
     records: list[Fraction] = []
-    with Router(materialize(links)) as router:
-        for sweep in itertools.count():
-            superseded = [state, best]
-            swept = _sweep(router, state, total_volume, (level, sweep))
-            state, inside, squares, could_gain = measure(swept, *tallies)
-            modularity = Fraction(inside * total_volume - int(squares), total_volume**2)
-            records.append(max([modularity, *records[-1:]]))
-            best = state if modularity == records[-1] else best
-            discard(*(table for table in superseded if table is not best))
-            has_stalled = sweep > _PATIENCE and records[-1] - records[-1 - _PATIENCE] < tolerance
-            if has_stalled or not could_gain:
-                break
-    discard(router.links)
-    return best.selectExpr("page_id", "volume", "current AS label"), records[-1] - records[0]
+    for sweep in itertools.count():
+        superseded = [state, best]
+        moved = level.sweep(state, total_volume, (depth, sweep))
+        swept, inside, squares, could_gain = measure(moved, *tallies, compression="zstd")
+        modularity = Fraction(inside * total_volume - int(squares), total_volume**2)
+        records.append(max([modularity, *records[-1:]]))
+        best, state = state if modularity == records[-1] else best, swept
+        discard(*(table for table in superseded if table is not best))
+        has_stalled = sweep > _PATIENCE and records[-1] - records[-1 - _PATIENCE] < tolerance
+        if has_stalled or not could_gain:
+            break
+    discard(state)
+    return best, records[-1] - records[0]
 
 
 def find_communities(adjacency: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -97,22 +49,25 @@ def find_communities(adjacency: DataFrame, tolerance: float = 0.005) -> DataFram
     level. Sweeps and levels go on until they add less modularity than ``tolerance``. All sums are
     exact and all draws are hashes, so the same graph always gets the same division.
     """
-    pairs = materialize(neighbour_pairs(adjacency).withColumn("weight", F.lit(1)))
-    nodes, total_volume = measure(
-        neighbour_counts(pairs).toDF("page_id", "volume"), F.sum("volume")
-    )
+    pairs = materialize(neighbour_pairs(adjacency), "zstd")
+    counts = neighbour_counts(pairs).toDF("page_id", "volume")
+    nodes, total_volume = measure(counts, F.sum("volume"), compression="zstd")
     labels = nodes.selectExpr("page_id", "page_id AS label")
-    for level in itertools.count() if total_volume else ():
-        moved, gain = _local_moves(pairs, nodes, total_volume, level, tolerance)
-        parents = moved.selectExpr("page_id AS label", "label AS parent")
-        labels = split_join(labels, parents, "label").selectExpr("page_id", "parent AS label")
-        if gain < tolerance:
-            break
-        between = with_end_values(pairs, moved.select("page_id", "label"))
-        between = undirected(between.selectExpr("src_label AS src", "dst_label AS dst", "weight"))
-        finer = pairs
-        pairs = materialize(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(moved.groupBy("label").sum("volume").toDF("page_id", "volume"))
-        discard(finer)
+    if total_volume:
+        blocks = Blocks.of(nodes, total_volume)
+        links = both_ways(pairs, "src", "dst").withColumn("weight", F.lit(1))
+        level = Level(blocks, nodes, posted(links, blocks.post_links))
+    discard(pairs)
+    for depth in itertools.count() if total_volume else ():
+        with level:
+            best, gain = _local_moves(level, total_volume, depth, tolerance)
+            moved = materialize(level.members(best), "zstd")
+            parents = moved.selectExpr("page_id AS label", "label AS parent")
+            labels = split_join(labels, parents, "label").selectExpr("page_id", "parent AS label")
+            if gain < tolerance:
+                break
+            nodes = materialize(moved.groupBy("label").sum("volume").toDF("page_id", "volume"))
+            level = level.contracted(best, nodes)
+            discard(best, nodes)
     communities = name_groups(all_pages(adjacency), materialize(labels), "community")
     return communities.drop("community_size")
